@@ -82,3 +82,35 @@ def raw_load_revenues(spark: SparkSession, data_dir: str, load_ts: dt.datetime =
 def blank_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines whose headerless fourth expense column is not empty."""
     return stray_cells(read_lines(spark, data_dir, EXPENSES), EXPENSES)
+
+
+# -- DuckDB SQL stating what the raw loads return, over views named as the landing tables --
+
+LOAD_TS_SQL = "TIMESTAMPTZ '2023-07-01 00:00:00+00'"
+# Unicode white space as an RE2 character class (RE2 has no Unicode \\s).
+WHITE_SPACE_CLASS = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def raw_ctes(spec: LedgerSpec) -> str:
+    """CTEs ``lines_<ledger>`` (distinct lines), ``last_<ledger>`` and ``raw_<ledger>`` (positioned raw rows)."""
+    s = spec.ledger
+    return f"""
+lines_{s} AS (SELECT DISTINCT * FROM {spec.lines_table}),
+last_{s} AS (SELECT file_id, max(line_no) AS line_no FROM {spec.lines_table} GROUP BY file_id),
+raw_{s} AS (
+    SELECT l.* FROM lines_{s} l
+    WHERE NOT EXISTS (SELECT 1 FROM last_{s} f WHERE f.file_id = l.file_id AND f.line_no = l.line_no)
+)"""
+
+
+def _raw_load_sql(spec: LedgerSpec) -> str:
+    cols = ", ".join(spec.raw_columns)
+    return f"WITH {raw_ctes(spec)}\nSELECT {cols}, {LOAD_TS_SQL} AS dt_insert FROM raw_{spec.ledger}"
+
+
+RAW_LOAD_EXPENSES_SQL = _raw_load_sql(EXPENSES)
+RAW_LOAD_REVENUES_SQL = _raw_load_sql(REVENUES)
+
+BLANK_COLUMN_CHECK_SQL = f"""WITH {raw_ctes(EXPENSES)}
+SELECT file_id, line_no, unnamed_3 FROM raw_despesas
+WHERE unnamed_3 IS NOT NULL AND NOT regexp_full_match(unnamed_3, '{WHITE_SPACE_CLASS}*')"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import TOTAL_TYPE
 from ledgerflow.plans.raw import DEFAULT_LOAD_TS, RAW_LAYER, raw_rows
-from ledgerflow.plans.trusted import build_trusted, load_rate, trusted_frame
+from ledgerflow.plans.trusted import build_trusted, load_rate, pipeline_ctes, trusted_frame
 from ledgerflow.sources.layers import LayerStore
 from ledgerflow.sources.tables import EXPENSES, LEDGERS, REVENUES, read_lines
 
@@ -95,3 +95,10 @@ def refined_consolidated(spark: SparkSession, data_dir: str, load_ts: dt.datetim
 def full_refresh(spark: SparkSession, data_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Rebuild all five tables from the landing data; returns the refined rows."""
     return refresh(LayerStore.for_dataset(spark, data_dir), spark, data_dir, load_ts)
+
+
+# DuckDB SQL stating what the consolidation (and so a full refresh) returns.
+REFINED_CONSOLIDATED_SQL = (
+    "WITH " + pipeline_ctes() + "\nSELECT id_fonte_recurso, nome_fonte_recurso, total_liquidado, total_arrecadado "
+    "FROM consolidated"
+)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.amounts import INVALID, amount_status, convert, parse_amount
 from ledgerflow.functions.labels import split_label
 from ledgerflow.operators.lines import KEY, is_total_row
-from ledgerflow.plans.raw import DEFAULT_LOAD_TS, RAW_LAYER, raw_rows
+from ledgerflow.plans.raw import DEFAULT_LOAD_TS, LOAD_TS_SQL, RAW_LAYER, raw_ctes, raw_rows
+from ledgerflow.plans.rates import RATE_ANSWERS_CTE, WHITE_SPACE_CLASS
 from ledgerflow.sources.layers import LayerStore
 from ledgerflow.sources.rates import DEFAULT_PAIR, DEFAULT_QUOTE_DATE, rate_table, resolve_rate
 from ledgerflow.sources.tables import EXPENSES, RATE_RESPONSES, REVENUES, LedgerSpec, read_lines, read_table
@@ -117,3 +118,59 @@ def trusted_expenses(spark: SparkSession, data_dir: str, load_ts: dt.datetime =
 def trusted_revenues(spark: SparkSession, data_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Write and return the trusted revenues table (quarantining bad amounts)."""
     return _run_trusted(spark, data_dir, REVENUES, load_ts)
+
+
+# -- DuckDB SQL stating what the trusted jobs return ------------------------------------------
+
+
+def trusted_ctes(spec: LedgerSpec) -> str:
+    """CTEs ``typed_<ledger>`` (non-total raw rows with parse status) and ``trusted_<ledger>``.
+
+    Needs the ``rates`` CTE of the rate SQL and the ``raw_<ledger>`` CTE.
+    """
+    s, d, a = spec.ledger, spec.description, spec.amount
+    return rf"""
+parsed_{s} AS (
+    SELECT *, translate(regexp_replace({a}, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g'), ',.', '.') AS norm
+    FROM raw_{s}
+    WHERE {d} IS NOT NULL AND strpos({d}, 'TOTAL') = 0
+),
+typed_{s} AS (
+    SELECT *,
+           CASE WHEN {a} IS NULL OR norm = '' THEN 'null'
+                WHEN regexp_full_match(norm, '-?[0-9]+(\.[0-9]+)?') AND TRY_CAST(norm AS DECIMAL(25,6)) IS NOT NULL THEN 'valid'
+                ELSE 'invalid' END AS status,
+           CASE WHEN regexp_full_match(norm, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(norm AS DECIMAL(25,6)) END AS usd,
+           CASE WHEN strpos(fonte_recursos, ' - ') > 0 THEN left(fonte_recursos, strpos(fonte_recursos, ' - ') - 1)
+                ELSE fonte_recursos END AS id_fonte_recurso,
+           CASE WHEN strpos(fonte_recursos, ' - ') > 0 THEN substr(fonte_recursos, strpos(fonte_recursos, ' - ') + 3) END
+               AS nome_fonte_recurso
+    FROM parsed_{s}
+),
+trusted_{s} AS (
+    SELECT file_id, line_no, id_fonte_recurso, nome_fonte_recurso, {d}, usd,
+           CAST(round(usd * (SELECT rate FROM rates WHERE pair = 'USD-BRL' AND quote_date = DATE '2022-06-22'), 2)
+                AS DECIMAL(18,2)) AS {a},
+           {LOAD_TS_SQL} AS dt_insert
+    FROM typed_{s}
+    WHERE status <> 'invalid'
+)"""
+
+
+def pipeline_ctes() -> str:
+    """Rate, raw and trusted CTEs of both ledgers plus ``consolidated``."""
+    return f"""{RATE_ANSWERS_CTE},{raw_ctes(EXPENSES)},{raw_ctes(REVENUES)},{trusted_ctes(EXPENSES)},{trusted_ctes(REVENUES)},
+consolidated AS (
+    SELECT e.id_fonte_recurso, e.nome_fonte_recurso, e.total_liquidado, r.total_arrecadado
+    FROM (SELECT id_fonte_recurso, nome_fonte_recurso, sum(liquidado) AS total_liquidado
+          FROM trusted_despesas GROUP BY id_fonte_recurso, nome_fonte_recurso) e
+    JOIN (SELECT nome_fonte_recurso, sum(arrecadado) AS total_arrecadado
+          FROM trusted_receitas GROUP BY nome_fonte_recurso) r USING (nome_fonte_recurso)
+)"""
+
+
+TRUSTED_EXPENSES_SQL = f"""WITH {pipeline_ctes()}
+SELECT id_fonte_recurso, nome_fonte_recurso, despesa, liquidado, dt_insert FROM trusted_despesas"""
+
+TRUSTED_REVENUES_SQL = f"""WITH {pipeline_ctes()}
+SELECT id_fonte_recurso, nome_fonte_recurso, receita, arrecadado, dt_insert FROM trusted_receitas"""
