@@ -23,7 +23,8 @@ from ledgerflow.operators.lines import (
     last_lines,
     positioned_raw_lines,
 )
-from ledgerflow.plans.trusted import clean_ledger, load_rate
+from ledgerflow.plans.raw import raw_ctes
+from ledgerflow.plans.trusted import amount_status_sql, amount_usd_sql, clean_ledger, load_rate, pipeline_ctes
 from ledgerflow.sources.tables import EXPENSES, EXPORT_FILES, LEDGERS, REVENUES, LedgerSpec, read_lines, read_table
 
 SIX = "decimal(28,6)"
@@ -371,3 +372,140 @@ def entity_ledger_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_export_report(spark: SparkSession, data_dir: str, max_delay: dt.timedelta = dt.timedelta(days=7)) -> DataFrame:
     """Export files that landed more than max_delay after they were produced."""
     return late_files(read_table(spark, data_dir, EXPORT_FILES), max_delay)
+
+
+# -- DuckDB SQL stating what the audits return, over views named as the landing tables --
+
+_BOTH_RAW = f"{raw_ctes(EXPENSES)},{raw_ctes(REVENUES)}"
+
+
+def _union(build) -> str:
+    return "\nUNION ALL\n".join(build(spec) for spec in LEDGERS)
+
+
+def _encoding_select(spec: LedgerSpec) -> str:
+    cols = ", ".join(spec.text_columns)
+    return f"""SELECT '{spec.ledger}' AS ledger, file_id, line_no, column_name, value FROM (
+    UNPIVOT (SELECT DISTINCT file_id, line_no, {cols} FROM {spec.lines_table})
+    ON {cols} INTO NAME column_name VALUE value
+) WHERE strpos(value, '{REPLACEMENT_CHARACTER}') > 0"""
+
+
+ENCODING_AUDIT_SQL = _union(_encoding_select)
+
+EXPORT_HEAD_SQL = "SELECT * FROM (SELECT DISTINCT * FROM expense_lines) ORDER BY file_id, line_no LIMIT 20"
+
+EXPORT_TAIL_SQL = """SELECT * FROM (SELECT DISTINCT * FROM expense_lines)
+QUALIFY row_number() OVER (PARTITION BY file_id ORDER BY line_no DESC) <= 3"""
+
+FOOTER_AUDIT_SQL = f"WITH {_BOTH_RAW}\n" + _union(
+    lambda s: f"""SELECT '{s.ledger}' AS ledger, l.file_id, l.line_no, l.fonte_recursos, l.{s.description} AS description,
+       l.{s.amount} AS amount_text
+FROM lines_{s.ledger} l JOIN last_{s.ledger} f USING (file_id, line_no)"""
+)
+
+EXCLUDED_TOTAL_ROWS_SQL = f"WITH {_BOTH_RAW}\n" + _union(
+    lambda s: f"""SELECT '{s.ledger}' AS ledger, file_id, line_no, {s.description} AS description, {s.amount} AS amount_text,
+       CASE WHEN {s.description} IS NULL THEN 'null_description' ELSE 'total' END AS reason
+FROM raw_{s.ledger} WHERE {s.description} IS NULL OR strpos({s.description}, 'TOTAL') > 0"""
+)
+
+AMOUNT_PARSE_FAILURES_SQL = f"WITH {_BOTH_RAW}\n" + _union(
+    lambda s: f"""SELECT '{s.ledger}' AS ledger, file_id, line_no, fonte_recursos, {s.amount} AS amount_text
+FROM raw_{s.ledger}
+WHERE {s.description} IS NOT NULL AND strpos({s.description}, 'TOTAL') = 0 AND ({amount_status_sql(s.amount)}) = 'invalid'"""
+)
+
+REPEATED_LINE_REPORT_SQL = _union(
+    lambda s: f"""SELECT '{s.ledger}' AS ledger, file_id, line_no, count(*) AS copies
+FROM {s.lines_table} GROUP BY file_id, line_no HAVING count(*) > 1"""
+)
+
+SAME_CONTENT_LINES_SQL = f"WITH {_BOTH_RAW}\n" + _union(
+    lambda s: f"""SELECT '{s.ledger}' AS ledger, file_id, min(line_no) AS first_line, count(*) AS line_count
+FROM raw_{s.ledger} GROUP BY file_id, {", ".join(s.text_columns)} HAVING count(*) >= 2"""
+)
+
+FOOTER_CONTROL_TOTALS_SQL = f"WITH {_BOTH_RAW}\n" + _union(
+    lambda s: f"""SELECT '{s.ledger}' AS ledger, f.file_id,
+       CAST({amount_usd_sql("l." + s.amount)} AS DECIMAL(28,6)) AS footer_amount,
+       CAST(coalesce(d.detail_sum, 0) AS DECIMAL(28,6)) AS detail_sum,
+       CAST({amount_usd_sql("l." + s.amount)} - coalesce(d.detail_sum, 0) AS DECIMAL(28,6)) AS difference,
+       coalesce(d.invalid_count, 0) AS invalid_count
+FROM last_{s.ledger} f
+JOIN lines_{s.ledger} l USING (file_id, line_no)
+LEFT JOIN (
+    SELECT file_id,
+           sum(CASE WHEN ({amount_status_sql(s.amount)}) = 'valid' THEN {amount_usd_sql(s.amount)} END) AS detail_sum,
+           count(*) FILTER (WHERE ({amount_status_sql(s.amount)}) = 'invalid') AS invalid_count
+    FROM raw_{s.ledger}
+    WHERE {s.description} IS NOT NULL AND strpos({s.description}, 'TOTAL') = 0
+    GROUP BY file_id
+) d USING (file_id)"""
+)
+
+SOURCE_LABEL_SPLIT_SQL = f"""WITH {_BOTH_RAW},
+e AS (SELECT fonte_recursos, count(*) AS n FROM raw_despesas WHERE fonte_recursos IS NOT NULL GROUP BY ALL),
+r AS (SELECT fonte_recursos, count(*) AS n FROM raw_receitas WHERE fonte_recursos IS NOT NULL GROUP BY ALL)
+SELECT fonte_recursos,
+       CASE WHEN strpos(fonte_recursos, ' - ') > 0 THEN left(fonte_recursos, strpos(fonte_recursos, ' - ') - 1)
+            ELSE fonte_recursos END AS id_fonte_recurso,
+       CASE WHEN strpos(fonte_recursos, ' - ') > 0 THEN substr(fonte_recursos, strpos(fonte_recursos, ' - ') + 3) END
+           AS nome_fonte_recurso,
+       coalesce(e.n, 0) AS expense_line_count, coalesce(r.n, 0) AS revenue_line_count
+FROM e FULL OUTER JOIN r USING (fonte_recursos)"""
+
+ENTITY_LEDGER_COVERAGE_SQL = """SELECT entity_code, min(ledger) AS ledger, count(*) AS files
+FROM export_files GROUP BY entity_code HAVING count(DISTINCT ledger) = 1"""
+
+LATE_EXPORT_REPORT_SQL = """SELECT file_id, ledger, entity_code, exported_at, uploaded_at,
+       CAST(floor((epoch_us(uploaded_at) - epoch_us(exported_at)) / 1000000) AS BIGINT) AS delay_seconds
+FROM export_files WHERE epoch_us(uploaded_at) - epoch_us(exported_at) > CAST(604800000000 AS BIGINT)"""
+
+MANIFEST_LINE_CHECK_SQL = """WITH landed AS (
+    SELECT DISTINCT file_id, 'despesas' AS ledger FROM expense_lines
+    UNION ALL SELECT DISTINCT file_id, 'receitas' FROM revenue_lines
+)
+SELECT l.file_id, l.ledger, CASE WHEN f.file_id IS NULL THEN 'unregistered' ELSE 'wrong_ledger' END AS issue
+FROM landed l LEFT JOIN export_files f USING (file_id)
+WHERE f.file_id IS NULL OR f.ledger <> l.ledger
+UNION ALL
+SELECT f.file_id, f.ledger, 'no_lines' FROM export_files f
+WHERE NOT EXISTS (SELECT 1 FROM landed l WHERE l.file_id = f.file_id AND l.ledger = f.ledger)"""
+
+
+def _file_counts_select(s: LedgerSpec) -> str:
+    damaged = " OR ".join(f"coalesce(strpos({c}, '{REPLACEMENT_CHARACTER}') > 0, false)" for c in s.text_columns)
+    return f"""SELECT '{s.ledger}' AS ledger, c.file_id, c.landed_rows, d.lines, d.fffd_lines,
+       coalesce(r.total_lines, 0) AS total_lines, coalesce(r.invalid_amounts, 0) AS invalid_amounts
+FROM (SELECT file_id, count(*) AS landed_rows FROM {s.lines_table} GROUP BY file_id) c
+JOIN (SELECT file_id, count(*) AS lines, count(*) FILTER (WHERE {damaged}) AS fffd_lines
+      FROM lines_{s.ledger} GROUP BY file_id) d USING (file_id)
+LEFT JOIN (
+    SELECT file_id,
+           count(*) FILTER (WHERE {s.description} IS NULL OR strpos({s.description}, 'TOTAL') > 0) AS total_lines,
+           count(*) FILTER (WHERE {s.description} IS NOT NULL AND strpos({s.description}, 'TOTAL') = 0
+                            AND ({amount_status_sql(s.amount)}) = 'invalid') AS invalid_amounts
+    FROM raw_{s.ledger} GROUP BY file_id
+) r USING (file_id)"""
+
+
+EXPORT_FILE_SUMMARY_SQL = f"""WITH {_BOTH_RAW},
+counts AS ({_union(_file_counts_select)})
+SELECT f.file_id, f.ledger, f.entity_code, f.declared_encoding,
+       coalesce(c.landed_rows, 0) AS landed_rows, coalesce(c.lines, 0) AS lines,
+       greatest(coalesce(c.lines, 0) - 1, 0) AS raw_lines, coalesce(c.total_lines, 0) AS total_lines,
+       coalesce(c.invalid_amounts, 0) AS invalid_amounts, coalesce(c.fffd_lines, 0) AS fffd_lines
+FROM export_files f LEFT JOIN counts c USING (file_id, ledger)"""
+
+LAYER_ROW_COUNTS_SQL = f"WITH {pipeline_ctes()}\n" + _union(
+    lambda s: f"""SELECT '{s.ledger}' AS ledger,
+       (SELECT count(*) FROM {s.lines_table}) AS landed_rows,
+       (SELECT count(*) FROM lines_{s.ledger}) AS lines,
+       (SELECT count(DISTINCT file_id) FROM {s.lines_table}) AS footers,
+       (SELECT count(*) FROM raw_{s.ledger}) AS raw_rows,
+       (SELECT count(*) FROM raw_{s.ledger} WHERE {s.description} IS NULL OR strpos({s.description}, 'TOTAL') > 0)
+           AS total_rows,
+       (SELECT count(*) FROM typed_{s.ledger} WHERE status = 'invalid') AS quarantined,
+       (SELECT count(*) FROM trusted_{s.ledger}) AS trusted_rows"""
+)

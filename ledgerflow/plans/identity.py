@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.labels import fold_name
 from ledgerflow.operators.graph import connected_components
 from ledgerflow.plans.reports import _trusted_pair
+from ledgerflow.plans.trusted import pipeline_ctes
 
 ID = "id_fonte_recurso"
 NAME = "nome_fonte_recurso"
@@ -101,3 +102,28 @@ def shared_name_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connected groups of source codes and names."""
     return identity_groups(code_name_pairs(*_trusted_pair(spark, data_dir)))
+
+
+# -- DuckDB SQL stating what the identity reports return --------------------------------------
+
+PAIRS_CTE = (
+    pipeline_ctes()
+    + """,
+pairs AS (
+    SELECT DISTINCT id_fonte_recurso, nome_fonte_recurso FROM (
+        SELECT id_fonte_recurso, nome_fonte_recurso FROM trusted_despesas
+        UNION ALL SELECT id_fonte_recurso, nome_fonte_recurso FROM trusted_receitas)
+)"""
+)
+
+ID_NAME_CONFLICTS_SQL = f"""WITH {PAIRS_CTE}
+SELECT id_fonte_recurso, count(*) AS name_count,
+       list_sort(list(nome_fonte_recurso) FILTER (WHERE nome_fonte_recurso IS NOT NULL)) AS names,
+       bool_or(nome_fonte_recurso IS NULL) AS has_null_name
+FROM pairs WHERE id_fonte_recurso IS NOT NULL
+GROUP BY id_fonte_recurso HAVING count(*) >= 2"""
+
+SHARED_NAME_IDS_SQL = f"""WITH {PAIRS_CTE}
+SELECT nome_fonte_recurso, count(*) AS id_count, list_sort(list(id_fonte_recurso)) AS ids
+FROM pairs WHERE id_fonte_recurso IS NOT NULL AND nome_fonte_recurso IS NOT NULL
+GROUP BY nome_fonte_recurso HAVING count(*) >= 2"""

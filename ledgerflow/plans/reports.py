@@ -17,7 +17,7 @@ from ledgerflow.functions.amounts import INVALID, TOTAL_TYPE, exact_mean
 from ledgerflow.operators.ordering import dense_rank_all, ordered_positions, sort_key, top_k_with_ties
 from ledgerflow.plans.raw import DEFAULT_LOAD_TS
 from ledgerflow.plans.refined import consolidated_frame
-from ledgerflow.plans.trusted import cleaned_frame, load_rate, trusted_frame
+from ledgerflow.plans.trusted import cleaned_frame, load_rate, pipeline_ctes, trusted_frame
 from ledgerflow.sources.tables import EXPENSES, EXPORT_FILES, REVENUES, LedgerSpec, read_table
 
 NAME = "nome_fonte_recurso"
@@ -346,3 +346,133 @@ def consolidated_per_entity(spark: SparkSession, data_dir: str, load_ts: dt.date
         trusted_frame(spark, data_dir, REVENUES, load_ts, rate, keep_position=True),
         read_table(spark, data_dir, EXPORT_FILES),
     )
+
+
+# -- DuckDB SQL stating what the reports return, over views named as the landing tables --
+
+REPORT_CTES = pipeline_ctes() + """,
+by_name AS (
+    SELECT nome_fonte_recurso, sum(total_liquidado) AS total_liquidado, max(total_arrecadado) AS total_arrecadado,
+           count(DISTINCT id_fonte_recurso) AS id_count
+    FROM consolidated GROUP BY nome_fonte_recurso
+),
+measures AS (
+    SELECT nome_fonte_recurso, total_liquidado, total_arrecadado, total_arrecadado - total_liquidado AS margem_bruta
+    FROM by_name
+)"""
+
+COLLAPSE_BY_NAME_SQL = f"""WITH {REPORT_CTES}
+SELECT nome_fonte_recurso, total_liquidado, total_arrecadado, id_count FROM by_name"""
+
+GROSS_MARGIN_BY_SOURCE_SQL = f"WITH {REPORT_CTES}\nSELECT nome_fonte_recurso, margem_bruta FROM measures"
+
+CONSOLIDATED_MULTI_SORT_SQL = f"""WITH {REPORT_CTES}
+SELECT row_number() OVER (ORDER BY total_liquidado DESC NULLS FIRST, total_arrecadado DESC NULLS FIRST,
+                          id_fonte_recurso ASC NULLS FIRST, nome_fonte_recurso ASC NULLS FIRST) AS position,
+       id_fonte_recurso, nome_fonte_recurso, total_liquidado, total_arrecadado
+FROM consolidated"""
+
+
+def _ranked_sql(measure: str, descending: bool, k: int = 5) -> str:
+    order = "DESC NULLS LAST" if descending else "ASC NULLS FIRST"
+    return f"""WITH {REPORT_CTES}
+SELECT nome_fonte_recurso, {measure} FROM (
+    SELECT nome_fonte_recurso, {measure}, dense_rank() OVER (ORDER BY {measure} {order}) AS rk FROM measures
+) WHERE rk <= {k}"""
+
+
+TOP_REVENUE_SOURCES_SQL = _ranked_sql(REVENUE, True)
+TOP_EXPENSE_SOURCES_SQL = _ranked_sql(EXPENSE, True)
+BEST_MARGIN_SOURCES_SQL = _ranked_sql(MARGIN, True)
+BOTTOM_REVENUE_SOURCES_SQL = _ranked_sql(REVENUE, False)
+BOTTOM_EXPENSE_SOURCES_SQL = _ranked_sql(EXPENSE, False)
+WORST_MARGIN_SOURCES_SQL = _ranked_sql(MARGIN, False)
+
+SOURCE_RANKINGS_SQL = f"""WITH {REPORT_CTES}
+SELECT nome_fonte_recurso, total_liquidado, total_arrecadado, margem_bruta,
+       CAST(dense_rank() OVER (ORDER BY total_arrecadado DESC NULLS LAST) AS INTEGER) AS rank_revenue_desc,
+       CAST(dense_rank() OVER (ORDER BY total_liquidado DESC NULLS LAST) AS INTEGER) AS rank_expense_desc,
+       CAST(dense_rank() OVER (ORDER BY margem_bruta DESC NULLS LAST) AS INTEGER) AS rank_margin_desc,
+       CAST(dense_rank() OVER (ORDER BY total_arrecadado ASC NULLS FIRST) AS INTEGER) AS rank_revenue_asc,
+       CAST(dense_rank() OVER (ORDER BY total_liquidado ASC NULLS FIRST) AS INTEGER) AS rank_expense_asc,
+       CAST(dense_rank() OVER (ORDER BY margem_bruta ASC NULLS FIRST) AS INTEGER) AS rank_margin_asc
+FROM measures"""
+
+
+def _mean_sql(spec: LedgerSpec) -> str:
+    return f"""WITH {REPORT_CTES}
+SELECT nome_fonte_recurso,
+       CASE WHEN n > 0 THEN CAST(sign(s) * ((2 * abs(s) + n) // (2 * n)) AS DECIMAL(30,0)) * CAST(0.01 AS DECIMAL(3,2)) END
+           AS {spec.mean}
+FROM (SELECT nome_fonte_recurso, CAST(sum({spec.amount}) * 100 AS HUGEINT) AS s, count({spec.amount}) AS n
+      FROM trusted_{spec.ledger} GROUP BY nome_fonte_recurso)"""
+
+
+MEAN_REVENUE_BY_SOURCE_SQL = _mean_sql(REVENUES)
+MEAN_EXPENSE_BY_SOURCE_SQL = _mean_sql(EXPENSES)
+
+SOURCE_DRILLDOWN_SQL = f"""WITH {REPORT_CTES}
+SELECT id_fonte_recurso, nome_fonte_recurso, total_liquidado, total_arrecadado FROM consolidated
+WHERE id_fonte_recurso = '001'"""
+
+BOTH_LEDGERS_CTE = """,
+expense_by_name AS (
+    SELECT nome_fonte_recurso, sum(liquidado) AS total_liquidado, count(*) AS expense_lines
+    FROM trusted_despesas WHERE nome_fonte_recurso IS NOT NULL GROUP BY nome_fonte_recurso
+),
+revenue_by_name AS (
+    SELECT nome_fonte_recurso, sum(arrecadado) AS total_arrecadado, count(*) AS revenue_lines
+    FROM trusted_receitas WHERE nome_fonte_recurso IS NOT NULL GROUP BY nome_fonte_recurso
+),
+both_ledgers AS (
+    SELECT nome_fonte_recurso, total_liquidado, total_arrecadado,
+           coalesce(expense_lines, 0) AS expense_lines, coalesce(revenue_lines, 0) AS revenue_lines
+    FROM expense_by_name FULL OUTER JOIN revenue_by_name USING (nome_fonte_recurso)
+)"""
+
+SOURCE_TOTALS_BOTH_LEDGERS_SQL = f"WITH {REPORT_CTES}{BOTH_LEDGERS_CTE}\nSELECT * FROM both_ledgers"
+
+UNMATCHED_SOURCES_SQL = f"""WITH {REPORT_CTES}{BOTH_LEDGERS_CTE}
+SELECT nome_fonte_recurso, 'despesas' AS ledger, total_liquidado AS total FROM both_ledgers WHERE revenue_lines = 0
+UNION ALL
+SELECT nome_fonte_recurso, 'receitas' AS ledger, total_arrecadado AS total FROM both_ledgers WHERE expense_lines = 0"""
+
+TOP_EXPENSE_LINES_SQL = f"""WITH {REPORT_CTES}
+SELECT id_fonte_recurso, nome_fonte_recurso, despesa, liquidado, rank FROM (
+    SELECT *, CAST(dense_rank() OVER (ORDER BY liquidado DESC) AS INTEGER) AS rank
+    FROM trusted_despesas WHERE liquidado IS NOT NULL
+) WHERE rank <= 10"""
+
+SOURCE_LINE_COUNTS_SQL = f"""WITH {REPORT_CTES}
+SELECT 'despesas' AS ledger, nome_fonte_recurso, count(*) AS lines, count(liquidado) AS amounts,
+       count(*) FILTER (WHERE liquidado = 0) AS zero_amounts
+FROM trusted_despesas GROUP BY nome_fonte_recurso
+UNION ALL
+SELECT 'receitas', nome_fonte_recurso, count(*), count(arrecadado), count(*) FILTER (WHERE arrecadado = 0)
+FROM trusted_receitas GROUP BY nome_fonte_recurso"""
+
+CONVERSION_ROUNDING_DRIFT_SQL = f"""WITH {REPORT_CTES},
+usd_rate AS (SELECT rate FROM rates WHERE pair = 'USD-BRL' AND quote_date = DATE '2022-06-22'),
+sums AS (
+    SELECT id_fonte_recurso, nome_fonte_recurso, CAST(sum(usd) AS DECIMAL(38,6)) AS usd_total,
+           sum(liquidado) AS per_line_total
+    FROM trusted_despesas GROUP BY id_fonte_recurso, nome_fonte_recurso
+)
+SELECT id_fonte_recurso, nome_fonte_recurso, usd_total, per_line_total,
+       round(usd_total * (SELECT rate FROM usd_rate), 2) AS once_total,
+       per_line_total - round(usd_total * (SELECT rate FROM usd_rate), 2) AS drift
+FROM sums"""
+
+CONSOLIDATED_PER_ENTITY_SQL = f"""WITH {REPORT_CTES},
+e AS (
+    SELECT f.entity_code, t.id_fonte_recurso, t.nome_fonte_recurso, sum(t.liquidado) AS total_liquidado
+    FROM trusted_despesas t JOIN export_files f USING (file_id)
+    GROUP BY f.entity_code, t.id_fonte_recurso, t.nome_fonte_recurso
+),
+r AS (
+    SELECT f.entity_code, t.nome_fonte_recurso, sum(t.arrecadado) AS total_arrecadado
+    FROM trusted_receitas t JOIN export_files f USING (file_id)
+    GROUP BY f.entity_code, t.nome_fonte_recurso
+)
+SELECT entity_code, id_fonte_recurso, nome_fonte_recurso, total_liquidado, total_arrecadado
+FROM e JOIN r USING (entity_code, nome_fonte_recurso)"""

@@ -123,6 +123,27 @@ def trusted_revenues(spark: SparkSession, data_dir: str, load_ts: dt.datetime =
 # -- DuckDB SQL stating what the trusted jobs return ------------------------------------------
 
 
+def amount_norm_sql(column: str) -> str:
+    """SQL of the normalised amount text: stripped, dots deleted, comma to dot."""
+    return f"translate(regexp_replace({column}, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g'), ',.', '.')"
+
+
+def amount_status_sql(column: str) -> str:
+    """SQL of the parse status of an amount: 'null', 'valid' or 'invalid'."""
+    norm = amount_norm_sql(column)
+    return (
+        f"CASE WHEN {column} IS NULL OR {norm} = '' THEN 'null' "
+        rf"WHEN regexp_full_match({norm}, '-?[0-9]+(\.[0-9]+)?') AND TRY_CAST({norm} AS DECIMAL(25,6)) IS NOT NULL "
+        "THEN 'valid' ELSE 'invalid' END"
+    )
+
+
+def amount_usd_sql(column: str) -> str:
+    """SQL of the parsed dollar amount, null unless valid."""
+    norm = amount_norm_sql(column)
+    return rf"CASE WHEN regexp_full_match({norm}, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST({norm} AS DECIMAL(25,6)) END"
+
+
 def trusted_ctes(spec: LedgerSpec) -> str:
     """CTEs ``typed_<ledger>`` (non-total raw rows with parse status) and ``trusted_<ledger>``.
 
