@@ -23,8 +23,15 @@ TOTAL_TYPE = DecimalType(28, 2)
 # An exchange rate.
 RATE_TYPE = DecimalType(12, 6)
 
-# Leading or trailing Unicode white space (tabs, no-break spaces, ...).
-EDGE_WHITE_SPACE = r"(?U)^\s+|\s+$"
+# The characters with the Unicode White_Space property: tab to carriage
+# return, space, next line, no-break space, ogham space mark, the spaces
+# U+2000 to U+200A, line and paragraph separators, narrow no-break space,
+# medium mathematical space and ideographic space.
+UNICODE_WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 # A normalised amount: optional minus, digits, optional fraction.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
@@ -34,8 +41,12 @@ INVALID = "invalid"
 
 
 def strip_white_space(text: Column) -> Column:
-    """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(text, EDGE_WHITE_SPACE, "")
+    """Remove leading and trailing Unicode white space.
+
+    A character-set trim rather than a regular expression: it is the same
+    result as stripping ``(?U)\\s`` and several times cheaper per row.
+    """
+    return F.btrim(text, F.lit(UNICODE_WHITE_SPACE))
 
 
 def normalise_amount_text(text: Column) -> Column:
@@ -46,9 +57,8 @@ def normalise_amount_text(text: Column) -> Column:
     return F.translate(strip_white_space(text), ",.", ".")
 
 
-def amount_status(text: Column) -> Column:
-    """``null`` for a missing or blank amount, ``valid`` or ``invalid`` otherwise."""
-    norm = normalise_amount_text(text)
+def status_of_normalised(norm: Column, text: Column) -> Column:
+    """Parse status from the raw text and its normalised form (see :func:`normalise_amount_text`)."""
     return (
         F.when(text.isNull() | (norm == ""), F.lit(NULL))
         .when(norm.rlike(PLAIN_DECIMAL) & norm.try_cast(USD_TYPE).isNotNull(), F.lit(VALID))
@@ -56,10 +66,19 @@ def amount_status(text: Column) -> Column:
     )
 
 
+def parse_normalised(norm: Column) -> Column:
+    """Dollar amount from normalised text; null unless it is a plain decimal that fits."""
+    return F.when(norm.rlike(PLAIN_DECIMAL), norm.try_cast(USD_TYPE))
+
+
+def amount_status(text: Column) -> Column:
+    """``null`` for a missing or blank amount, ``valid`` or ``invalid`` otherwise."""
+    return status_of_normalised(normalise_amount_text(text), text)
+
+
 def parse_amount(text: Column) -> Column:
     """Dollar amount as ``decimal(25,6)``; null when missing, blank or invalid."""
-    norm = normalise_amount_text(text)
-    return F.when(norm.rlike(PLAIN_DECIMAL), norm.try_cast(USD_TYPE))
+    return parse_normalised(normalise_amount_text(text))
 
 
 def rate_literal(rate: Decimal | str) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import unicodedata
 
 import pandas as pd
@@ -19,12 +18,16 @@ REPLACEMENT_CHARACTER = "�"
 def split_label(label: Column, separator: str = LABEL_SEPARATOR) -> tuple[Column, Column]:
     """Split at the first separator into (code, name), neither trimmed.
 
-    Names may contain the separator themselves, so the split is limited to two
-    parts. Without a separator the code is the whole label and the name null;
-    a null label gives two nulls.
+    Names may contain the separator themselves, so only the first occurrence
+    splits. Without a separator the code is the whole label and the name
+    null; a null label gives two nulls. The separator is found as plain text
+    (no regular expression), which keeps the split a cheap string scan.
     """
-    parts = F.split(label, re.escape(separator), 2)
-    return F.get(parts, 0), F.get(parts, 1)
+    at = F.locate(separator, label)
+    found = at > 0
+    code = F.when(found, F.substr(label, F.lit(1), at - 1)).otherwise(label)
+    name = F.when(found, F.substr(label, at + len(separator)))
+    return code, name
 
 
 def has_replacement_character(text: Column) -> Column:

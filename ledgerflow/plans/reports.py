@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import INVALID, TOTAL_TYPE, exact_mean
-from ledgerflow.operators.ordering import dense_rank_all, ordered_positions, sort_key, top_k_with_ties
+from ledgerflow.operators.ordering import dense_ranks, ordered_positions, sort_key, top_k_with_ties
 from ledgerflow.plans.raw import DEFAULT_LOAD_TS
 from ledgerflow.plans.refined import consolidated_frame
 from ledgerflow.plans.trusted import cleaned_frame, load_rate, pipeline_ctes, trusted_frame
@@ -58,10 +58,11 @@ def ranked_sources(consolidated: DataFrame, measure: str, k: int, descending: bo
 
 def source_rankings_table(consolidated: DataFrame) -> DataFrame:
     """Scorecard per name: the three measures and their six dense ranks."""
-    card = source_measures(consolidated)
+    ranks = []
     for measure, label in ((REVENUE, "revenue"), (EXPENSE, "expense"), (MARGIN, "margin")):
         for descending, suffix in ((True, "desc"), (False, "asc")):
-            card = dense_rank_all(card, measure, descending, not descending, f"rank_{label}_{suffix}")
+            ranks.append((measure, descending, not descending, f"rank_{label}_{suffix}"))
+    card = dense_ranks(source_measures(consolidated), ranks)
     return card.select(
         NAME,
         EXPENSE,

@@ -14,10 +14,10 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.amounts import INVALID, amount_status, convert, parse_amount
+from ledgerflow.functions.amounts import INVALID, convert, normalise_amount_text, parse_normalised, status_of_normalised
 from ledgerflow.functions.labels import split_label
-from ledgerflow.operators.lines import KEY, is_total_row
-from ledgerflow.plans.raw import DEFAULT_LOAD_TS, LOAD_TS_SQL, RAW_LAYER, raw_ctes, raw_rows
+from ledgerflow.operators.lines import KEY, distinct_lines, is_total_row, last_lines
+from ledgerflow.plans.raw import DEFAULT_LOAD_TS, LOAD_TS_SQL, RAW_LAYER, raw_ctes, raw_rows, timestamp_literal
 from ledgerflow.plans.rates import RATE_ANSWERS_CTE, WHITE_SPACE_CLASS
 from ledgerflow.sources.layers import LayerStore
 from ledgerflow.sources.rates import DEFAULT_PAIR, DEFAULT_QUOTE_DATE, rate_table, resolve_rate
@@ -41,27 +41,59 @@ def clean_ledger(raw: DataFrame, spec: LedgerSpec, rate: Decimal) -> DataFrame:
     the converted amount under the ledger's amount name, ``amount_text`` and
     ``amount_status`` (null, valid or invalid). Position columns are kept
     when present.
+
+    The normalised amount text is a column of its own, so the parse and the
+    status read it instead of normalising the text again.
     """
     text = F.col(spec.amount)
     code, name = split_label(F.col("fonte_recursos"))
-    usd = parse_amount(text)
-    converted = convert(usd, rate)
-    status = F.when(usd.isNotNull() & converted.isNull(), F.lit(INVALID)).otherwise(amount_status(text))
     positions = [c for c in KEY if c in raw.columns]
-    return raw.where(~is_total_row(F.col(spec.description))).select(
+    normalised = raw.where(~is_total_row(F.col(spec.description))).select(
         *positions,
         "fonte_recursos",
         code.alias("id_fonte_recurso"),
         name.alias("nome_fonte_recurso"),
         spec.description,
         text.alias("amount_text"),
-        usd.alias("usd"),
+        normalise_amount_text(text).alias("__norm"),
+        "dt_insert",
+    )
+    parsed = normalised.withColumn("usd", parse_normalised(F.col("__norm")))
+    usd = F.col("usd")
+    converted = convert(usd, rate)
+    status = F.when(usd.isNotNull() & converted.isNull(), F.lit(INVALID)).otherwise(
+        status_of_normalised(F.col("__norm"), F.col("amount_text"))
+    )
+    return parsed.select(
+        *positions,
+        "fonte_recursos",
+        "id_fonte_recurso",
+        "nome_fonte_recurso",
+        spec.description,
+        "amount_text",
+        "usd",
         converted.alias(spec.amount),
         status.alias("amount_status"),
         "dt_insert",
     )
 
 
+def clean_lines(lines: DataFrame, spec: LedgerSpec, rate: Decimal, load_ts: dt.datetime) -> DataFrame:
+    """:func:`clean_ledger` of the raw rows of landed lines, without materialising them.
+
+    Equal to cleaning ``raw_rows(lines, keep_position=True)``, ordered for a
+    narrow shuffle: copies of a line are identical, so total rows are
+    filtered and amounts parsed before copies are collapsed, and the collapse
+    moves only the columns the caller reads (a report summing amounts never
+    ships descriptions). Each file's last line is removed afterwards by an
+    anti-join with one key per file, which Spark broadcasts when small and
+    otherwise joins on the partitioning the collapse already produced.
+    """
+    stamped = lines.select(*KEY, *spec.raw_columns, timestamp_literal(load_ts).alias("dt_insert"))
+    collapsed = distinct_lines(clean_ledger(stamped, spec, rate))
+    return collapsed.join(last_lines(lines), KEY, "left_anti")
+
+
 def trusted_rows(cleaned: DataFrame, spec: LedgerSpec, keep_position: bool = False) -> DataFrame:
     cols = (KEY if keep_position else []) + spec.trusted_columns
     return cleaned.where(F.col("amount_status") != INVALID).select(*cols)
@@ -84,16 +116,16 @@ def trusted_frame(
 ) -> DataFrame:
     """Trusted rows of a ledger computed from the landing tables, without writing."""
     rate = load_rate(spark, data_dir) if rate is None else rate
-    raw = raw_rows(read_lines(spark, data_dir, spec), spec, load_ts, keep_position=keep_position)
-    return trusted_rows(clean_ledger(raw, spec, rate), spec, keep_position=keep_position)
+    cleaned = clean_lines(read_lines(spark, data_dir, spec), spec, rate, load_ts)
+    return trusted_rows(cleaned, spec, keep_position=keep_position)
 
 
 def cleaned_frame(
     spark: SparkSession, data_dir: str, spec: LedgerSpec, load_ts: dt.datetime = DEFAULT_LOAD_TS, rate=None
 ) -> DataFrame:
+    """Cleaned rows (trusted and quarantined, with positions and parse status) from the landing tables."""
     rate = load_rate(spark, data_dir) if rate is None else rate
-    raw = raw_rows(read_lines(spark, data_dir, spec), spec, load_ts, keep_position=True)
-    return clean_ledger(raw, spec, rate)
+    return clean_lines(read_lines(spark, data_dir, spec), spec, rate, load_ts)
 
 
 def build_trusted(store: LayerStore, raw: DataFrame, spec: LedgerSpec, rate: Decimal) -> DataFrame:
