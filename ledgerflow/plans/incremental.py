@@ -80,18 +80,26 @@ def load_window(
 
     Returns the rows of this window and the next high-water mark, the latest
     upload time loaded (unchanged when the window had no file).
+
+    A window whose batch is already committed is final (landed files never
+    change), so a rerun reuses it instead of rewriting it; an interrupted
+    window has no commit marker and is written again from the start. The mark
+    is stored only after the batch has committed, so a stop between the two
+    makes the next run redo this window rather than skip it.
     """
     key = f"{_iso(high_water)}-{_iso(load_ts)}"
     table = f"{spec.ledger}_incremental"
-    store.put_batch(window_rows(lines, files, spec, high_water, load_ts), RAW_LAYER, table, key)
+    if not store.has_batch(RAW_LAYER, table, key):
+        store.put_batch(window_rows(lines, files, spec, high_water, load_ts), RAW_LAYER, table, key)
     loaded = _from_micros(
         files_in_window(files, spec, high_water, load_ts).agg(F.max(F.unix_micros("uploaded_at"))).first()[0]
     )
     next_mark = high_water if loaded is None else loaded
     spark = lines.sparkSession
-    mark = spark.createDataFrame([(next_mark, load_ts)], "high_water timestamp, load_ts timestamp")
-    # Written only after the batch above has committed.
-    store.put_batch(mark, STATE_LAYER, f"{spec.ledger}_high_water", key)
+    state = f"{spec.ledger}_high_water"
+    if not store.has_batch(STATE_LAYER, state, key):
+        mark = spark.createDataFrame([(next_mark, load_ts)], "high_water timestamp, load_ts timestamp")
+        store.put_batch(mark, STATE_LAYER, state, key)
     written = spark.read.parquet(f"{store.table_path(RAW_LAYER, table)}/batch={key}")
     return written, next_mark
 
