@@ -30,6 +30,11 @@ from ledgerflow.plans.trusted import clean_ledger
 from ledgerflow.sources.layers import LayerStore
 from ledgerflow.sources.tables import LedgerSpec
 
+# Landed files taken per micro-batch. An export file holds a few thousand
+# lines, so this keeps a micro-batch in the tens of megabytes: large enough
+# that per-batch overhead stays small, small enough to bound batch memory.
+FILES_PER_TRIGGER = 64
+
 
 def lines_schema(spec: LedgerSpec) -> StructType:
     return StructType(
@@ -53,7 +58,7 @@ def start_raw_load(
     spec: LedgerSpec,
     checkpoint: str,
     table: str,
-    files_per_batch: int = 8,
+    files_per_batch: int = FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Stream landed line files into the raw table, one batch folder per micro-batch.
@@ -88,7 +93,7 @@ def start_source_totals(
     rate: Decimal,
     checkpoint: str,
     sink: str,
-    files_per_batch: int = 8,
+    files_per_batch: int = FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Running totals per (id, name) over the raw table as its batches arrive.
@@ -124,7 +129,7 @@ def start_volume_windows(
     checkpoint: str,
     sink: str,
     lateness: str,
-    files_per_batch: int = 4,
+    files_per_batch: int = FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Files and lines per ledger and UTC day of production, as manifest rows stream in.
