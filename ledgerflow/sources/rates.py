@@ -69,6 +69,33 @@ def rate_table(responses: DataFrame, field: str = "bid") -> DataFrame:
     )
 
 
+# Quote fields an answer carries that could serve as the day's rate.
+QUOTE_FIELDS = ("bid", "ask", "high", "low")
+
+
+def decimal_field(quote, field: str):
+    """A text field of a quote object as ``decimal(12,6)``, null when missing or not a decimal number."""
+    text = strip_white_space(F.try_variant_get(quote, f"$.{field}", "string"))
+    return F.when(text.rlike(DECIMAL_TEXT), F.round(text.try_cast(DecimalType(38, 18)), 6).try_cast(RATE_TYPE))
+
+
+def quote_fields(responses: DataFrame, fields: tuple[str, ...] = QUOTE_FIELDS, rate_field: str = "bid") -> DataFrame:
+    """For each rate of :func:`rate_table`, the quote fields of the answer it was taken from.
+
+    Columns: pair, quote_date, response_id, one decimal(12,6) column per field
+    (null when the answer lacks it or it is not a number) and ``spread``,
+    the largest minus the smallest of the fields present.
+    """
+    chosen = rate_table(responses, rate_field).select("pair", "quote_date", "response_id")
+    last = F.try_element_at(F.try_variant_get(F.try_parse_json("payload"), "$", "array<variant>"), F.lit(-1))
+    values = responses.select("response_id", *[decimal_field(last, f).alias(f) for f in fields])
+    present = [F.col(f) for f in fields]
+    spread = (F.greatest(*present) - F.least(*present)).cast(RATE_TYPE)
+    return chosen.join(values, "response_id").select(
+        "pair", "quote_date", "response_id", *fields, spread.alias("spread")
+    )
+
+
 def response_issues(responses: DataFrame) -> DataFrame:
     """Every answer that cannot give a rate, with the first reason that applies."""
     return (
