@@ -56,11 +56,16 @@ def replacement_cells(lines: DataFrame, spec: LedgerSpec) -> DataFrame:
 def head_lines(lines: DataFrame, n: int) -> DataFrame:
     """First n distinct lines in (file_id, line_no) order.
 
-    The top-n keys are found on the two narrow key columns; only those lines
-    are then read in full.
+    Every file holds at least one line, so the first n lines lie in the n
+    smallest file ids. Those ids are found from per-task distinct file ids
+    (one small row per file and task), and only their lines' keys are
+    deduplicated and sorted; the top-n keys then select the lines read in
+    full. Both broadcast sides hold at most n rows.
     """
-    first_keys = lines.select(*KEY).distinct().orderBy(*KEY).limit(n)
-    return distinct_lines(lines.join(F.broadcast(first_keys), KEY, "left_semi")).orderBy(*KEY)
+    first_files = lines.select("file_id").distinct().orderBy("file_id").limit(n)
+    candidates = lines.join(F.broadcast(first_files), "file_id", "left_semi")
+    first_keys = candidates.select(*KEY).distinct().orderBy(*KEY).limit(n)
+    return distinct_lines(candidates.join(F.broadcast(first_keys), KEY, "left_semi")).orderBy(*KEY)
 
 
 def tail_lines(lines: DataFrame, n: int) -> DataFrame:
