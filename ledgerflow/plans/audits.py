@@ -17,14 +17,13 @@ from ledgerflow.functions.labels import REPLACEMENT_CHARACTER, has_replacement_c
 from ledgerflow.operators.lines import (
     KEY,
     distinct_lines,
-    drop_last_lines,
     exclusion_reason,
     is_total_row,
     last_lines,
     positioned_raw_lines,
 )
-from ledgerflow.plans.raw import raw_ctes
-from ledgerflow.plans.trusted import amount_status_sql, amount_usd_sql, clean_ledger, load_rate, pipeline_ctes
+from ledgerflow.plans.raw import DEFAULT_LOAD_TS, raw_ctes
+from ledgerflow.plans.trusted import amount_status_sql, amount_usd_sql, clean_lines, load_rate, pipeline_ctes
 from ledgerflow.sources.tables import EXPENSES, EXPORT_FILES, LEDGERS, REVENUES, LedgerSpec, read_lines, read_table
 
 SIX = "decimal(28,6)"
@@ -43,10 +42,18 @@ def _by_ledger(spark: SparkSession, data_dir: str, build) -> DataFrame:
 
 
 def replacement_cells(lines: DataFrame, spec: LedgerSpec) -> DataFrame:
-    """Cells holding U+FFFD, one row per (line, column); a single scan per ledger."""
+    """Cells holding U+FFFD, one row per (line, column); a single scan per ledger.
+
+    Lines without a damaged cell are filtered out before the cells are
+    exploded, and copies are collapsed only among the damaged cells.
+    """
+    damaged = F.lit(False)
+    for c in spec.text_columns:
+        damaged = damaged | F.coalesce(has_replacement_character(F.col(c)), F.lit(False))
     cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in spec.text_columns])
     return (
-        lines.select(*KEY, F.inline(cells))
+        lines.where(damaged)
+        .select(*KEY, F.inline(cells))
         .where(F.col("value").contains(REPLACEMENT_CHARACTER))
         .dropDuplicates([*KEY, "column_name"])
         .select(F.lit(spec.ledger).alias("ledger"), *KEY, "column_name", "value")
@@ -141,22 +148,32 @@ def same_content(lines: DataFrame, spec: LedgerSpec) -> DataFrame:
 
 
 def control_totals(lines: DataFrame, spec: LedgerSpec) -> DataFrame:
-    """Each file's closing amount against the exact sum of its detail lines, in dollars."""
+    """Each file's closing amount against the exact sum of its detail lines, in dollars.
+
+    Copies of a line are identical, so each line is reduced to its subtotal
+    flag, parse status and parsed amount before copies are collapsed.
+    """
     amount = F.col(spec.amount)
-    distinct = distinct_lines(lines)
-    status = amount_status(amount)
+    parsed = distinct_lines(
+        lines.select(
+            *KEY,
+            is_total_row(F.col(spec.description)).alias("__total"),
+            amount_status(amount).alias("__status"),
+            parse_amount(amount).alias("__usd"),
+        )
+    )
+    last = last_lines(lines)
+    status = F.col("__status")
     detail = (
-        distinct.join(last_lines(lines), KEY, "left_anti")
-        .where(~is_total_row(F.col(spec.description)))
+        parsed.join(last, KEY, "left_anti")
+        .where(~F.col("__total"))
         .groupBy("file_id")
         .agg(
-            F.sum(F.when(status == VALID, parse_amount(amount))).cast(SIX).alias("detail_sum"),
+            F.sum(F.when(status == VALID, F.col("__usd"))).cast(SIX).alias("detail_sum"),
             F.count_if(status == INVALID).alias("invalid_count"),
         )
     )
-    footer = distinct.join(last_lines(lines), KEY, "left_semi").select(
-        "file_id", parse_amount(amount).cast(SIX).alias("footer_amount")
-    )
+    footer = parsed.join(last, KEY, "left_semi").select("file_id", F.col("__usd").cast(SIX).alias("footer_amount"))
     detail_sum = F.coalesce(F.col("detail_sum"), F.lit(0).cast(SIX))
     return footer.join(detail, "file_id", "left").select(
         F.lit(spec.ledger).alias("ledger"),
@@ -216,16 +233,16 @@ def file_summary(spark: SparkSession, data_dir: str, files: DataFrame) -> DataFr
 
     def per_file(lines: DataFrame, spec: LedgerSpec) -> DataFrame:
         landed = lines.groupBy("file_id").agg(F.count(F.lit(1)).alias("landed_rows"))
-        distinct = distinct_lines(lines)
         damaged = F.greatest(*[F.coalesce(has_replacement_character(F.col(c)), F.lit(False)).cast("int") for c in spec.text_columns])
-        per_line = distinct.groupBy("file_id").agg(
-            F.count(F.lit(1)).alias("lines"), F.sum(damaged).alias("fffd_lines")
-        )
-        raw = drop_last_lines(distinct)
         total = is_total_row(F.col(spec.description))
-        raw_counts = raw.groupBy("file_id").agg(
-            F.count_if(total).alias("total_lines"),
-            F.count_if(~total & (amount_status(F.col(spec.amount)) == INVALID)).alias("invalid_amounts"),
+        invalid = ~total & (amount_status(F.col(spec.amount)) == INVALID)
+        # Copies are identical: reduce each line to three flags before collapsing them.
+        flags = distinct_lines(
+            lines.select(*KEY, damaged.alias("__fffd"), total.alias("__total"), invalid.alias("__invalid"))
+        )
+        per_line = flags.groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("__fffd").alias("fffd_lines"))
+        raw_counts = flags.join(last_lines(lines), KEY, "left_anti").groupBy("file_id").agg(
+            F.count_if("__total").alias("total_lines"), F.count_if("__invalid").alias("invalid_amounts")
         )
         return (
             landed.join(per_line, "file_id")
@@ -257,12 +274,14 @@ def row_reconciliation(spark: SparkSession, data_dir: str, rate) -> DataFrame:
         landed = lines.agg(
             ledger, F.count(F.lit(1)).alias("landed_rows"), F.count_distinct("file_id").alias("footers")
         )
-        distinct = distinct_lines(lines).agg(ledger, F.count(F.lit(1)).alias("lines"))
-        raw = positioned_raw_lines(lines).withColumn("dt_insert", F.lit(None).cast("timestamp"))
-        total = is_total_row(F.col(spec.description))
-        raw_counts = raw.agg(ledger, F.count(F.lit(1)).alias("raw_rows"), F.count_if(total).alias("total_rows"))
+        # Copies are identical: each line is reduced to its key and subtotal flag before collapsing.
+        flags = distinct_lines(lines.select(*KEY, is_total_row(F.col(spec.description)).alias("__total")))
+        distinct = flags.agg(ledger, F.count(F.lit(1)).alias("lines"))
+        raw_counts = flags.join(last_lines(lines), KEY, "left_anti").agg(
+            ledger, F.count(F.lit(1)).alias("raw_rows"), F.count_if("__total").alias("total_rows")
+        )
         status = F.col("amount_status")
-        trusted_counts = clean_ledger(raw, spec, rate).agg(
+        trusted_counts = clean_lines(lines, spec, rate, DEFAULT_LOAD_TS).agg(
             ledger,
             F.count_if(status == INVALID).alias("quarantined"),
             F.count_if(status != INVALID).alias("trusted_rows"),
