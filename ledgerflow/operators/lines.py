@@ -50,6 +50,16 @@ def positioned_raw_lines(lines: DataFrame) -> DataFrame:
     return distinct_lines(drop_last_lines(lines))
 
 
+def raw_lines_where(lines: DataFrame, condition: Column) -> DataFrame:
+    """Raw lines (copies once, each file's last line dropped) that meet ``condition``.
+
+    ``condition`` tests the line's own cells. Copies are identical, so the
+    filter runs before copies are collapsed and only matching lines are
+    shuffled; the footer is still found among all lines of the file.
+    """
+    return distinct_lines(lines.where(condition)).join(last_lines(lines), KEY, "left_anti")
+
+
 def last_line_rows(lines: DataFrame) -> DataFrame:
     """The whole last line of every file (one row per file)."""
     return distinct_lines(lines.join(last_lines(lines), KEY, "left_semi"))

@@ -21,6 +21,7 @@ from ledgerflow.operators.lines import (
     is_total_row,
     last_lines,
     positioned_raw_lines,
+    raw_lines_where,
 )
 from ledgerflow.plans.raw import DEFAULT_LOAD_TS, raw_ctes
 from ledgerflow.plans.trusted import amount_status_sql, amount_usd_sql, clean_lines, load_rate, pipeline_ctes
@@ -103,26 +104,21 @@ def footer_rows(lines: DataFrame, spec: LedgerSpec) -> DataFrame:
 def excluded_rows(lines: DataFrame, spec: LedgerSpec) -> DataFrame:
     """Raw lines the trusted jobs drop as totals or for a missing description."""
     desc = F.col(spec.description)
-    return (
-        positioned_raw_lines(lines)
-        .where(is_total_row(desc))
-        .select(
-            F.lit(spec.ledger).alias("ledger"),
-            *KEY,
-            desc.alias("description"),
-            F.col(spec.amount).alias("amount_text"),
-            exclusion_reason(desc).alias("reason"),
-        )
+    return raw_lines_where(lines, is_total_row(desc)).select(
+        F.lit(spec.ledger).alias("ledger"),
+        *KEY,
+        desc.alias("description"),
+        F.col(spec.amount).alias("amount_text"),
+        exclusion_reason(desc).alias("reason"),
     )
 
 
 def parse_failures(lines: DataFrame, spec: LedgerSpec) -> DataFrame:
     """Raw, non-total lines whose amount text is not a number."""
     amount = F.col(spec.amount)
-    return (
-        positioned_raw_lines(lines)
-        .where(~is_total_row(F.col(spec.description)) & (amount_status(amount) == INVALID))
-        .select(F.lit(spec.ledger).alias("ledger"), *KEY, "fonte_recursos", amount.alias("amount_text"))
+    failing = ~is_total_row(F.col(spec.description)) & (amount_status(amount) == INVALID)
+    return raw_lines_where(lines, failing).select(
+        F.lit(spec.ledger).alias("ledger"), *KEY, "fonte_recursos", amount.alias("amount_text")
     )
 
 
@@ -189,7 +185,10 @@ def label_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw label with its code, name and line counts in both ledgers."""
     counts = {}
     for spec in LEDGERS:
-        raw = positioned_raw_lines(read_lines(spark, data_dir, spec))
+        lines = read_lines(spark, data_dir, spec)
+        # Only the key and the label travel through the copy collapse.
+        labelled = lines.select(*KEY, "fonte_recursos")
+        raw = distinct_lines(labelled).join(last_lines(lines), KEY, "left_anti")
         counts[spec.ledger] = (
             raw.where(F.col("fonte_recursos").isNotNull())
             .groupBy("fonte_recursos")
