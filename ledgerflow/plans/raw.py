@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.lines import KEY, distinct_lines, drop_last_lines, positioned_raw_lines
+from ledgerflow.operators.lines import KEY, positioned_raw_lines, raw_lines_where
 from ledgerflow.sources.layers import LayerStore
 from ledgerflow.sources.tables import EXPENSES, REVENUES, LedgerSpec, read_lines
 
@@ -46,8 +46,8 @@ def stray_cells(lines: DataFrame, spec: LedgerSpec) -> DataFrame:
     if not spec.extra:
         return lines.sparkSession.createDataFrame([], "file_id bigint, line_no bigint")
     extra = spec.extra[0]
-    kept = distinct_lines(drop_last_lines(lines))
-    return kept.where(F.col(extra).isNotNull() & ~F.col(extra).rlike(r"(?U)^\s*$")).select(*KEY, extra)
+    stray = F.col(extra).isNotNull() & ~F.col(extra).rlike(r"(?U)^\s*$")
+    return raw_lines_where(lines, stray).select(*KEY, extra)
 
 
 def load_raw(store: LayerStore, lines: DataFrame, spec: LedgerSpec, load_ts: dt.datetime) -> DataFrame:

@@ -96,12 +96,23 @@ class LayerStore:
 
     def overwrite(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace a table whole with a new snapshot and return the stored rows."""
+        return self.spark.read.parquet(self.write_snapshot(df, layer, name))
+
+    def write_snapshot(self, df: DataFrame, layer: str, name: str) -> str:
+        """Write ``df`` as the table's next snapshot and return the snapshot's path."""
         base = self.table_path(layer, name)
         taken = self._children(base, SNAPSHOT_PREFIX)
         number = 1 + max((int(n[len(SNAPSHOT_PREFIX):]) for n in taken), default=0)
         target = f"{base}/{SNAPSHOT_PREFIX}{number:06d}"
         df.write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target)
+        return target
+
+    def remove_snapshot(self, path: str) -> None:
+        """Delete a snapshot folder; callers pass only snapshots they wrote in the same run."""
+        if not path.startswith(f"{self.root}/") or f"/{SNAPSHOT_PREFIX}" not in path:
+            raise ValueError(f"{path} is not a snapshot of this store")
+        self._fs(path).delete(self._Path(path), True)
+
 
     def read(self, layer: str, name: str) -> DataFrame:
         """The newest committed snapshot of a table."""
@@ -130,3 +141,22 @@ class LayerStore:
                 raise FileNotFoundError(f"table {layer}/{name} has no committed batch under {self.root}")
             return self.spark.createDataFrame([], schema)
         return self.spark.read.parquet(*paths)
+
+
+class SnapshotPublisher:
+    """Publishes successive snapshots of one table from a long-running job.
+
+    Each publish writes a new snapshot; the snapshots this publisher wrote
+    before the newest ``keep`` are removed, so a stream that republishes a
+    small table every micro-batch does not pile up folders, and readers of
+    the previous snapshot are not cut off.
+    """
+
+    def __init__(self, store: "LayerStore", layer: str, name: str, keep: int = 2):
+        self.store, self.layer, self.name, self.keep = store, layer, name, keep
+        self._written: list[str] = []
+
+    def publish(self, df: DataFrame) -> None:
+        self._written.append(self.store.write_snapshot(df, self.layer, self.name))
+        while len(self._written) > self.keep:
+            self.store.remove_snapshot(self._written.pop(0))

@@ -27,7 +27,7 @@ from ledgerflow.functions.amounts import INVALID, TOTAL_TYPE
 from ledgerflow.operators.lines import KEY, positioned_raw_lines
 from ledgerflow.plans.raw import RAW_LAYER
 from ledgerflow.plans.trusted import clean_ledger
-from ledgerflow.sources.layers import LayerStore
+from ledgerflow.sources.layers import LayerStore, SnapshotPublisher
 from ledgerflow.sources.tables import LedgerSpec
 
 # Landed files taken per micro-batch. An export file holds a few thousand
@@ -112,8 +112,10 @@ def start_source_totals(
         F.sum(spec.amount).cast(TOTAL_TYPE).alias(spec.total), F.count(F.lit(1)).alias("lines")
     )
 
+    publisher = SnapshotPublisher(store, "refined", sink)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        store.overwrite(batch, "refined", sink)
+        publisher.publish(batch)
 
     writer = totals.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -158,12 +160,14 @@ def start_volume_windows(
         )
     )
 
+    publisher = SnapshotPublisher(store, "refined", sink)
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         keys = ["ledger", "window_start"]
         if store.snapshots("refined", sink):
             kept = store.read("refined", sink).join(batch.select(*keys), keys, "left_anti")
             batch = kept.unionByName(batch)
-        store.overwrite(batch, "refined", sink)
+        publisher.publish(batch)
 
     writer = windows.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")

@@ -17,7 +17,7 @@ from ledgerflow.functions.amounts import parse_amount
 from ledgerflow.operators.lines import KEY
 from ledgerflow.plans import incremental, raw, refined, trusted
 from ledgerflow.plans.raw import raw_rows
-from ledgerflow.sources.layers import LayerStore
+from ledgerflow.sources.layers import LayerStore, SnapshotPublisher
 from ledgerflow.sources.rates import MissingRateError
 from ledgerflow.sources.tables import EXPENSES, EXPORT_FILES, LEDGERS, RATE_RESPONSES, read_lines, read_table
 
@@ -158,3 +158,16 @@ def test_daily_trusted_batches_add_up_to_the_trusted_table(spark, small):
     union = store.read_batches("trusted", "despesas_daily").drop("batch", "dt_insert")
     whole = trusted.trusted_frame(spark, small, EXPENSES, rate=rate, keep_position=True).drop("dt_insert")
     assert _rows(union) == _rows(whole)
+
+
+def test_publisher_keeps_its_latest_snapshots_only(spark):
+    store = LayerStore.fresh(spark, "publisher-test")
+    earlier = store.write_snapshot(spark.createDataFrame([(0,)], "v int"), "refined", "totals")
+    publisher = SnapshotPublisher(store, "refined", "totals", keep=2)
+    for v in range(1, 5):
+        publisher.publish(spark.createDataFrame([(v,)], "v int"))
+    assert store.snapshots("refined", "totals") == ["snapshot=000001", "snapshot=000004", "snapshot=000005"]
+    assert store.exists(earlier)
+    assert store.read("refined", "totals").first().v == 4
+    with pytest.raises(ValueError):
+        store.remove_snapshot("/tmp/elsewhere/snapshot=000001")
