@@ -28,7 +28,7 @@ EMPTY_ARRAY = "empty_array"
 MISSING_BID = "missing_bid"
 BAD_BID = "bad_bid"
 
-# The quote the pipeline converts with: dollars to reais on the budget's reference day.
+# The quote the pipeline converts with: dollars to reais on the budget's conversion day.
 DEFAULT_PAIR = "USD-BRL"
 DEFAULT_QUOTE_DATE = dt.date(2022, 6, 22)
 
