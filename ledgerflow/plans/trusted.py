@@ -14,7 +14,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.amounts import INVALID, convert, normalise_amount_text, parse_normalised, status_of_normalised
+from ledgerflow.functions.amounts import INVALID, NULL, VALID, convert, normalise_amount_text, parse_normalised
 from ledgerflow.functions.labels import split_label
 from ledgerflow.operators.lines import KEY, distinct_lines, is_total_row, last_lines
 from ledgerflow.plans.raw import DEFAULT_LOAD_TS, LOAD_TS_SQL, RAW_LAYER, raw_ctes, raw_rows, timestamp_literal
@@ -59,11 +59,11 @@ def clean_ledger(raw: DataFrame, spec: LedgerSpec, rate: Decimal) -> DataFrame:
         "dt_insert",
     )
     parsed = normalised.withColumn("usd", parse_normalised(F.col("__norm")))
-    usd = F.col("usd")
-    converted = convert(usd, rate)
-    status = F.when(usd.isNotNull() & converted.isNull(), F.lit(INVALID)).otherwise(
-        status_of_normalised(F.col("__norm"), F.col("amount_text"))
-    )
+    converted = convert(F.col("usd"), rate)
+    # A converted amount exists exactly when the text parsed and the result fits; a blank
+    # text is a missing amount; anything else (junk, or too large to convert) is invalid.
+    blank = F.col("amount_text").isNull() | (F.col("__norm") == "")
+    status = F.when(blank, F.lit(NULL)).when(converted.isNotNull(), F.lit(VALID)).otherwise(F.lit(INVALID))
     return parsed.select(
         *positions,
         "fonte_recursos",
