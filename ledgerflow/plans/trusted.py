@@ -13,8 +13,9 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
-from ledgerflow.functions.amounts import INVALID, NULL, VALID, convert, normalise_amount_text, parse_normalised
+from ledgerflow.functions.amounts import INVALID, MONEY_TYPE, NULL, VALID, convert, normalise_amount_text, parse_normalised
 from ledgerflow.functions.labels import split_label
 from ledgerflow.operators.lines import KEY, distinct_lines, is_total_row, last_lines
 from ledgerflow.plans.raw import DEFAULT_LOAD_TS, LOAD_TS_SQL, RAW_LAYER, raw_ctes, raw_rows, timestamp_literal
@@ -128,11 +129,61 @@ def cleaned_frame(
     return clean_lines(read_lines(spark, data_dir, spec), spec, rate, load_ts)
 
 
+# A trusted snapshot holds the kept and the quarantined rows of one cleaning
+# run, in two partition folders named by this column.
+OUTCOME = "outcome"
+KEPT = "kept"
+QUARANTINED = "quarantined"
+
+
+def stored_schema(spec: LedgerSpec) -> StructType:
+    """Columns of a stored trusted snapshot, partition column included."""
+    return StructType(
+        [
+            StructField("id_fonte_recurso", StringType()),
+            StructField("nome_fonte_recurso", StringType()),
+            StructField(spec.description, StringType()),
+            StructField(spec.amount, MONEY_TYPE),
+            StructField("dt_insert", TimestampType()),
+            StructField("fonte_recursos", StringType()),
+            StructField("amount_text", StringType()),
+            StructField(OUTCOME, StringType()),
+        ]
+    )
+
+
+def outcome_rows(cleaned: DataFrame, spec: LedgerSpec) -> DataFrame:
+    """Cleaned rows in the stored shape: trusted columns, and for quarantined rows the landed label and amount text."""
+    bad = F.col("amount_status") == INVALID
+    return cleaned.select(
+        *spec.trusted_columns,
+        F.when(bad, F.col("fonte_recursos")).alias("fonte_recursos"),
+        F.when(bad, F.col("amount_text")).alias("amount_text"),
+        F.when(bad, F.lit(QUARANTINED)).otherwise(F.lit(KEPT)).alias(OUTCOME),
+    )
+
+
+def read_trusted(store: LayerStore, spec: LedgerSpec) -> DataFrame:
+    """The trusted rows of a ledger: the kept partition of its newest snapshot."""
+    rows = store.read_partition(TRUSTED_LAYER, spec.ledger, OUTCOME, KEPT, stored_schema(spec))
+    return rows.select(*spec.trusted_columns)
+
+
+def read_quarantine(store: LayerStore, spec: LedgerSpec) -> DataFrame:
+    """The quarantined rows of a ledger, with the label and amount text as landed."""
+    rows = store.read_partition(TRUSTED_LAYER, spec.ledger, OUTCOME, QUARANTINED, stored_schema(spec))
+    return rows.select("fonte_recursos", spec.description, F.col("amount_text").alias(spec.amount), "dt_insert")
+
+
 def build_trusted(store: LayerStore, raw: DataFrame, spec: LedgerSpec, rate: Decimal) -> DataFrame:
-    """Write the quarantine and trusted tables of a ledger; return the trusted rows."""
-    cleaned = clean_ledger(raw, spec, rate)
-    store.overwrite(quarantined_rows(cleaned, spec), QUARANTINE_LAYER, spec.ledger)
-    return store.overwrite(trusted_rows(cleaned, spec), TRUSTED_LAYER, spec.ledger)
+    """Write the trusted table of a ledger with its quarantine; return the trusted rows.
+
+    The raw rows are read and parsed once: kept and quarantined rows go into
+    one snapshot, partitioned by outcome, and each reader prunes to its own
+    partition (:func:`read_trusted`, :func:`read_quarantine`).
+    """
+    store.overwrite_partitioned(outcome_rows(clean_ledger(raw, spec, rate), spec), TRUSTED_LAYER, spec.ledger, OUTCOME)
+    return read_trusted(store, spec)
 
 
 def _run_trusted(spark: SparkSession, data_dir: str, spec: LedgerSpec, load_ts: dt.datetime) -> DataFrame:

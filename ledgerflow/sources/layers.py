@@ -21,6 +21,8 @@ import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 SNAPSHOT_PREFIX = "snapshot="
 BATCH_PREFIX = "batch="
@@ -98,15 +100,41 @@ class LayerStore:
         """Replace a table whole with a new snapshot and return the stored rows."""
         return self.spark.read.parquet(self.write_snapshot(df, layer, name))
 
-    def write_snapshot(self, df: DataFrame, layer: str, name: str) -> str:
-        """Write ``df`` as the table's next snapshot and return the snapshot's path."""
+    def _next_snapshot(self, layer: str, name: str) -> str:
         base = self.table_path(layer, name)
         taken = self._children(base, SNAPSHOT_PREFIX)
         number = 1 + max((int(n[len(SNAPSHOT_PREFIX):]) for n in taken), default=0)
-        target = f"{base}/{SNAPSHOT_PREFIX}{number:06d}"
+        return f"{base}/{SNAPSHOT_PREFIX}{number:06d}"
+
+    def write_snapshot(self, df: DataFrame, layer: str, name: str) -> str:
+        """Write ``df`` as the table's next snapshot and return the snapshot's path."""
+        target = self._next_snapshot(layer, name)
         df.write.mode("errorifexists").parquet(target)
         return target
 
+    def overwrite_partitioned(self, df: DataFrame, layer: str, name: str, by: str) -> str:
+        """Replace a table whole with a snapshot partitioned by column ``by``; returns its path.
+
+        One write produces a folder per value of ``by``, so rows meant for
+        different readers are stored in a single pass over the input.
+        """
+        target = self._next_snapshot(layer, name)
+        df.write.mode("errorifexists").partitionBy(by).parquet(target)
+        return target
+
+    def read_partition(self, layer: str, name: str, by: str, value: str, schema: StructType | None = None) -> DataFrame:
+        """The rows of one ``by`` partition of the newest committed snapshot, without the column.
+
+        The filter on the partition column prunes the other folders. ``schema``
+        (including ``by``) lets an empty snapshot, which holds no file, be read.
+        """
+        found = self.snapshots(layer, name)
+        if not found:
+            raise FileNotFoundError(f"table {layer}/{name} has no committed snapshot under {self.root}")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        path = f"{self.table_path(layer, name)}/{found[-1]}"
+        return reader.parquet(path).where(F.col(by) == F.lit(value)).drop(by)
+
     def remove_snapshot(self, path: str) -> None:
         """Delete a snapshot folder; callers pass only snapshots they wrote in the same run."""
         if not path.startswith(f"{self.root}/") or f"/{SNAPSHOT_PREFIX}" not in path:

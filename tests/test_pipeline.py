@@ -59,9 +59,17 @@ def test_full_refresh_is_repeatable(spark, small):
     store = LayerStore.fresh(spark, "refresh-test")
     first = _rows(refined.refresh(store, spark, small, LOAD_TS))
     tables = [("raw", s.ledger) for s in LEDGERS] + [("trusted", s.ledger) for s in LEDGERS] + [("refined", "consolidated")]
-    before = {t: _rows(store.read(*t)) for t in tables}
+
+    def stored():
+        out = {t: _rows(store.read(*t)) for t in tables if t[0] != "trusted"}
+        for spec in LEDGERS:
+            out[("trusted", spec.ledger)] = _rows(trusted.read_trusted(store, spec))
+            out[("quarantine", spec.ledger)] = _rows(trusted.read_quarantine(store, spec))
+        return out
+
+    before = stored()
     second = _rows(refined.refresh(store, spark, small, LOAD_TS))
-    after = {t: _rows(store.read(*t)) for t in tables}
+    after = stored()
     assert first == second
     assert before == after
     assert all(len(store.snapshots(*t)) == 2 for t in tables)
@@ -75,11 +83,23 @@ def test_trusted_and_quarantine_split_the_cleaned_rows(spark, odd):
     rate = trusted.load_rate(spark, odd)
     raw_rows_stored = store.overwrite(raw_rows(read_lines(spark, odd, EXPENSES), EXPENSES, LOAD_TS), "raw", "despesas")
     kept = trusted.build_trusted(store, raw_rows_stored, EXPENSES, rate)
-    quarantined = store.read("quarantine", "despesas")
+    quarantined = trusted.read_quarantine(store, EXPENSES)
     cleaned = trusted.clean_ledger(raw_rows_stored, EXPENSES, rate)
     assert kept.count() + quarantined.count() == cleaned.count()
     assert quarantined.count() > 0
     assert quarantined.where(F.col("liquidado").isNull()).count() == 0
+    assert quarantined.columns == ["fonte_recursos", "despesa", "liquidado", "dt_insert"]
+    assert _rows(quarantined) == _rows(trusted.quarantined_rows(cleaned, EXPENSES))
+    assert _rows(kept) == _rows(trusted.trusted_rows(cleaned, EXPENSES))
+    assert store.snapshots("trusted", "despesas") == ["snapshot=000001"]
+
+
+def test_trusted_table_of_an_empty_ledger_reads_empty(spark, small):
+    store = LayerStore.fresh(spark, "empty-test")
+    empty = raw_rows(read_lines(spark, small, EXPENSES).limit(0), EXPENSES, LOAD_TS)
+    kept = trusted.build_trusted(store, empty, EXPENSES, trusted.load_rate(spark, small))
+    assert kept.count() == 0 and trusted.read_quarantine(store, EXPENSES).count() == 0
+    assert kept.columns == EXPENSES.trusted_columns
 
 
 @pytest.fixture(scope="module")
