@@ -132,11 +132,37 @@ def repeated_lines(lines: DataFrame, spec: LedgerSpec) -> DataFrame:
     )
 
 
+def content_digest(columns: list[str]):
+    """A 64-bit digest of a line's text cells; where nulls sit is part of it."""
+    return F.xxhash64(*[F.col(c) for c in columns], *[F.col(c).isNull() for c in columns])
+
+
 def same_content(lines: DataFrame, spec: LedgerSpec) -> DataFrame:
-    """Groups of two or more lines of one file with identical text cells (nulls equal)."""
+    """Groups of two or more lines of one file with identical text cells (nulls equal).
+
+    Two phases keep the wide shuffle small. Lines are first grouped by file
+    and a digest of their cells, which moves a key and a number per line;
+    only lines whose digest repeats in their file are candidates. Equal cells
+    give equal digests, so no group is missed, and the candidates are then
+    grouped exactly on their cells, which drops any digest collision.
+    """
+    cells = spec.text_columns
+    digested = lines.withColumn("__digest", content_digest(cells))
+    narrow = digested.select(*KEY, "__digest")
+    candidates = (
+        distinct_lines(narrow)
+        .join(last_lines(lines), KEY, "left_anti")
+        .groupBy("file_id", "__digest")
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .where(F.col("__n") >= 2)
+        .select("file_id", "__digest")
+    )
+    chosen = digested.join(candidates, ["file_id", "__digest"], "left_semi")
+    # The footer is each file's last line among all its lines, not among the candidates.
     return (
-        positioned_raw_lines(lines)
-        .groupBy("file_id", *spec.text_columns)
+        distinct_lines(chosen)
+        .join(last_lines(lines), KEY, "left_anti")
+        .groupBy("file_id", *cells)
         .agg(F.min("line_no").alias("first_line"), F.count(F.lit(1)).alias("line_count"))
         .where(F.col("line_count") >= 2)
         .select(F.lit(spec.ledger).alias("ledger"), "file_id", "first_line", "line_count")

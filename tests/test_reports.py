@@ -113,3 +113,23 @@ def test_conversion_drift_is_small_and_exact(spark, small):
     for r in reports.conversion_rounding_drift(spark, small).collect():
         assert r.drift == r.per_line_total - r.once_total
         assert isinstance(r.drift, Decimal)
+
+
+def test_same_content_groups_on_exact_cells(spark):
+    from ledgerflow.plans.audits import same_content
+
+    rows = [
+        (1, 1, "001 - A", "x", "1,00", None),
+        (1, 2, "001 - A", "x", "1,00", None),
+        (1, 2, "001 - A", "x", "1,00", None),  # a copy of line 2 counts once
+        (1, 3, "001 - A", None, "x", None),
+        (1, 4, None, "001 - A", "x", None),  # same values, nulls elsewhere: a different line
+        (1, 5, "001 - A", "x", "1,00", None),  # the footer: left out even though equal
+        (2, 1, "001 - A", "x", "1,00", None),  # another file
+        (2, 2, "TOTAL", None, "9,00", None),
+    ]
+    lines = spark.createDataFrame(
+        rows, "file_id long, line_no long, fonte_recursos string, despesa string, liquidado string, unnamed_3 string"
+    )
+    got = sorted(tuple(r) for r in same_content(lines, EXPENSES).collect())
+    assert got == [("despesas", 1, 1, 2)]
