@@ -51,7 +51,9 @@ def ranked_sources(consolidated: DataFrame, measure: str, k: int, descending: bo
 
     Descending rankings put nulls after all values, ascending ones before.
     """
-    measures = source_measures(consolidated).select(NAME, measure)
+    # One row per name: materialised once, so the ranking and the join back
+    # read the stored rows instead of computing the ledgers twice.
+    measures = source_measures(consolidated).select(NAME, measure).checkpoint(eager=True)
     top = top_k_with_ties(measures, measure, k, descending=descending, nulls_first=not descending)
     return top.orderBy("rank", NAME).select(NAME, measure)
 
