@@ -69,22 +69,31 @@ def read_csv_cells(
     )
 
 
-def positioned_cells(cells: DataFrame) -> DataFrame:
-    """Add ``file_path`` and ``line_no`` (0 for the first line of each file)."""
-    tagged = (
-        cells.select(
-            "*",
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("block_start"),
-            F.monotonically_increasing_id().alias("__id"),
-        )
-        .checkpoint(eager=True)
-    )
+def _tagged(cells: DataFrame) -> DataFrame:
+    """Cells with their file, split and per-task row id, checkpointed so the ids are read once."""
+    return cells.select(
+        "*",
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("block_start"),
+        F.monotonically_increasing_id().alias("__id"),
+    ).checkpoint(eager=True)
+
+
+def _split_offsets(tagged: DataFrame) -> DataFrame:
+    """One row per split: its row count, first row id and the line number of its first row."""
     splits = tagged.groupBy("file_path", "block_start").agg(
         F.count(F.lit(1)).alias("__rows"), F.min("__id").alias("__first_id")
     )
     earlier = Window.partitionBy("file_path").orderBy("block_start").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("__first_line", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)))
+    return splits.withColumn("__first_line", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)))
+
+
+def _place(tagged: DataFrame, splits: DataFrame) -> DataFrame:
+    """Join each row to its split's offsets and number it within its file.
+
+    The join is keyed by split, so however large one file is, a task joins
+    at most one split's rows.
+    """
     return (
         tagged.join(splits, ["file_path", "block_start"])
         .withColumn("line_no", (F.col("__first_line") + F.col("__id") - F.col("__first_id")).cast("bigint"))
@@ -92,6 +101,12 @@ def positioned_cells(cells: DataFrame) -> DataFrame:
     )
 
 
+def positioned_cells(cells: DataFrame) -> DataFrame:
+    """Add ``file_path`` and ``line_no`` (0 for the first line of each file)."""
+    tagged = _tagged(cells)
+    return _place(tagged, _split_offsets(tagged))
+
+
 def relative_path(file_path, root: str):
     """The part of a scanned file's path after the landing root."""
     marker = root.rstrip("/").split(":", 1)[-1].rstrip("/") + "/"
@@ -127,7 +142,19 @@ def scan_exports(
     differs are rejected: the scan fails (``on_bad_header="fail"``) or leaves
     them out with a warning (``"skip"``).
     """
-    positioned = positioned_cells(read_csv_cells(spark, paths, spec, encoding, multi_line))
+    tagged = _tagged(read_csv_cells(spark, paths, spec, encoding, multi_line))
+    splits = _split_offsets(tagged)
+    # Files meet the manifest once each, on the small per-split table; rows
+    # then receive their file_id through the split join (null when unregistered).
+    files = manifest.where(F.col("ledger") == spec.ledger).select("file_id", "object_path")
+    file_ids = (
+        splits.select("file_path")
+        .distinct()
+        .withColumn("object_path", relative_path(F.col("file_path"), root))
+        .join(files, "object_path")
+        .select("file_path", "file_id")
+    )
+    positioned = _place(tagged, splits.join(file_ids, "file_path", "left"))
     bad = header_mismatches(positioned, spec).limit(20).collect()
     if bad:
         names = ", ".join(r["file_path"] for r in bad)
@@ -135,6 +162,5 @@ def scan_exports(
             raise HeaderMismatchError(f"unexpected header in {names}")
         log.warning("skipping exports with an unexpected header: %s", names)
         positioned = positioned.join(header_mismatches(positioned, spec), "file_path", "left_anti")
-    files = manifest.where(F.col("ledger") == spec.ledger).select("file_id", "object_path")
-    located = positioned.where(F.col("line_no") > 0).withColumn("object_path", relative_path(F.col("file_path"), root))
-    return located.join(files, "object_path").select("file_id", "line_no", *spec.text_columns)
+    located = positioned.where((F.col("line_no") > 0) & F.col("file_id").isNotNull())
+    return located.select("file_id", "line_no", *spec.text_columns)
