@@ -19,6 +19,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ledgerflow.operators.lines import KEY
 from ledgerflow.plans.raw import DEFAULT_LOAD_TS, RAW_LAYER, UTC, raw_rows, timestamp_literal
@@ -114,6 +115,33 @@ def merge_by_line(target: DataFrame, batch: DataFrame, spec: LedgerSpec, load_ts
     return target.unionByName(new)
 
 
+def positioned_raw_schema(spec: LedgerSpec) -> StructType:
+    return StructType(
+        [StructField("file_id", LongType()), StructField("line_no", LongType())]
+        + [StructField(c, StringType()) for c in spec.raw_columns]
+        + [StructField("dt_insert", TimestampType())]
+    )
+
+
+def merge_into(
+    store: LayerStore, table: str, batch: DataFrame, spec: LedgerSpec, load_ts: dt.datetime, key: str
+) -> DataFrame:
+    """Upsert landed rows into an append-only raw table keyed by (file_id, line_no); return the table.
+
+    A merge never changes a stored line, so it only appends: the batch's raw
+    rows are anti-joined against the stored keys (two columns read) and the
+    new lines are written as one batch. Its cost follows the batch, not the
+    table. A merge rerun under the same key keeps its committed batch, and
+    merging the same lines again under another key appends nothing.
+    """
+    schema = positioned_raw_schema(spec)
+    if not store.has_batch(RAW_LAYER, table, key):
+        stored_keys = store.read_batches(RAW_LAYER, table, schema).select(*KEY)
+        new = raw_rows(batch, spec, load_ts, keep_position=True).join(stored_keys, KEY, "left_anti")
+        store.put_batch(new, RAW_LAYER, table, key)
+    return store.read_batches(RAW_LAYER, table, schema).select(*schema.fieldNames())
+
+
 def raw_by_upload_day(lines: DataFrame, files: DataFrame, spec: LedgerSpec) -> DataFrame:
     """Raw rows as daily incremental runs leave them: dt_insert is the end of the file's upload day.
 
@@ -168,16 +196,18 @@ def raw_merge_by_line(
     first_load_ts: dt.datetime = DEFAULT_FIRST_LOAD_TS,
     load_ts: dt.datetime = DEFAULT_LOAD_TS,
 ) -> DataFrame:
-    """Merge every landed expense row into a raw table holding the files uploaded by ``cut``."""
-    store = LayerStore.for_dataset(spark, data_dir)
+    """Merge every landed expense row into a raw table holding the files uploaded by ``cut``.
+
+    Each run builds its own table: the lines of files uploaded by ``cut``,
+    stamped ``first_load_ts``, then every landed row merged at ``load_ts``.
+    """
+    store = LayerStore.fresh(spark, "raw-merge")
     lines = read_lines(spark, data_dir, EXPENSES)
     files = read_table(spark, data_dir, EXPORT_FILES)
     table = f"{EXPENSES.ledger}_by_line"
-    before = window_rows(lines, files, EXPENSES, dt.datetime.min.replace(tzinfo=UTC), cut).withColumn(
-        "dt_insert", timestamp_literal(first_load_ts)
-    )
-    target = store.overwrite(before, RAW_LAYER, table)
-    return store.overwrite(merge_by_line(target, lines, EXPENSES, load_ts), RAW_LAYER, table)
+    first_files = files_in_window(files, EXPENSES, dt.datetime.min.replace(tzinfo=UTC), cut).select("file_id")
+    merge_into(store, table, lines.join(first_files, "file_id", "left_semi"), EXPENSES, first_load_ts, _iso(first_load_ts))
+    return merge_into(store, table, lines, EXPENSES, load_ts, _iso(load_ts))
 
 
 def incremental_trusted_expenses(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:

@@ -165,6 +165,25 @@ def test_merge_by_line_twice_changes_nothing(spark, small):
     assert once.count() == full.count()
 
 
+def test_stored_merge_appends_only_new_lines(spark, small):
+    store = LayerStore.fresh(spark, "merge-test")
+    lines = read_lines(spark, small, EXPENSES)
+    files = read_table(spark, small, EXPORT_FILES)
+    cut = dt.datetime(2023, 1, 1, tzinfo=UTC)
+    early = incremental.files_in_window(files, EXPENSES, dt.datetime(1970, 1, 1, tzinfo=UTC), cut).select("file_id")
+    first_ts = dt.datetime(2023, 1, 1, tzinfo=UTC)
+    incremental.merge_into(store, "t", lines.join(early, "file_id", "left_semi"), EXPENSES, first_ts, "first")
+    once = incremental.merge_into(store, "t", lines, EXPENSES, LOAD_TS, "second")
+    again = incremental.merge_into(store, "t", lines, EXPENSES, LOAD_TS, "third")
+    rerun = incremental.merge_into(store, "t", lines, EXPENSES, LOAD_TS, "second")
+    assert _rows(once) == _rows(again) == _rows(rerun)
+    assert store.read_batches("raw", "t").where(F.col("dt_insert") == F.lit(LOAD_TS)).count() == once.where(
+        F.col("dt_insert") == F.lit(LOAD_TS)).count()
+    target = incremental.window_rows(lines, files, EXPENSES, dt.datetime(1970, 1, 1, tzinfo=UTC), cut).withColumn(
+        "dt_insert", F.lit(first_ts))
+    assert _rows(once) == _rows(incremental.merge_by_line(target, lines, EXPENSES, LOAD_TS))
+
+
 def test_daily_trusted_batches_add_up_to_the_trusted_table(spark, small):
     store = LayerStore.fresh(spark, "daily-test")
     files = read_table(spark, small, EXPORT_FILES).where(F.col("ledger") == EXPENSES.ledger)
