@@ -75,7 +75,7 @@ def identity_groups(pairs: DataFrame) -> DataFrame:
     graph = edges.select(F.concat(F.lit("c"), ID).alias("src"), F.concat(F.lit("n"), NAME).alias("dst"))
     components = connected_components(graph)
     code_component = components.where(F.col("node").startswith("c")).select(
-        F.substring("node", 2, 1 << 30).alias(ID), F.substring("component", 2, 1 << 30).alias("group_id")
+        F.substr(F.col("node"), F.lit(2)).alias(ID), F.substr(F.col("component"), F.lit(2)).alias("group_id")
     )
     sizes = code_component.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_ids"))
     return edges.join(code_component, ID).join(sizes, "group_id").select(ID, NAME, "group_id", "group_ids")
