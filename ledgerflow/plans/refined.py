@@ -92,6 +92,20 @@ def refined_consolidated(spark: SparkSession, data_dir: str, load_ts: dt.datetim
     return store.overwrite(consolidated_frame(spark, data_dir, load_ts), REFINED_LAYER, CONSOLIDATED)
 
 
+def expense_totals_by_source(spark: SparkSession, data_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Settled total per (code, name) of the trusted expenses, every source kept.
+
+    The expense side of the consolidation before the join on names, so it
+    also shows sources without revenue; null codes and names form groups.
+    """
+    return expense_totals(trusted_frame(spark, data_dir, EXPENSES, load_ts))
+
+
+def revenue_totals_by_source(spark: SparkSession, data_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Collected total per name of the trusted revenues, every source kept."""
+    return revenue_totals(trusted_frame(spark, data_dir, REVENUES, load_ts))
+
+
 def full_refresh(spark: SparkSession, data_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Rebuild all five tables from the landing data; returns the refined rows."""
     return refresh(LayerStore.for_dataset(spark, data_dir), spark, data_dir, load_ts)
@@ -102,3 +116,13 @@ REFINED_CONSOLIDATED_SQL = (
     "WITH " + pipeline_ctes() + "\nSELECT id_fonte_recurso, nome_fonte_recurso, total_liquidado, total_arrecadado "
     "FROM consolidated"
 )
+
+# DuckDB SQL stating what the two sides of the consolidation return.
+EXPENSE_TOTALS_BY_SOURCE_SQL = (
+    "WITH " + pipeline_ctes() + "\nSELECT id_fonte_recurso, nome_fonte_recurso, sum(liquidado) AS total_liquidado "
+    "FROM trusted_despesas GROUP BY id_fonte_recurso, nome_fonte_recurso"
+)
+REVENUE_TOTALS_BY_SOURCE_SQL = (
+    "WITH " + pipeline_ctes() + "\nSELECT nome_fonte_recurso, sum(arrecadado) AS total_arrecadado "
+    "FROM trusted_receitas GROUP BY nome_fonte_recurso"
+)
