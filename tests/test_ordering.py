@@ -35,7 +35,7 @@ def measures(spark):
     return rows, spark.createDataFrame(rows, "id long, m decimal(10,2)").repartition(5)
 
 
-@pytest.mark.parametrize("local_limit", [0, 1_000_000])
+@pytest.mark.parametrize("local_limit", [0, 50, 1_000_000])
 def test_dense_ranks_match_brute_force(measures, local_limit):
     rows, df = measures
     specs = [("m", True, False, "r_desc"), ("m", False, True, "r_asc")]
