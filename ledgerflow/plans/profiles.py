@@ -1,8 +1,9 @@
 """Column profiles of the trusted ledgers: counts, nulls, extremes, spread and quartiles.
 
-Counts, extremes, mean and standard deviation come from one aggregation over
-the table. Quartiles are exact nearest-rank values found with a distributed
-histogram (see :func:`ledgerflow.operators.ordering.exact_quantiles`).
+Counts, extremes, mean, standard deviation and a quantile sketch come from one
+aggregation over the table. Exact nearest-rank quartiles then take one more
+pass, over the values the sketch brackets (see
+:func:`ledgerflow.operators.ordering.resolve_quantiles`).
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from ledgerflow.functions.amounts import MONEY_TYPE
-from ledgerflow.operators.ordering import exact_quantiles
+from ledgerflow.operators.ordering import quantile_brackets, resolve_quantiles
 from ledgerflow.plans.trusted import trusted_frame
 from ledgerflow.sources.tables import EXPENSES, REVENUES, LedgerSpec
 
@@ -47,6 +48,7 @@ def profile(trusted: DataFrame, spec: LedgerSpec) -> DataFrame:
         F.max(amount).alias("amount__max"),
         F.sum(amount).alias("amount__sum"),
         F.stddev_samp(amount).alias("amount__sd"),
+        quantile_brackets(spec.amount, QUARTILES).alias("amount__brackets"),
     ]
     stats = trusted.agg(*aggs).first()
     rows = stats["__rows"]
@@ -55,7 +57,7 @@ def profile(trusted: DataFrame, spec: LedgerSpec) -> DataFrame:
         n = stats[f"{c}__n"]
         out.append((c, n, rows - n, stats[f"{c}__min"], stats[f"{c}__max"], None, None, None, None, None))
     n = stats["amount__n"]
-    quartiles = exact_quantiles(trusted, spec.amount, QUARTILES) if n else [None] * 3
+    quartiles = resolve_quantiles(trusted, spec.amount, QUARTILES, n, stats["amount__brackets"])
     mean = float(stats["amount__sum"] / n) if n else None
     sd = stats["amount__sd"] if n and n > 1 else None
 

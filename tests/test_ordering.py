@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerflow.operators import ordering
 from ledgerflow.operators.ordering import dense_ranks, exact_quantiles, ordered_positions, sort_key, top_k_with_ties
 from ledgerflow.plans.audits import head_lines, tail_lines
 from ledgerflow.plans.reports import multi_sort
@@ -71,18 +72,39 @@ def test_top_k_with_fewer_values_than_k(spark):
     assert sorted((r.id, r["rank"]) for r in got) == [(1, 1), (2, 1)]
 
 
-def test_exact_quantiles_are_nearest_rank(spark):
+FRACTIONS = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
+
+
+@pytest.fixture(scope="module")
+def spread(spark):
     rng = random.Random(3)
-    values = [rng.choice([None, *range(-5, 40)]) for _ in range(501)]
+    values = [rng.choice([None, *range(-5, 40)]) for _ in range(501)] + [rng.randint(-10**6, 10**6) for _ in range(3000)]
     df = spark.createDataFrame([(v,) for v in values], "v int").repartition(6)
     present = sorted(v for v in values if v is not None)
-    fractions = [0.0, 0.25, 0.5, 0.75, 0.9, 1.0]
-    want = [present[max(1, math.ceil(q * len(present))) - 1] for q in fractions]
-    assert exact_quantiles(df, "v", fractions) == want
+    return df, [present[max(1, math.ceil(q * len(present))) - 1] for q in FRACTIONS]
+
+
+@pytest.mark.parametrize("accuracy", [10, 100, 10_000])
+def test_exact_quantiles_are_nearest_rank(spark, spread, accuracy):
+    df, want = spread
+    assert exact_quantiles(df, "v", FRACTIONS, accuracy=accuracy) == want
     empty = spark.createDataFrame([(None,)], "v int")
     assert exact_quantiles(empty, "v", [0.5]) == [None]
 
 
+def test_exact_quantiles_rank_large_brackets_across_partitions(spread, monkeypatch):
+    monkeypatch.setattr(ordering, "BRACKET_COLLECT_LIMIT", 0)
+    df, want = spread
+    assert exact_quantiles(df, "v", FRACTIONS, accuracy=10) == want
+
+
+def test_full_histogram_quantiles(spread):
+    df, want = spread
+    n = df.where(F.col("v").isNotNull()).count()
+    targets = [max(1, math.ceil(q * n)) for q in FRACTIONS]
+    assert ordering._sorted_histogram_quantiles(df, "v", targets) == want
+
+
 def test_multi_sort_puts_nulls_first_descending(spark):
     rows = [("1", "A", Decimal("10.00"), Decimal("5.00")), ("2", "B", None, Decimal("1.00")),
             ("3", "C", Decimal("10.00"), None), ("4", "D", Decimal("10.00"), Decimal("7.00")),
