@@ -23,7 +23,16 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from ledgerflow.operators.lines import KEY
 from ledgerflow.plans.raw import DEFAULT_LOAD_TS, RAW_LAYER, UTC, raw_rows, timestamp_literal
-from ledgerflow.plans.trusted import QUARANTINE_LAYER, TRUSTED_LAYER, clean_ledger, load_rate, quarantined_rows, trusted_rows
+from ledgerflow.plans.trusted import (
+    KEPT,
+    OUTCOME,
+    QUARANTINED,
+    TRUSTED_LAYER,
+    clean_ledger,
+    load_rate,
+    outcome_rows,
+    stored_schema,
+)
 from ledgerflow.sources.layers import LayerStore
 from ledgerflow.sources.tables import EXPENSES, EXPORT_FILES, LedgerSpec, read_lines, read_table
 
@@ -161,15 +170,44 @@ def day_bounds(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
     return start, start + dt.timedelta(days=1) - ONE_MICROSECOND
 
 
+def daily_table(spec: LedgerSpec) -> str:
+    return f"{spec.ledger}_daily"
+
+
 def clean_day(store: LayerStore, raw: DataFrame, spec: LedgerSpec, day: dt.date, rate) -> DataFrame:
-    """Clean the raw rows loaded on ``day`` and store them as that day's trusted batch."""
+    """Clean the raw rows loaded on ``day`` and store them as that day's trusted batch; return its kept rows.
+
+    The day's rows are cleaned once: kept and quarantined rows go into one
+    batch, split into an ``outcome`` folder each. Rerunning a day replaces
+    its batch.
+    """
     start, end = day_bounds(day)
     todays = raw.where(F.col("dt_insert").between(timestamp_literal(start), timestamp_literal(end)))
-    cleaned = clean_ledger(todays, spec, rate)
+    rows = outcome_rows(clean_ledger(todays, spec, rate), spec, keep_position=True)
     key = day.isoformat()
-    store.put_batch(quarantined_rows(cleaned, spec), QUARANTINE_LAYER, f"{spec.ledger}_daily", key)
-    store.put_batch(trusted_rows(cleaned, spec, keep_position=True), TRUSTED_LAYER, f"{spec.ledger}_daily", key)
-    return store.spark.read.parquet(f"{store.table_path(TRUSTED_LAYER, f'{spec.ledger}_daily')}/batch={key}")
+    store.put_batch(rows, TRUSTED_LAYER, daily_table(spec), key, partition_by=OUTCOME)
+    return _kept(store.spark.read.schema(_daily_schema(spec)).parquet(store.batch_path(TRUSTED_LAYER, daily_table(spec), key)), spec)
+
+
+def _daily_schema(spec: LedgerSpec) -> StructType:
+    return StructType([StructField("file_id", LongType()), StructField("line_no", LongType())] + stored_schema(spec).fields)
+
+
+def _kept(rows: DataFrame, spec: LedgerSpec) -> DataFrame:
+    return rows.where(F.col(OUTCOME) == KEPT).select(*KEY, *spec.trusted_columns)
+
+
+def read_daily_trusted(store: LayerStore, spec: LedgerSpec) -> DataFrame:
+    """Kept rows, with positions, of every committed daily batch."""
+    return _kept(store.read_batches(TRUSTED_LAYER, daily_table(spec), _daily_schema(spec)), spec)
+
+
+def read_daily_quarantine(store: LayerStore, spec: LedgerSpec) -> DataFrame:
+    """Quarantined rows, with positions, of every committed daily batch."""
+    rows = store.read_batches(TRUSTED_LAYER, daily_table(spec), _daily_schema(spec))
+    return rows.where(F.col(OUTCOME) == QUARANTINED).select(
+        *KEY, "fonte_recursos", spec.description, F.col("amount_text").alias(spec.amount), "dt_insert"
+    )
 
 
 # -- (spark, data_dir) entry points --------------------------------------------------

@@ -152,10 +152,11 @@ def stored_schema(spec: LedgerSpec) -> StructType:
     )
 
 
-def outcome_rows(cleaned: DataFrame, spec: LedgerSpec) -> DataFrame:
+def outcome_rows(cleaned: DataFrame, spec: LedgerSpec, keep_position: bool = False) -> DataFrame:
     """Cleaned rows in the stored shape: trusted columns, and for quarantined rows the landed label and amount text."""
     bad = F.col("amount_status") == INVALID
     return cleaned.select(
+        *(KEY if keep_position else []),
         *spec.trusted_columns,
         F.when(bad, F.col("fonte_recursos")).alias("fonte_recursos"),
         F.when(bad, F.col("amount_text")).alias("amount_text"),

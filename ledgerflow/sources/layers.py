@@ -150,9 +150,15 @@ class LayerStore:
         return self.spark.read.parquet(f"{self.table_path(layer, name)}/{found[-1]}")
 
     # -- batch tables --------------------------------------------------------
-    def put_batch(self, df: DataFrame, layer: str, name: str, key: str) -> None:
-        """Write one batch; writing the same key again replaces it."""
-        df.write.mode("overwrite").parquet(f"{self.table_path(layer, name)}/{BATCH_PREFIX}{_slug(key)}")
+    def batch_path(self, layer: str, name: str, key: str) -> str:
+        return f"{self.table_path(layer, name)}/{BATCH_PREFIX}{_slug(key)}"
+
+    def put_batch(self, df: DataFrame, layer: str, name: str, key: str, partition_by: str | None = None) -> None:
+        """Write one batch, optionally split into folders by column ``partition_by``; writing the same key again replaces it."""
+        writer = df.write.mode("overwrite")
+        if partition_by is not None:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(self.batch_path(layer, name, key))
 
     def has_batch(self, layer: str, name: str, key: str) -> bool:
         return self.exists(f"{self.table_path(layer, name)}/{BATCH_PREFIX}{_slug(key)}/{SUCCESS_MARKER}")
@@ -168,7 +174,11 @@ class LayerStore:
             if schema is None:
                 raise FileNotFoundError(f"table {layer}/{name} has no committed batch under {self.root}")
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(*paths)
+        # The table folder is the base path, so batches split into partition folders read together.
+        reader = self.spark.read.option("basePath", base)
+        if schema is None:
+            return reader.parquet(*paths)
+        return reader.schema(schema).parquet(*paths).select(*schema.fieldNames())
 
 
 class SnapshotPublisher:

@@ -194,9 +194,12 @@ def test_daily_trusted_batches_add_up_to_the_trusted_table(spark, small):
     for day in days:
         incremental.clean_day(store, raw_daily, EXPENSES, day, rate)
     incremental.clean_day(store, raw_daily, EXPENSES, days[-1], rate)
-    union = store.read_batches("trusted", "despesas_daily").drop("batch", "dt_insert")
+    union = incremental.read_daily_trusted(store, EXPENSES).drop("dt_insert")
     whole = trusted.trusted_frame(spark, small, EXPENSES, rate=rate, keep_position=True).drop("dt_insert")
     assert _rows(union) == _rows(whole)
+    quarantined = incremental.read_daily_quarantine(store, EXPENSES)
+    cleaned = trusted.cleaned_frame(spark, small, EXPENSES, rate=rate)
+    assert _rows(quarantined.drop("dt_insert")) == _rows(trusted.quarantined_rows(cleaned, EXPENSES).drop("dt_insert"))
 
 
 def test_publisher_keeps_its_latest_snapshots_only(spark):
