@@ -8,11 +8,14 @@ file alone:
   collapses copies on the map side before the shuffle;
 * the footer of a file is found by ``max(line_no)`` per file, a partial
   aggregation whose output has one row per file;
-* footers are removed by an anti-join on ``(file_id, line_no)``, which Catalyst
-  pushes below the copy removal. The footer side is broadcast when its
-  measured size is under the broadcast threshold; otherwise both sides are
-  hash-partitioned on the pair of keys, which spreads a large file over all
-  tasks.
+* footers are removed by an anti-join on ``(file_id, line_no)`` with one key
+  per file. The footer side is broadcast when its measured size is under the
+  broadcast threshold; otherwise both sides are hash-partitioned on the pair
+  of keys (a collapsed side already is), which spreads a large file over all
+  tasks;
+* copies are identical, so a filter or projection that reads only a line's
+  own cells can run before the collapse (:func:`raw_lines_where`), and the
+  collapse then shuffles only the matching lines and the columns kept.
 """
 
 from __future__ import annotations
@@ -60,11 +63,6 @@ def raw_lines_where(lines: DataFrame, condition: Column) -> DataFrame:
     return distinct_lines(lines.where(condition)).join(last_lines(lines), KEY, "left_anti")
 
 
-def last_line_rows(lines: DataFrame) -> DataFrame:
-    """The whole last line of every file (one row per file)."""
-    return distinct_lines(lines.join(last_lines(lines), KEY, "left_semi"))
-
-
 def is_total_row(description: Column) -> Column:
     """True for a null description or one containing upper-case ``TOTAL``.
 

@@ -25,7 +25,6 @@ from ledgerflow.sources.rates import DEFAULT_PAIR, DEFAULT_QUOTE_DATE, rate_tabl
 from ledgerflow.sources.tables import EXPENSES, RATE_RESPONSES, REVENUES, LedgerSpec, read_lines, read_table
 
 TRUSTED_LAYER = "trusted"
-QUARANTINE_LAYER = "quarantine"
 
 
 def load_rate(

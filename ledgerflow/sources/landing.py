@@ -101,12 +101,6 @@ def _place(tagged: DataFrame, splits: DataFrame) -> DataFrame:
     )
 
 
-def positioned_cells(cells: DataFrame) -> DataFrame:
-    """Add ``file_path`` and ``line_no`` (0 for the first line of each file)."""
-    tagged = _tagged(cells)
-    return _place(tagged, _split_offsets(tagged))
-
-
 def relative_path(file_path, root: str):
     """The part of a scanned file's path after the landing root."""
     marker = root.rstrip("/").split(":", 1)[-1].rstrip("/") + "/"
