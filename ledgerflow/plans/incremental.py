@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ledgerflow.operators.lines import KEY
-from ledgerflow.plans.raw import DEFAULT_LOAD_TS, RAW_LAYER, UTC, raw_rows, timestamp_literal
+from ledgerflow.plans.raw import DEFAULT_LOAD_TS, RAW_LAYER, UTC, raw_ctes, raw_rows, timestamp_literal
 from ledgerflow.plans.trusted import (
     KEPT,
     OUTCOME,
@@ -31,6 +31,7 @@ from ledgerflow.plans.trusted import (
     clean_ledger,
     load_rate,
     outcome_rows,
+    pipeline_ctes,
     stored_schema,
 )
 from ledgerflow.sources.layers import LayerStore
@@ -259,3 +260,31 @@ def incremental_trusted_expenses(spark: SparkSession, data_dir: str, day: dt.dat
     todays_files = files.where(F.col("uploaded_at").between(timestamp_literal(start), timestamp_literal(end)))
     lines = read_lines(spark, data_dir, EXPENSES).join(todays_files.select("file_id"), "file_id", "left_semi")
     return clean_day(store, raw_by_upload_day(lines, todays_files, EXPENSES), EXPENSES, day, rate)
+
+
+# -- DuckDB SQL stating what the incremental jobs return with their default parameters --------
+
+
+def _ts_sql(ts: dt.datetime) -> str:
+    return f"TIMESTAMPTZ '{ts.astimezone(UTC).isoformat(sep=' ')}'"
+
+
+INCREMENTAL_RAW_LOAD_SQL = f"""WITH {raw_ctes(EXPENSES)}
+SELECT r.file_id, r.line_no, r.fonte_recursos, r.despesa, r.liquidado, {_ts_sql(DEFAULT_LOAD_TS)} AS dt_insert
+FROM raw_despesas r JOIN export_files f USING (file_id)
+WHERE f.ledger = 'despesas' AND f.uploaded_at > {_ts_sql(DEFAULT_HIGH_WATER)} AND f.uploaded_at <= {_ts_sql(DEFAULT_LOAD_TS)}"""
+
+RAW_MERGE_BY_LINE_SQL = f"""WITH {raw_ctes(EXPENSES)},
+target_files AS (
+    SELECT file_id FROM export_files WHERE ledger = 'despesas' AND uploaded_at <= {_ts_sql(DEFAULT_CUT)}
+)
+SELECT r.file_id, r.line_no, r.fonte_recursos, r.despesa, r.liquidado,
+       CASE WHEN t.file_id IS NOT NULL THEN {_ts_sql(DEFAULT_FIRST_LOAD_TS)} ELSE {_ts_sql(DEFAULT_LOAD_TS)} END AS dt_insert
+FROM raw_despesas r LEFT JOIN target_files t USING (file_id)"""
+
+INCREMENTAL_TRUSTED_EXPENSES_SQL = f"""WITH {pipeline_ctes()},
+last_day AS (SELECT max(CAST(uploaded_at AS DATE)) AS day FROM export_files WHERE ledger = 'despesas')
+SELECT t.file_id, t.line_no, t.id_fonte_recurso, t.nome_fonte_recurso, t.despesa, t.liquidado,
+       CAST(d.day AS TIMESTAMPTZ) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND AS dt_insert
+FROM trusted_despesas t JOIN export_files f USING (file_id), last_day d
+WHERE f.ledger = 'despesas' AND CAST(f.uploaded_at AS DATE) = d.day"""
