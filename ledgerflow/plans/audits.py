@@ -20,7 +20,6 @@ from ledgerflow.operators.lines import (
     exclusion_reason,
     is_total_row,
     last_lines,
-    positioned_raw_lines,
     raw_lines_where,
 )
 from ledgerflow.plans.raw import DEFAULT_LOAD_TS, raw_ctes
