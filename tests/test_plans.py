@@ -11,6 +11,7 @@ import pytest
 
 from ledgerflow.plans import audits, refined, reports, trusted
 from ledgerflow.plans.incremental import files_in_window
+from ledgerflow.sources.landing import scan_exports
 from ledgerflow.sources.tables import EXPENSES, EXPORT_FILES, REVENUES, read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -71,3 +72,19 @@ def test_landing_filters_reach_the_scan(spark, small):
     text = plan_text(window)
     pushed = re.findall(r"PushedFilters: \[([^\n]*)\]", text)
     assert pushed and "uploaded_at" in pushed[0] and "ledger" in pushed[0]
+
+
+def test_csv_rows_join_their_split_not_their_file(spark, tmp_path):
+    path = tmp_path / "landing" / "despesas" / "UG1" / "a.csv"
+    path.parent.mkdir(parents=True)
+    path.write_bytes("Fonte de Recursos,Despesa,Liquidado,\r\n001 - X,y,1,\r\n001 - X,z,2,\r\n".encode("latin-1"))
+    manifest = spark.createDataFrame(
+        [(1, "despesas", "landing/despesas/UG1/a.csv")], "file_id long, ledger string, object_path string"
+    )
+    text = plan_text(scan_exports(spark, str(path), str(tmp_path), manifest, EXPENSES))
+    keys = [k.split(", ") for k in re.findall(r"Left keys \[\d+\]: \[([^\]]*)\]", text)]
+    names = [[re.sub(r"#\d+L?$", "", k) for k in ks] for ks in keys]
+    # Rows meet the per-split offsets on (file, split); only the small tables join on paths.
+    assert ["file_path", "block_start"] in names
+    assert ["object_path"] in names
+    assert not [ks for ks in names if "file_id" in ks]
