@@ -1,9 +1,12 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation: every node starts with its own label and repeatedly
-takes the least label among itself and its neighbours until nothing changes.
-Each round is one join and one aggregation over the edges; the labels are
-checkpointed every round so the lineage stays one round deep.
+Every round rewires the graph towards stars around the least node of each
+component: first every node's larger neighbours are linked to its least
+neighbour, then every node and its smaller neighbours are. Distances shrink by
+a factor each round, so a chain of n nodes settles in about log(n) rounds, and
+the number of edges never grows. A node with very many neighbours is never
+gathered in one task: each half round is an aggregation that combines before it
+shuffles and a join that adaptive execution can split.
 """
 
 from __future__ import annotations
@@ -12,34 +15,43 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the least node of its component.
 
-    ``edges`` has columns ``src`` and ``dst`` of one comparable type. Returns
-    ``node, component``. Raises if the labels have not settled after
-    ``max_rounds`` rounds.
+    ``edges`` has columns ``src`` and ``dst`` of one comparable type; edges with
+    a null end are left out, and a node linked only to itself is its own
+    component. Returns ``node, component``, one row per node.
     """
-    both = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .distinct()
-        .checkpoint(eager=True)
+    given = edges.where(F.col("src").isNotNull() & F.col("dst").isNotNull()).select("src", "dst").distinct()
+    given = given.checkpoint(eager=True)
+    current = given.where(F.col("src") != F.col("dst"))
+    seen = None
+    while True:
+        current = _link_smaller(_link_larger(current)).checkpoint(eager=True)
+        state = current.agg(
+            F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))
+        ).first()
+        if state == seen:
+            break
+        seen = state
+    nodes = given.select(F.col("src").alias("node")).union(given.select("dst")).distinct()
+    return nodes.join(current.toDF("node", "least"), "node", "left").select(
+        "node", F.coalesce("least", "node").alias("component")
     )
-    labels = both.groupBy(F.col("src").alias("node")).agg(
-        F.least(F.col("src"), F.min("dst")).alias("component")
-    ).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").groupBy(
-            F.col("dst").alias("node")
-        ).agg(F.min("component").alias("offer"))
-        updated = (
-            labels.join(offered, "node", "left")
-            .select("node", F.least("component", F.coalesce("offer", "component")).alias("component"), "component")
-            .toDF("node", "component", "previous")
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("component") != F.col("previous")).limit(1).count()
-        labels = updated.select("node", "component")
-        if not changed:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+
+
+def _link_larger(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the least of the node and its neighbours."""
+    both = edges.union(edges.select("dst", "src"))
+    least = both.groupBy("src").agg(F.least(F.col("src"), F.min("dst")).alias("least"))
+    return both.where(F.col("dst") > F.col("src")).join(least, "src").select(F.col("dst").alias("src"), "least").toDF(
+        "src", "dst"
+    ).distinct()
+
+
+def _link_smaller(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the least of those neighbours."""
+    down = edges.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+    least = down.groupBy("src").agg(F.min("dst").alias("least"))
+    moved = down.join(least, "src").where(F.col("dst") != F.col("least")).select("dst", "least")
+    return moved.union(least.select("src", "least")).toDF("src", "dst").distinct()
