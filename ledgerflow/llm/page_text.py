@@ -228,7 +228,7 @@ OTHER_PARTS = set(
 #: Paths to the parts of common page layouts, below ``body``.
 TEXT_PATHS = [
     "article", "main", "main article", "div content article", "div content", "div post body", "div entry content",
-    "section article body", "div id main text", "div story", "div page div post", "div article", "td content",
+    "section article body", "", "div id main text", "div story", "div page div post", "div article", "td content",
 ]
 OTHER_PATHS = {
     "top": ["header", "div header", "header div logo", "div top bar", "header nav ul li", "div masthead"],
@@ -283,7 +283,7 @@ def other_layouts(pages: list[list[Block]], rng: np.random.Generator, copies: in
         yield [b for b, _ in shown], [label for _, label in shown]
 
 
-def fit_labeller(html: list[str], epochs: int = 8, rate: float = 0.01) -> BlockLabeller:
+def fit_labeller(html: list[str], epochs: int = 6, rate: float = 0.01) -> BlockLabeller:
     """Train on the named parts of the pages and on other layouts of the same blocks."""
     rng = np.random.default_rng(3)
     parsed = [p for p in map(blocks, html) if p]
