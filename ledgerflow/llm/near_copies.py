@@ -30,7 +30,7 @@ from ledgerflow.operators.graph import connected_components
 
 SKETCH = 64
 NODE_TEXTS = 256
-BLOCK_TEXTS = 128
+BLOCK_TEXTS = 512
 MOST_BLOCKS = 32
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, SKETCH, dtype=np.uint64) | np.uint64(1)
 _PLACES = np.random.default_rng(12).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
