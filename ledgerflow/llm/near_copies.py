@@ -281,8 +281,9 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, words: int = 5, r
     paired = staged(
         in_tiles(dealt.join(known, "set_id"), meets, "node long, tile int, block int, set_id binary"), "join-candidates"
     )
+    # Merged at every size, so that the plan and its shuffled bytes grow in proportion.
     grams = (
-        some.join(paired.select("set_id").distinct(), "set_id", "left_semi")
+        some.join(paired.select("set_id").distinct().hint("merge"), "set_id", "left_semi")
         .groupBy("set_id").agg(F.max("grams").alias("grams"))
     )
     linked = staged(
