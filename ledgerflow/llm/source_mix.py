@@ -104,8 +104,8 @@ def balance(cells: DataFrame, targets: DataFrame, limit: float, tolerance: float
 def cell_copies(cells: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
     """Whole copies to take from each cell ``source, size, slice, n, rate``: adds ``copies``.
 
-    Within a source, from the largest size down, rounding errors are carried on to the next cell. One
-    copy more or less of the document size closest to what is left then settles the source's total.
+    Within a source, from the largest size down, rounding errors are carried on to the next cell; what
+    the source's words then lack or exceed is settled with smaller documents.
     """
     order = Window.partitionBy("source").orderBy(F.desc("size"), "slice")
     due = F.round(F.sum(F.round(F.col("n") * F.col("rate"), 6)).over(order))
@@ -113,18 +113,32 @@ def cell_copies(cells: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
     rounded = cells.withColumn("due", due).withColumn(
         "copies", F.greatest(F.lit(0), F.least(F.col("n") * limit, copies))
     )
-    taken = rounded.groupBy(F.col("source").alias("of_source")).agg(F.sum(F.col("copies") * F.col("size")).alias("taken"))
-    short = targets.join(taken, F.col("source").eqNullSafe(F.col("of_source"))).select(
-        "of_source", (F.col("target") - F.col("taken")).alias("short")
+    for _ in range(3):
+        rounded = settle(rounded, targets, limit)
+    return rounded.select("source", "size", "slice", "n", "copies")
+
+
+def settle(cells: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
+    """``cells`` with copies added or taken away so that each source's words come closer to its target.
+
+    The words missing or left over are made up from the largest documents that are not larger than
+    them, so what remains is less than one of these documents.
+    """
+    taken = cells.groupBy(F.col("source").alias("of_source")).agg(F.sum(F.col("copies") * F.col("size")).alias("taken"))
+    gaps = targets.join(taken, F.col("source").eqNullSafe(F.col("of_source"))).select(
+        "of_source", (F.round("target") - F.col("taken")).cast("long").alias("gap")
+    )
+    joined = cells.join(gaps, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
+    usable = (F.col("size") > 0) & (F.col("size") <= F.abs("gap"))
+    room = F.when(usable, F.when(F.col("gap") > 0, F.col("n") * limit - F.col("copies")).otherwise(F.col("copies"))).otherwise(0)
+    before = Window.partitionBy("source").orderBy(F.desc("size"), "slice").rowsBetween(Window.unboundedPreceding, -1)
+    left = F.abs("gap") - F.coalesce(F.sum(F.col("room") * F.col("size")).over(before), F.lit(0))
+    change = F.greatest(F.lit(0), F.least(F.col("room"), F.floor(F.col("left") / F.greatest("size", F.lit(1)))))
+    return (
+        joined.withColumn("room", room).withColumn("left", left)
+        .withColumn("copies", (F.col("copies") + F.signum("gap") * change).cast("long"))
+        .drop("room", "left", "gap")
     )
-    joined = rounded.join(short, F.col("source").eqNullSafe(F.col("of_source"))).drop("of_source")
-    change = F.signum("short").cast("long")
-    allowed = (F.col("copies") + change).between(0, F.col("n") * limit)
-    left = F.when(allowed & (F.abs(F.abs("short") - F.col("size")) < F.abs("short")), F.abs(F.abs("short") - F.col("size")))
-    best = F.row_number().over(Window.partitionBy("source").orderBy(F.asc_nulls_last("left"), F.desc("size"), "slice")) == 1
-    return joined.withColumn("left", left).withColumn(
-        "copies", F.col("copies") + F.when(best & F.col("left").isNotNull(), change).otherwise(0)
-    ).select("source", "size", "slice", "n", "copies")
 
 
 def mix(

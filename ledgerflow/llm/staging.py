@@ -61,4 +61,5 @@ def fit_on_sample(sample: DataFrame, fit: Callable[[pd.DataFrame], Any]) -> Any:
         yield pd.DataFrame({"model": [pickle.dumps(fit(frame))]})
 
     columns = sample.columns
-    return pickle.loads(sample.repartition(1).mapInPandas(run, "model binary").first().model)
+    made = sample.repartition(1).mapInPandas(run, "model binary").first()
+    return pickle.loads(made.model) if made else fit(pd.DataFrame(columns=columns))  # no rows, no task
