@@ -35,6 +35,10 @@ LATIN_1 = "ISO-8859-1"
 UTF_8 = "UTF-8"
 
 
+class UnregisteredFileError(ValueError):
+    """A scanned file is missing from the manifest."""
+
+
 class HeaderMismatchError(ValueError):
     """An export's header differs from the expected column names."""
 
@@ -102,10 +106,13 @@ def _place(tagged: DataFrame, splits: DataFrame) -> DataFrame:
 
 
 def relative_path(file_path, root: str):
-    """The part of a scanned file's path after the landing root."""
+    """The part of a scanned file's path after the landing root.
+
+    Spark reports paths percent-encoded, so they are decoded first; a plus sign stands for itself.
+    """
     marker = root.rstrip("/").split(":", 1)[-1].rstrip("/") + "/"
     marker = marker.replace("//", "/")
-    return F.substring_index(file_path, marker, -1)
+    return F.substring_index(F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B"))), marker, -1)
 
 
 def header_mismatches(positioned: DataFrame, spec: LedgerSpec) -> DataFrame:
@@ -134,7 +141,9 @@ def scan_exports(
     ``paths`` are the files or globs to read under ``root``; ``manifest`` maps
     ``object_path`` (relative to ``root``) to ``file_id``. Files whose header
     differs are rejected: the scan fails (``on_bad_header="fail"``) or leaves
-    them out with a warning (``"skip"``).
+    them out with a warning (``"skip"``). A file that the manifest doesn't list
+    fails the scan. Cells with line breaks need ``multi_line``, which reads each
+    file in one task; leave it off for exports known to have none.
     """
     tagged = _tagged(read_csv_cells(spark, paths, spec, encoding, multi_line))
     splits = _split_offsets(tagged)
@@ -148,6 +157,10 @@ def scan_exports(
         .join(files, "object_path")
         .select("file_path", "file_id")
     )
+    unknown = splits.select("file_path").distinct().join(file_ids, "file_path", "left_anti")
+    missing = unknown.agg(F.count("*").alias("files"), F.min("file_path").alias("first")).first()
+    if missing.files:
+        raise UnregisteredFileError(f"{missing.files} scanned files are not in the manifest, the first is {missing.first}")
     positioned = _place(tagged, splits.join(file_ids, "file_path", "left"))
     bad = header_mismatches(positioned, spec).limit(20).collect()
     if bad:

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,8 +62,12 @@ class LayerStore:
 
     @classmethod
     def for_dataset(cls, spark: SparkSession, data_dir: str) -> "LayerStore":
-        """A store in the shared folder, named after the landing data it is built from."""
-        return cls(spark, f"{shared_dir(spark)}/ledgerflow-layers/{_slug(data_dir)}")
+        """A store in the shared folder, named after the landing data it is built from.
+
+        A checksum of the whole path keeps folders apart whose names differ only in special characters.
+        """
+        name = f"{_slug(data_dir)}-{crc32(data_dir.encode()):08x}"
+        return cls(spark, f"{shared_dir(spark)}/ledgerflow-layers/{name}")
 
     @classmethod
     def fresh(cls, spark: SparkSession, label: str = "run") -> "LayerStore":
@@ -94,7 +99,8 @@ class LayerStore:
 
     # -- snapshot tables -----------------------------------------------------
     def snapshots(self, layer: str, name: str) -> list[str]:
-        return self._committed(self.table_path(layer, name), SNAPSHOT_PREFIX)
+        found = self._committed(self.table_path(layer, name), SNAPSHOT_PREFIX)
+        return sorted(found, key=lambda n: int(n[len(SNAPSHOT_PREFIX) :]))
 
     def overwrite(self, df: DataFrame, layer: str, name: str) -> DataFrame:
         """Replace a table whole with a new snapshot and return the stored rows."""

@@ -13,6 +13,7 @@ from ledgerflow.sources.landing import (
     LATIN_1,
     UTF_8,
     HeaderMismatchError,
+    UnregisteredFileError,
     read_csv_cells,
     scan_exports,
 )
@@ -135,3 +136,19 @@ def test_line_with_extra_cells_fails(spark):
     manifest = spark.createDataFrame([(14, "despesas", path)], "file_id long, ledger string, object_path string")
     with pytest.raises(Exception):
         scan_exports(spark, os.path.join(root, path), root, manifest, EXPENSES).collect()
+
+
+def test_odd_paths_line_breaks_and_unregistered_files(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    path = "landing/despesas/UG 12+3/50% é.csv"
+    full = os.path.join(root, path)
+    os.makedirs(os.path.dirname(full))
+    rows = [("001 - A", "two\nlines", "1,00", None), ("TOTAL", None, "1,00", None)]
+    with open(full, "w", encoding="latin-1", newline="") as out:
+        out.write("\n".join([HEADER] + [_line(r) for r in rows]))
+    manifest = spark.createDataFrame([(7, "despesas", path)], "file_id long, ledger string, object_path string")
+    folder = os.path.join(root, "landing/despesas/*/*.csv")
+    got = scan_exports(spark, folder, root, manifest, EXPENSES, multi_line=True).orderBy("line_no").collect()
+    assert [(r.file_id, r.line_no, r.despesa) for r in got] == [(7, 1, "two\nlines"), (7, 2, None)]
+    with pytest.raises(UnregisteredFileError, match="1 scanned files"):
+        scan_exports(spark, folder, root, manifest.limit(0), EXPENSES, multi_line=True)
