@@ -1,41 +1,54 @@
-"""Incremental loads: only newly uploaded export files, idempotent on rerun.
-
-* :func:`load_window` appends the raw lines of files uploaded in
-  ``(high_water, load_ts]`` as one batch keyed by the window, then records the
-  new high-water mark. A stopped run restarted with the same window rewrites
-  the same batch, so no line is lost or doubled.
-* :func:`merge_by_line` upserts landed rows into a raw table keyed by
-  ``(file_id, line_no)``: existing lines stay, new ones are inserted.
+"""Incremental loads: only newly landed lines, safe to stop, restart and repeat.
+
+All of them append to the tables a full refresh writes, where every line is
+stored once, so they can be mixed freely:
+
+* :func:`append_new_lines` adds the landed lines a raw table lacks. What is
+  stored stays as it is, so repeating a load adds nothing.
+* :func:`load_new_files` loads the files uploaded since the stored high-water
+  mark and then moves the mark. A run stopped between the two is simply
+  repeated, whatever load time the next run has.
 * :func:`clean_day` cleans the raw rows loaded on one UTC day and stores them
   as that day's batch of the trusted table, replacing an earlier run of the day.
 
-Lines only meet the manifest through a semi-join on ``file_id``; a window's
-file list is small and Spark broadcasts it when its measured size allows.
+Landed files never change; a corrected export is a new file. A full refresh
+reads everything again.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ledgerflow.operators.lines import KEY
-from ledgerflow.plans.raw import DEFAULT_LOAD_TS, RAW_LAYER, UTC, raw_ctes, raw_rows, timestamp_literal
+from ledgerflow.plans.raw import (
+    AUDIT_LAYER,
+    DEFAULT_LOAD_TS,
+    RAW_LAYER,
+    UTC,
+    raw_ctes,
+    raw_rows,
+    read_raw,
+    timestamp_literal,
+)
 from ledgerflow.plans.trusted import (
-    KEPT,
     OUTCOME,
-    QUARANTINED,
     TRUSTED_LAYER,
     clean_ledger,
+    kept_rows,
     load_rate,
     outcome_rows,
     pipeline_ctes,
+    read_trusted,
     stored_schema,
 )
 from ledgerflow.sources.layers import LayerStore
-from ledgerflow.sources.tables import EXPENSES, EXPORT_FILES, LedgerSpec, read_lines, read_table
+from ledgerflow.sources.tables import EXPENSES, EXPORT_FILES, REVENUES, LedgerSpec, read_lines, read_table
+
+log = logging.getLogger(__name__)
 
 STATE_LAYER = "state"
 # Default window of an incremental run: the second half of the budget year's uploads.
@@ -45,8 +58,6 @@ DEFAULT_CUT = dt.datetime(2023, 1, 1, tzinfo=UTC)
 DEFAULT_FIRST_LOAD_TS = dt.datetime(2023, 1, 1, tzinfo=UTC)
 
 ONE_MICROSECOND = dt.timedelta(microseconds=1)
-
-
 EPOCH = dt.datetime(1970, 1, 1, tzinfo=UTC)
 
 
@@ -59,10 +70,6 @@ def utc_day(ts):
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
 
 
-def _iso(ts: dt.datetime) -> str:
-    return ts.astimezone(UTC).strftime("%Y%m%dT%H%M%S%f")
-
-
 def files_in_window(files: DataFrame, spec: LedgerSpec, high_water: dt.datetime, load_ts: dt.datetime) -> DataFrame:
     uploaded = F.col("uploaded_at")
     return files.where(
@@ -70,98 +77,74 @@ def files_in_window(files: DataFrame, spec: LedgerSpec, high_water: dt.datetime,
     ).select("file_id", "uploaded_at")
 
 
-def window_rows(lines: DataFrame, files: DataFrame, spec: LedgerSpec, high_water, load_ts) -> DataFrame:
-    """Raw rows, with positions, of the files uploaded in ``(high_water, load_ts]``."""
-    new_files = files_in_window(files, spec, high_water, load_ts).select("file_id")
-    return raw_rows(lines.join(new_files, "file_id", "left_semi"), spec, load_ts, keep_position=True)
+def not_stored(rows: DataFrame, stored: DataFrame, source: DataFrame) -> DataFrame:
+    """The rows whose (file_id, line_no) is not in ``stored``.
 
+    Only the span of file ids in ``source``, the input of ``rows``, is looked
+    up: the bounds reach the Parquet scan of the stored table, which skips the
+    row groups of other files.
+    """
+    first, last = source.agg(F.min("file_id"), F.max("file_id")).first()
+    keys = stored.where(F.col("file_id").between(F.lit(first), F.lit(last))).select(*KEY)
+    return rows.join(keys, KEY, "left_anti")
 
-def stored_high_water(store: LayerStore, spec: LedgerSpec, default: dt.datetime) -> dt.datetime:
-    """The high-water mark of the last committed run, or ``default`` before the first."""
-    name = f"{spec.ledger}_high_water"
-    if not store.batches(STATE_LAYER, name):
-        return default
-    return _from_micros(store.read_batches(STATE_LAYER, name).agg(F.max(F.unix_micros("high_water"))).first()[0])
 
+def append_new_lines(store: LayerStore, lines: DataFrame, spec: LedgerSpec, load_ts: dt.datetime) -> None:
+    """Append the landed lines that the ledger's raw table lacks, stamped ``load_ts``, as one batch.
 
-def load_window(
-    store: LayerStore, lines: DataFrame, files: DataFrame, spec: LedgerSpec, high_water: dt.datetime, load_ts: dt.datetime
-) -> tuple[DataFrame, dt.datetime]:
-    """Append the window's raw rows, then record the next high-water mark.
+    ``lines`` holds whole files: the last line of each is never loaded.
+    """
+    rows = raw_rows(lines, spec, load_ts, keep_position=True)
+    store.append(not_stored(rows, read_raw(store, spec), lines), RAW_LAYER, spec.ledger)
 
-    Returns the rows of this window and the next high-water mark, the latest
-    upload time loaded (unchanged when the window had no file).
 
-    A window whose batch is already committed is final (landed files never
-    change), so a rerun reuses it instead of rewriting it; an interrupted
-    window has no commit marker and is written again from the start. The mark
-    is stored only after the batch has committed, so a stop between the two
-    makes the next run redo this window rather than skip it.
-    """
-    key = f"{_iso(high_water)}-{_iso(load_ts)}"
-    table = f"{spec.ledger}_incremental"
-    if not store.has_batch(RAW_LAYER, table, key):
-        store.put_batch(window_rows(lines, files, spec, high_water, load_ts), RAW_LAYER, table, key)
-    loaded = _from_micros(
-        files_in_window(files, spec, high_water, load_ts).agg(F.max(F.unix_micros("uploaded_at"))).first()[0]
-    )
-    next_mark = high_water if loaded is None else loaded
-    spark = lines.sparkSession
-    state = f"{spec.ledger}_high_water"
-    if not store.has_batch(STATE_LAYER, state, key):
-        mark = spark.createDataFrame([(next_mark, load_ts)], "high_water timestamp, load_ts timestamp")
-        store.put_batch(mark, STATE_LAYER, state, key)
-    written = spark.read.parquet(f"{store.table_path(RAW_LAYER, table)}/batch={key}")
-    return written, next_mark
-
-
-def merge_by_line(target: DataFrame, batch: DataFrame, spec: LedgerSpec, load_ts: dt.datetime) -> DataFrame:
-    """Target rows plus the batch's new lines; each file's last line is never inserted.
-
-    A line already in the target is left as it is. Merging the same batch a
-    second time inserts nothing.
-    """
-    new = raw_rows(batch, spec, load_ts, keep_position=True).join(target.select(*KEY), KEY, "left_anti")
-    return target.unionByName(new)
+def _mark_table(spec: LedgerSpec) -> str:
+    return f"{spec.ledger}_high_water"
 
 
-def positioned_raw_schema(spec: LedgerSpec) -> StructType:
-    return StructType(
-        [StructField("file_id", LongType()), StructField("line_no", LongType())]
-        + [StructField(c, StringType()) for c in spec.raw_columns]
-        + [StructField("dt_insert", TimestampType())]
-    )
+def stored_high_water(store: LayerStore, spec: LedgerSpec) -> dt.datetime:
+    """The latest upload time loaded by :func:`load_new_files`; 1970 before its first run."""
+    marks = store.read(STATE_LAYER, _mark_table(spec), schema=None) if store.snapshots(STATE_LAYER, _mark_table(spec)) else None
+    return EPOCH if marks is None else _from_micros(marks.select(F.unix_micros("high_water")).first()[0])
 
 
-def merge_into(
-    store: LayerStore, table: str, batch: DataFrame, spec: LedgerSpec, load_ts: dt.datetime, key: str
-) -> DataFrame:
-    """Upsert landed rows into an append-only raw table keyed by (file_id, line_no); return the table.
+def load_new_files(
+    store: LayerStore,
+    lines: DataFrame,
+    files: DataFrame,
+    spec: LedgerSpec,
+    load_ts: dt.datetime,
+    high_water: dt.datetime | None = None,
+) -> tuple[DataFrame, dt.datetime]:
+    """Append the lines of files uploaded in ``(high_water, load_ts]``, then move the high-water mark.
 
-    A merge never changes a stored line, so it only appends: the batch's raw
-    rows are anti-joined against the stored keys (two columns read) and the
-    new lines are written as one batch. Its cost follows the batch, not the
-    table. A merge rerun under the same key keeps its committed batch, and
-    merging the same lines again under another key appends nothing.
+    ``high_water`` defaults to the stored mark. Returns the stored raw rows of
+    those files and the next mark, the latest upload time loaded (unchanged
+    when no file is new). The mark is stored only after the lines are, so a
+    run stopped in between is repeated by the next one, which finds the lines
+    stored and adds only what is missing.
     """
-    schema = positioned_raw_schema(spec)
-    if not store.has_batch(RAW_LAYER, table, key):
-        stored_keys = store.read_batches(RAW_LAYER, table, schema).select(*KEY)
-        new = raw_rows(batch, spec, load_ts, keep_position=True).join(stored_keys, KEY, "left_anti")
-        store.put_batch(new, RAW_LAYER, table, key)
-    return store.read_batches(RAW_LAYER, table, schema).select(*schema.fieldNames())
+    stored_mark = stored_high_water(store, spec)
+    high_water = stored_mark if high_water is None else high_water
+    window = files_in_window(files, spec, high_water, load_ts)
+    append_new_lines(store, lines.join(window.select("file_id"), "file_id", "left_semi"), spec, load_ts)
+    next_mark = _from_micros(window.agg(F.max(F.unix_micros("uploaded_at"))).first()[0]) or high_water
+    if next_mark > stored_mark:
+        mark = store.spark.createDataFrame([(next_mark,)], "high_water timestamp")
+        store.write_snapshot(mark, STATE_LAYER, _mark_table(spec))
+    return read_raw(store, spec).join(window.select("file_id"), "file_id", "left_semi"), next_mark
 
 
 def raw_by_upload_day(lines: DataFrame, files: DataFrame, spec: LedgerSpec) -> DataFrame:
     """Raw rows as daily incremental runs leave them: dt_insert is the end of the file's upload day.
 
-    Equal to the union of :func:`window_rows` over consecutive UTC days, each
-    run's load time being the next midnight minus one microsecond, computed in
-    one pass; dt_insert comes from a per-file join with the manifest.
+    Equal to the union of :func:`load_new_files` over consecutive UTC days,
+    each run's load time being the next midnight minus one microsecond,
+    computed in one pass; dt_insert comes from a per-file join with the manifest.
     """
     day = F.floor(F.unix_micros("uploaded_at") / 86_400_000_000)
     day_end = F.timestamp_micros((day + 1) * 86_400_000_000 - 1).alias("dt_insert")
-    stamps = files.where(F.col("ledger") == spec.ledger).select("file_id", day_end)
+    stamps = files.where(F.col("ledger") == spec.ledger).select("file_id", day_end).distinct()
     rows = raw_rows(lines, spec, DEFAULT_LOAD_TS, keep_position=True).drop("dt_insert")
     return rows.join(stamps, "file_id")
 
@@ -171,44 +154,41 @@ def day_bounds(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
     return start, start + dt.timedelta(days=1) - ONE_MICROSECOND
 
 
-def daily_table(spec: LedgerSpec) -> str:
-    return f"{spec.ledger}_daily"
-
-
 def clean_day(store: LayerStore, raw: DataFrame, spec: LedgerSpec, day: dt.date, rate) -> DataFrame:
-    """Clean the raw rows loaded on ``day`` and store them as that day's trusted batch; return its kept rows.
+    """Clean the raw rows loaded on ``day`` into the trusted table; return the day's kept rows.
 
-    The day's rows are cleaned once: kept and quarantined rows go into one
-    batch, split into an ``outcome`` folder each. Rerunning a day replaces
-    its batch.
+    The rows are cleaned once: kept and quarantined ones go into one batch,
+    split into an ``outcome`` folder each. Rerunning a day replaces its batch
+    once the new one is complete. Lines another run has cleaned are left to it.
     """
     start, end = day_bounds(day)
     todays = raw.where(F.col("dt_insert").between(timestamp_literal(start), timestamp_literal(end)))
-    rows = outcome_rows(clean_ledger(todays, spec, rate), spec, keep_position=True)
-    key = day.isoformat()
-    store.put_batch(rows, TRUSTED_LAYER, daily_table(spec), key, partition_by=OUTCOME)
-    return _kept(store.spark.read.schema(_daily_schema(spec)).parquet(store.batch_path(TRUSTED_LAYER, daily_table(spec), key)), spec)
-
-
-def _daily_schema(spec: LedgerSpec) -> StructType:
-    return StructType([StructField("file_id", LongType()), StructField("line_no", LongType())] + stored_schema(spec).fields)
-
+    rows = outcome_rows(clean_ledger(todays, spec, rate), spec)
+    others = store.read(TRUSTED_LAYER, spec.ledger, stored_schema(spec), without=[day.isoformat()])
+    batch = store.append(not_stored(rows, others, todays), TRUSTED_LAYER, spec.ledger, day.isoformat(), partition_by=OUTCOME)
+    return kept_rows(store.spark.read.schema(stored_schema(spec)).parquet(batch), spec)
 
-def _kept(rows: DataFrame, spec: LedgerSpec) -> DataFrame:
-    return rows.where(F.col(OUTCOME) == KEPT).select(*KEY, *spec.trusted_columns)
 
+def clean_every_day(store: LayerStore, raw: DataFrame, spec: LedgerSpec, rate) -> DataFrame:
+    """Fill an empty trusted table with one batch per load day of ``raw``; return the trusted rows.
 
-def read_daily_trusted(store: LayerStore, spec: LedgerSpec) -> DataFrame:
-    """Kept rows, with positions, of every committed daily batch."""
-    return _kept(store.read_batches(TRUSTED_LAYER, daily_table(spec), _daily_schema(spec)), spec)
+    Leaves what :func:`clean_day` leaves after running on each day in turn,
+    but cleans and writes all days in one job. Any day can be rerun later.
+    """
+    if store.snapshots(TRUSTED_LAYER, spec.ledger) or store.batches(TRUSTED_LAYER, spec.ledger):
+        raise ValueError(f"the trusted table of {spec.ledger} is not empty; clean its new days one by one")
+    rows = outcome_rows(clean_ledger(raw, spec, rate), spec).withColumn("load_day", utc_day(F.col("dt_insert")))
+    store.append_by_key(rows, TRUSTED_LAYER, spec.ledger, "load_day", partition_by=OUTCOME)
+    return read_trusted(store, spec)
 
 
-def read_daily_quarantine(store: LayerStore, spec: LedgerSpec) -> DataFrame:
-    """Quarantined rows, with positions, of every committed daily batch."""
-    rows = store.read_batches(TRUSTED_LAYER, daily_table(spec), _daily_schema(spec))
-    return rows.where(F.col(OUTCOME) == QUARANTINED).select(
-        *KEY, "fonte_recursos", spec.description, F.col("amount_text").alias(spec.amount), "dt_insert"
-    )
+def report_unregistered(store: LayerStore, lines: DataFrame, files: DataFrame, spec: LedgerSpec) -> None:
+    """Store and log how many lines each file has that the manifest doesn't list under the ledger."""
+    registered = files.where(F.col("ledger") == spec.ledger).select("file_id")
+    unknown = lines.join(registered, "file_id", "left_anti").groupBy("file_id").agg(F.count(F.lit(1)).alias("lines"))
+    found = store.overwrite(unknown, AUDIT_LAYER, f"{spec.ledger}_unregistered_files").count()
+    if found:
+        log.warning("%d %s files are not registered and were not loaded; see %s", found, spec.ledger, store.root)
 
 
 # -- (spark, data_dir) entry points --------------------------------------------------
@@ -220,11 +200,9 @@ def incremental_raw_load(
     high_water: dt.datetime = DEFAULT_HIGH_WATER,
     load_ts: dt.datetime = DEFAULT_LOAD_TS,
 ) -> DataFrame:
-    """Raw expense lines of files uploaded in ``(high_water, load_ts]``, appended to the raw table."""
-    store = LayerStore.for_dataset(spark, data_dir)
-    rows, _ = load_window(
-        store, read_lines(spark, data_dir, EXPENSES), read_table(spark, data_dir, EXPORT_FILES), EXPENSES, high_water, load_ts
-    )
+    """Raw expense lines of files uploaded in ``(high_water, load_ts]``, appended to the raw table of a new store."""
+    lines, files = read_lines(spark, data_dir, EXPENSES), read_table(spark, data_dir, EXPORT_FILES)
+    rows, _ = load_new_files(LayerStore.fresh(spark, "incremental"), lines, files, EXPENSES, load_ts, high_water)
     return rows
 
 
@@ -237,21 +215,20 @@ def raw_merge_by_line(
 ) -> DataFrame:
     """Merge every landed expense row into a raw table holding the files uploaded by ``cut``.
 
-    Each run builds its own table: the lines of files uploaded by ``cut``,
+    Each run builds its own store: the lines of files uploaded by ``cut``,
     stamped ``first_load_ts``, then every landed row merged at ``load_ts``.
     """
     store = LayerStore.fresh(spark, "raw-merge")
     lines = read_lines(spark, data_dir, EXPENSES)
-    files = read_table(spark, data_dir, EXPORT_FILES)
-    table = f"{EXPENSES.ledger}_by_line"
-    first_files = files_in_window(files, EXPENSES, dt.datetime.min.replace(tzinfo=UTC), cut).select("file_id")
-    merge_into(store, table, lines.join(first_files, "file_id", "left_semi"), EXPENSES, first_load_ts, _iso(first_load_ts))
-    return merge_into(store, table, lines, EXPENSES, load_ts, _iso(load_ts))
+    first_files = files_in_window(read_table(spark, data_dir, EXPORT_FILES), EXPENSES, EPOCH, cut).select("file_id")
+    append_new_lines(store, lines.join(first_files, "file_id", "left_semi"), EXPENSES, first_load_ts)
+    append_new_lines(store, lines, EXPENSES, load_ts)
+    return read_raw(store, EXPENSES)
 
 
 def incremental_trusted_expenses(spark: SparkSession, data_dir: str, day: dt.date | None = None) -> DataFrame:
     """Trusted expense rows of the files uploaded on one UTC day (default: the latest upload day)."""
-    store = LayerStore.for_dataset(spark, data_dir)
+    store = LayerStore.fresh(spark, "trusted-day")
     files = read_table(spark, data_dir, EXPORT_FILES)
     if day is None:
         day = files.where(F.col("ledger") == EXPENSES.ledger).agg(F.max(utc_day(F.col("uploaded_at")))).first()[0]
@@ -262,6 +239,15 @@ def incremental_trusted_expenses(spark: SparkSession, data_dir: str, day: dt.dat
     return clean_day(store, raw_by_upload_day(lines, todays_files, EXPENSES), EXPENSES, day, rate)
 
 
+def trusted_revenues_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trusted revenues as daily runs over every upload day leave them, with positions."""
+    store = LayerStore.fresh(spark, "trusted-days")
+    rate = load_rate(spark, data_dir)
+    lines, files = read_lines(spark, data_dir, REVENUES), read_table(spark, data_dir, EXPORT_FILES)
+    report_unregistered(store, lines, files, REVENUES)
+    return clean_every_day(store, raw_by_upload_day(lines, files, REVENUES), REVENUES, rate)
+
+
 # -- DuckDB SQL stating what the incremental jobs return with their default parameters --------
 
 
@@ -288,3 +274,9 @@ SELECT t.file_id, t.line_no, t.id_fonte_recurso, t.nome_fonte_recurso, t.despesa
        CAST(d.day AS TIMESTAMPTZ) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND AS dt_insert
 FROM trusted_despesas t JOIN export_files f USING (file_id), last_day d
 WHERE f.ledger = 'despesas' AND CAST(f.uploaded_at AS DATE) = d.day"""
+
+TRUSTED_REVENUES_INCREMENTAL_SQL = f"""WITH {pipeline_ctes()}
+SELECT t.file_id, t.line_no, t.id_fonte_recurso, t.nome_fonte_recurso, t.receita, t.arrecadado,
+       CAST(CAST(f.uploaded_at AS DATE) AS TIMESTAMPTZ) + INTERVAL 1 DAY - INTERVAL 1 MICROSECOND AS dt_insert
+FROM trusted_receitas t JOIN export_files f USING (file_id)
+WHERE f.ledger = 'receitas'"""

@@ -1,7 +1,7 @@
 """Column profiles of the trusted ledgers: counts, nulls, extremes, spread and quartiles.
 
 Counts, extremes, mean, standard deviation and a quantile sketch come from one
-aggregation over the table. Exact nearest-rank quartiles then take one more
+aggregation over the table, which is materialised once. Exact nearest-rank quartiles then take one more
 pass, over the values the sketch brackets (see
 :func:`ledgerflow.operators.ordering.resolve_quantiles`).
 """
@@ -37,6 +37,7 @@ QUARTILES = [0.25, 0.5, 0.75]
 
 def profile(trusted: DataFrame, spec: LedgerSpec) -> DataFrame:
     """One row per column of a trusted ledger (dt_insert excluded)."""
+    trusted = trusted.drop("dt_insert").checkpoint(eager=True)
     text_columns = ["id_fonte_recurso", "nome_fonte_recurso", spec.description]
     amount = F.col(spec.amount)
     aggs = [F.count(F.lit(1)).alias("__rows")]

@@ -11,6 +11,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ledgerflow.operators.lines import KEY, positioned_raw_lines, raw_lines_where
 from ledgerflow.sources.layers import LayerStore
@@ -38,6 +39,11 @@ def raw_rows(lines: DataFrame, spec: LedgerSpec, load_ts: dt.datetime, keep_posi
     return positioned_raw_lines(lines).select(*cols, timestamp_literal(load_ts).alias("dt_insert"))
 
 
+def stray_table(spec: LedgerSpec) -> str:
+    """Name of the audit table listing a ledger's :func:`stray_cells`."""
+    return f"{spec.ledger}_stray_cells"
+
+
 def stray_cells(lines: DataFrame, spec: LedgerSpec) -> DataFrame:
     """Kept lines whose headerless extra column holds more than white space.
 
@@ -50,18 +56,33 @@ def stray_cells(lines: DataFrame, spec: LedgerSpec) -> DataFrame:
     return raw_lines_where(lines, stray).select(*KEY, extra)
 
 
+def stored_raw_schema(spec: LedgerSpec) -> StructType:
+    """Columns of a ledger's stored raw table: each line's position, its cells and its load time."""
+    return StructType(
+        [StructField(c, LongType()) for c in KEY]
+        + [StructField(c, StringType()) for c in spec.raw_columns]
+        + [StructField("dt_insert", TimestampType())]
+    )
+
+
+def read_raw(store: LayerStore, spec: LedgerSpec) -> DataFrame:
+    """The stored raw table of a ledger, appended lines included; empty before the first load."""
+    return store.read(RAW_LAYER, spec.ledger, stored_raw_schema(spec))
+
+
 def load_raw(store: LayerStore, lines: DataFrame, spec: LedgerSpec, load_ts: dt.datetime) -> DataFrame:
-    """Replace the raw table of a ledger and return the stored rows.
+    """Replace the raw table of a ledger and return the stored rows, with positions.
 
     Lines with stray text in the dropped column are written to an audit table
     first, so nothing is discarded unseen.
     """
     if spec.extra:
-        stray = store.overwrite(stray_cells(lines, spec), AUDIT_LAYER, f"{spec.ledger}_stray_cells")
+        stray = store.overwrite(stray_cells(lines, spec), AUDIT_LAYER, stray_table(spec))
         found = stray.count()
         if found:
             log.warning("%d %s lines hold text in the dropped column; see %s", found, spec.ledger, store.root)
-    return store.overwrite(raw_rows(lines, spec, load_ts), RAW_LAYER, spec.ledger)
+    store.write_snapshot(raw_rows(lines, spec, load_ts, keep_position=True), RAW_LAYER, spec.ledger)
+    return read_raw(store, spec)
 
 
 # -- (spark, data_dir) entry points --------------------------------------------------
@@ -70,13 +91,13 @@ def load_raw(store: LayerStore, lines: DataFrame, spec: LedgerSpec, load_ts: dt.
 def raw_load_expenses(spark: SparkSession, data_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Write the raw expenses table from the landed expense lines and return it."""
     store = LayerStore.for_dataset(spark, data_dir)
-    return load_raw(store, read_lines(spark, data_dir, EXPENSES), EXPENSES, load_ts)
+    return load_raw(store, read_lines(spark, data_dir, EXPENSES), EXPENSES, load_ts).drop(*KEY)
 
 
 def raw_load_revenues(spark: SparkSession, data_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Write the raw revenues table from the landed revenue lines and return it."""
     store = LayerStore.for_dataset(spark, data_dir)
-    return load_raw(store, read_lines(spark, data_dir, REVENUES), REVENUES, load_ts)
+    return load_raw(store, read_lines(spark, data_dir, REVENUES), REVENUES, load_ts).drop(*KEY)
 
 
 def blank_column_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,19 +8,17 @@ and Spark broadcasts whichever side is measured small.
 from __future__ import annotations
 
 import datetime as dt
-import logging
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import TOTAL_TYPE
-from ledgerflow.plans.raw import DEFAULT_LOAD_TS, RAW_LAYER, raw_rows
-from ledgerflow.plans.trusted import build_trusted, load_rate, pipeline_ctes, trusted_frame
+from ledgerflow.plans.raw import AUDIT_LAYER, DEFAULT_LOAD_TS, RAW_LAYER, load_raw, stray_table
+from ledgerflow.plans.trusted import TRUSTED_LAYER, build_trusted, load_rate, pipeline_ctes, trusted_frame
 from ledgerflow.sources.layers import LayerStore
 from ledgerflow.sources.tables import EXPENSES, LEDGERS, REVENUES, read_lines
 
-log = logging.getLogger(__name__)
-
 REFINED_LAYER = "refined"
 CONSOLIDATED = "consolidated"
 CONSOLIDATED_COLUMNS = ["id_fonte_recurso", "nome_fonte_recurso", "total_liquidado", "total_arrecadado"]
@@ -56,31 +54,39 @@ def consolidated_frame(spark: SparkSession, data_dir: str, load_ts: dt.datetime
     )
 
 
-def check_inputs(lines_by_ledger: dict) -> None:
-    """Fail before any write when a landing table lacks a column the jobs read."""
+def check_inputs(lines_by_ledger: dict[str, DataFrame]) -> None:
+    """Fail before any write when a landing table lacks a column the jobs read or holds it as another type."""
     for spec in LEDGERS:
-        missing = {"file_id", "line_no", *spec.text_columns} - set(lines_by_ledger[spec.ledger].columns)
-        if missing:
-            raise ValueError(f"{spec.lines_table} lacks columns {sorted(missing)}")
+        types = dict(lines_by_ledger[spec.ledger].dtypes)
+        wanted = {"file_id": "bigint", "line_no": "bigint"} | {c: "string" for c in spec.text_columns}
+        wrong = [f"{c} is {types.get(c, 'missing')}, not {t}" for c, t in wanted.items() if types.get(c) != t]
+        if wrong:
+            raise ValueError(f"{spec.lines_table}: {'; '.join(wrong)}")
 
 
-def refresh(store: LayerStore, spark: SparkSession, data_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+def refresh(store: LayerStore, lines: dict[str, DataFrame], rate: Decimal, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Rebuild raw, trusted and refined layers of both ledgers with one load time and rate.
 
-    The rate and the inputs are checked before the first write. Each table is
-    a new snapshot, so a failure leaves the earlier snapshots readable, and a
-    rerun with the same load time and input writes identical rows. Write
-    errors propagate.
+    ``lines`` holds the landed lines of each ledger by its name. Every table
+    is built in a hidden folder and takes its place only when all of them are
+    complete, so unreadable input in either ledger replaces nothing. Stray
+    text in the dropped column is reported by the raw load. A rerun with the
+    same load time and input writes identical rows. Errors propagate.
     """
-    rate = load_rate(spark, data_dir)
-    lines = {spec.ledger: read_lines(spark, data_dir, spec) for spec in LEDGERS}
     check_inputs(lines)
+    staged = store.staging()
     trusted = {}
+    tables = [(REFINED_LAYER, CONSOLIDATED)]
     for spec in LEDGERS:
-        raw = store.overwrite(raw_rows(lines[spec.ledger], spec, load_ts), RAW_LAYER, spec.ledger)
-        trusted[spec.ledger] = build_trusted(store, raw, spec, rate)
-    refined = consolidate(trusted[EXPENSES.ledger], trusted[REVENUES.ledger])
-    return store.overwrite(refined, REFINED_LAYER, CONSOLIDATED)
+        raw = load_raw(staged, lines[spec.ledger], spec, load_ts)
+        trusted[spec.ledger] = build_trusted(staged, raw, spec, rate)
+        tables += [(RAW_LAYER, spec.ledger), (TRUSTED_LAYER, spec.ledger)]
+        if spec.extra:
+            tables.append((AUDIT_LAYER, stray_table(spec)))
+    staged.write_snapshot(consolidate(trusted[EXPENSES.ledger], trusted[REVENUES.ledger]), REFINED_LAYER, CONSOLIDATED)
+    for layer, name in tables:
+        store.adopt(staged, layer, name)
+    return store.read(REFINED_LAYER, CONSOLIDATED)
 
 
 # -- (spark, data_dir) entry points --------------------------------------------------
@@ -108,7 +114,9 @@ def revenue_totals_by_source(spark: SparkSession, data_dir: str, load_ts: dt.dat
 
 def full_refresh(spark: SparkSession, data_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
     """Rebuild all five tables from the landing data; returns the refined rows."""
-    return refresh(LayerStore.for_dataset(spark, data_dir), spark, data_dir, load_ts)
+    rate = load_rate(spark, data_dir)  # fails here, before anything is written
+    lines = {spec.ledger: read_lines(spark, data_dir, spec) for spec in LEDGERS}
+    return refresh(LayerStore.for_dataset(spark, data_dir), lines, rate, load_ts)
 
 
 # DuckDB SQL stating what the consolidation (and so a full refresh) returns.

@@ -13,12 +13,12 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ledgerflow.functions.amounts import INVALID, MONEY_TYPE, NULL, VALID, convert, normalise_amount_text, parse_normalised
 from ledgerflow.functions.labels import split_label
 from ledgerflow.operators.lines import KEY, distinct_lines, is_total_row, last_lines
-from ledgerflow.plans.raw import DEFAULT_LOAD_TS, LOAD_TS_SQL, RAW_LAYER, raw_ctes, raw_rows, timestamp_literal
+from ledgerflow.plans.raw import DEFAULT_LOAD_TS, LOAD_TS_SQL, load_raw, raw_ctes, timestamp_literal
 from ledgerflow.plans.rates import RATE_ANSWERS_CTE, WHITE_SPACE_CLASS
 from ledgerflow.sources.layers import LayerStore
 from ledgerflow.sources.rates import DEFAULT_PAIR, DEFAULT_QUOTE_DATE, rate_table, resolve_rate
@@ -136,9 +136,10 @@ QUARANTINED = "quarantined"
 
 
 def stored_schema(spec: LedgerSpec) -> StructType:
-    """Columns of a stored trusted snapshot, partition column included."""
+    """Columns of a stored trusted table, partition column included."""
     return StructType(
-        [
+        [StructField(c, LongType()) for c in KEY]
+        + [
             StructField("id_fonte_recurso", StringType()),
             StructField("nome_fonte_recurso", StringType()),
             StructField(spec.description, StringType()),
@@ -151,11 +152,11 @@ def stored_schema(spec: LedgerSpec) -> StructType:
     )
 
 
-def outcome_rows(cleaned: DataFrame, spec: LedgerSpec, keep_position: bool = False) -> DataFrame:
+def outcome_rows(cleaned: DataFrame, spec: LedgerSpec) -> DataFrame:
     """Cleaned rows in the stored shape: trusted columns, and for quarantined rows the landed label and amount text."""
     bad = F.col("amount_status") == INVALID
     return cleaned.select(
-        *(KEY if keep_position else []),
+        *KEY,
         *spec.trusted_columns,
         F.when(bad, F.col("fonte_recursos")).alias("fonte_recursos"),
         F.when(bad, F.col("amount_text")).alias("amount_text"),
@@ -163,20 +164,24 @@ def outcome_rows(cleaned: DataFrame, spec: LedgerSpec, keep_position: bool = Fal
     )
 
 
+def kept_rows(stored: DataFrame, spec: LedgerSpec) -> DataFrame:
+    """The trusted rows among rows in the stored shape, with positions."""
+    return stored.where(F.col(OUTCOME) == KEPT).select(*KEY, *spec.trusted_columns)
+
+
 def read_trusted(store: LayerStore, spec: LedgerSpec) -> DataFrame:
-    """The trusted rows of a ledger: the kept partition of its newest snapshot."""
-    rows = store.read_partition(TRUSTED_LAYER, spec.ledger, OUTCOME, KEPT, stored_schema(spec))
-    return rows.select(*spec.trusted_columns)
+    """The stored trusted rows of a ledger with positions, appended days included."""
+    return kept_rows(store.read(TRUSTED_LAYER, spec.ledger, stored_schema(spec)), spec)
 
 
 def read_quarantine(store: LayerStore, spec: LedgerSpec) -> DataFrame:
-    """The quarantined rows of a ledger, with the label and amount text as landed."""
-    rows = store.read_partition(TRUSTED_LAYER, spec.ledger, OUTCOME, QUARANTINED, stored_schema(spec))
-    return rows.select("fonte_recursos", spec.description, F.col("amount_text").alias(spec.amount), "dt_insert")
+    """The quarantined rows of a ledger, with positions and the label and amount text as landed."""
+    rows = store.read(TRUSTED_LAYER, spec.ledger, stored_schema(spec)).where(F.col(OUTCOME) == QUARANTINED)
+    return rows.select(*KEY, "fonte_recursos", spec.description, F.col("amount_text").alias(spec.amount), "dt_insert")
 
 
 def build_trusted(store: LayerStore, raw: DataFrame, spec: LedgerSpec, rate: Decimal) -> DataFrame:
-    """Write the trusted table of a ledger with its quarantine; return the trusted rows.
+    """Replace the trusted table of a ledger with its quarantine; return the trusted rows.
 
     The raw rows are read and parsed once: kept and quarantined rows go into
     one snapshot, partitioned by outcome, and each reader prunes to its own
@@ -189,8 +194,8 @@ def build_trusted(store: LayerStore, raw: DataFrame, spec: LedgerSpec, rate: Dec
 def _run_trusted(spark: SparkSession, data_dir: str, spec: LedgerSpec, load_ts: dt.datetime) -> DataFrame:
     store = LayerStore.for_dataset(spark, data_dir)
     rate = load_rate(spark, data_dir)  # fails here, before anything is written
-    raw = store.overwrite(raw_rows(read_lines(spark, data_dir, spec), spec, load_ts), RAW_LAYER, spec.ledger)
-    return build_trusted(store, raw, spec, rate)
+    raw = load_raw(store, read_lines(spark, data_dir, spec), spec, load_ts)
+    return build_trusted(store, raw, spec, rate).select(*spec.trusted_columns)
 
 
 def trusted_expenses(spark: SparkSession, data_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:

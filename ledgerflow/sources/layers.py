@@ -1,32 +1,40 @@
 """Storage of the raw, trusted and refined layers as Parquet.
 
-Two kinds of table live under a root folder on a shared file system:
+A table is a folder on a shared file system holding
 
-* **snapshot tables**, replaced whole by each run. Every replacement writes a
-  new ``snapshot=<n>`` folder and readers take the newest one that carries a
-  ``_SUCCESS`` marker. A job therefore never writes a path it reads, and a
-  failed write leaves the previous snapshot in place.
-* **batch tables**, grown by appends. Every append writes a ``batch=<key>``
-  folder; writing the same key again replaces that batch, which makes reruns
-  and restarts idempotent. Readers take every committed batch.
+* ``snapshot=<n>``: the whole table as one run wrote it. Every replacement
+  writes a new snapshot and readers take the newest one that carries a
+  ``_SUCCESS`` marker, so a job never writes a path it reads and a failed
+  write leaves the previous table in place.
+* ``added=<n>/batch=<key>~<version>``: rows appended to snapshot ``n`` since.
+  A batch is written in a hidden folder and renamed into place when complete,
+  so readers and streams only ever see whole batches. Appending under a key
+  again adds a version, and readers take each key's newest one: a rerun
+  replaces its rows without touching them before the new ones are complete.
+
+:meth:`LayerStore.read` gives the newest snapshot with everything appended to
+it; :meth:`LayerStore.compact` folds the batches into a new snapshot.
 
 File listing goes through Hadoop's ``FileSystem`` so the same code works on
 HDFS, object stores and local disks. Only folder names are listed on the
-driver, never data.
+driver, never data. On stores without an atomic folder rename, keep streams
+away from a table while a batch is being renamed.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Collection
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SNAPSHOT_PREFIX = "snapshot="
+ADDED_PREFIX = "added="
 BATCH_PREFIX = "batch="
+VERSION_MARK = "~"
 SUCCESS_MARKER = "_SUCCESS"
 
 
@@ -128,63 +136,117 @@ class LayerStore:
         df.write.mode("errorifexists").partitionBy(by).parquet(target)
         return target
 
-    def read_partition(self, layer: str, name: str, by: str, value: str, schema: StructType | None = None) -> DataFrame:
-        """The rows of one ``by`` partition of the newest committed snapshot, without the column.
-
-        The filter on the partition column prunes the other folders. ``schema``
-        (including ``by``) lets an empty snapshot, which holds no file, be read.
-        """
-        found = self.snapshots(layer, name)
-        if not found:
-            raise FileNotFoundError(f"table {layer}/{name} has no committed snapshot under {self.root}")
-        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
-        path = f"{self.table_path(layer, name)}/{found[-1]}"
-        return reader.parquet(path).where(F.col(by) == F.lit(value)).drop(by)
-
     def remove_snapshot(self, path: str) -> None:
         """Delete a snapshot folder; callers pass only snapshots they wrote in the same run."""
         if not path.startswith(f"{self.root}/") or f"/{SNAPSHOT_PREFIX}" not in path:
             raise ValueError(f"{path} is not a snapshot of this store")
         self._fs(path).delete(self._Path(path), True)
 
+    # -- appended batches ----------------------------------------------------
+    def _newest(self, layer: str, name: str) -> int:
+        """Number of the newest committed snapshot, 0 before the first."""
+        base = self.table_path(layer, name)
+        numbers = sorted((int(n[len(SNAPSHOT_PREFIX) :]) for n in self._children(base, SNAPSHOT_PREFIX)), reverse=True)
+        return next((n for n in numbers if self.exists(f"{base}/{SNAPSHOT_PREFIX}{n:06d}/{SUCCESS_MARKER}")), 0)
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        """The newest committed snapshot of a table."""
-        found = self.snapshots(layer, name)
-        if not found:
-            raise FileNotFoundError(f"table {layer}/{name} has no committed snapshot under {self.root}")
-        return self.spark.read.parquet(f"{self.table_path(layer, name)}/{found[-1]}")
+    def _added_path(self, layer: str, name: str, snapshot: int) -> str:
+        return f"{self.table_path(layer, name)}/{ADDED_PREFIX}{snapshot:06d}"
 
-    # -- batch tables --------------------------------------------------------
-    def batch_path(self, layer: str, name: str, key: str) -> str:
-        return f"{self.table_path(layer, name)}/{BATCH_PREFIX}{_slug(key)}"
+    def _versions(self, added: str) -> dict[str, int]:
+        """Newest version of every batch key under an ``added=<n>`` folder."""
+        newest: dict[str, int] = {}
+        for folder in self._children(added, BATCH_PREFIX):
+            key, _, version = folder[len(BATCH_PREFIX) :].rpartition(VERSION_MARK)
+            newest[key] = max(int(version), newest.get(key, 0))
+        return newest
 
-    def put_batch(self, df: DataFrame, layer: str, name: str, key: str, partition_by: str | None = None) -> None:
-        """Write one batch, optionally split into folders by column ``partition_by``; writing the same key again replaces it."""
-        writer = df.write.mode("overwrite")
-        if partition_by is not None:
-            writer = writer.partitionBy(partition_by)
-        writer.parquet(self.batch_path(layer, name, key))
+    def batches(self, layer: str, name: str) -> list[str]:
+        """Keys of the batches appended to the newest snapshot."""
+        return sorted(self._versions(self._added_path(layer, name, self._newest(layer, name))))
 
-    def has_batch(self, layer: str, name: str, key: str) -> bool:
-        return self.exists(f"{self.table_path(layer, name)}/{BATCH_PREFIX}{_slug(key)}/{SUCCESS_MARKER}")
+    def _move(self, source: str, target: str) -> None:
+        fs = self._fs(target)
+        fs.mkdirs(self._Path(target).getParent())
+        if not fs.rename(self._Path(source), self._Path(target)):
+            raise OSError(f"could not rename {source} to {target}")
 
-    def batches(self, layer: str, name: str) -> list[str]:
-        return [n[len(BATCH_PREFIX):] for n in self._committed(self.table_path(layer, name), BATCH_PREFIX)]
+    def append(self, df: DataFrame, layer: str, name: str, key: str | None = None, partition_by: str | None = None) -> str:
+        """Append rows to a table as one batch and return the batch's path.
 
-    def read_batches(self, layer: str, name: str, schema=None) -> DataFrame:
-        """Every committed batch of a table, as one DataFrame."""
-        base = self.table_path(layer, name)
-        paths = [f"{base}/{BATCH_PREFIX}{k}" for k in self.batches(layer, name)]
-        if not paths:
+        Appending under the same ``key`` again replaces that batch; without a
+        key the rows are always added. ``partition_by`` splits the batch into
+        a folder per value of that column.
+        """
+        slug = _slug(key) if key else uuid.uuid4().hex
+        staging = f"{self.table_path(layer, name)}/_staging-{uuid.uuid4().hex}"
+        writer = df.write if partition_by is None else df.write.partitionBy(partition_by)
+        writer.parquet(staging)
+        added = self._added_path(layer, name, self._newest(layer, name))
+        target = f"{added}/{BATCH_PREFIX}{slug}{VERSION_MARK}{self._versions(added).get(slug, 0) + 1:06d}"
+        self._move(staging, target)
+        return target
+
+    def append_by_key(self, df: DataFrame, layer: str, name: str, key_column: str, partition_by: str) -> None:
+        """Append one batch per value of ``key_column``, all written by a single job.
+
+        Each batch replaces an earlier one of its key. ``key_column`` itself is not stored.
+        """
+        staging = f"{self.table_path(layer, name)}/_staging-{uuid.uuid4().hex}"
+        df.write.partitionBy(key_column, partition_by).parquet(staging)
+        added = self._added_path(layer, name, self._newest(layer, name))
+        versions = self._versions(added)
+        for folder in self._children(staging, f"{key_column}="):
+            slug = _slug(folder.partition("=")[2])
+            self._move(f"{staging}/{folder}", f"{added}/{BATCH_PREFIX}{slug}{VERSION_MARK}{versions.get(slug, 0) + 1:06d}")
+
+    def read(self, layer: str, name: str, schema: StructType | None = None, without: Collection[str] = ()) -> DataFrame:
+        """The newest snapshot of a table and every batch appended to it, but for the batches of keys ``without``.
+
+        ``schema``, partition column included, lets tables be read that hold
+        no file yet; without it a missing table raises.
+        """
+        number = self._newest(layer, name)
+        added = self._added_path(layer, name, number)
+        skipped = {_slug(k) for k in without}
+        paths = [
+            f"{added}/{BATCH_PREFIX}{key}{VERSION_MARK}{version:06d}"
+            for key, version in sorted(self._versions(added).items())
+            if key not in skipped
+        ]
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        parts = []
+        if number:
+            parts.append(reader.parquet(f"{self.table_path(layer, name)}/{SNAPSHOT_PREFIX}{number:06d}"))
+        if paths:
+            # The added folder is the base path, so batches split into partition folders read together.
+            parts.append(reader.option("basePath", added).parquet(*paths).drop("batch"))
+        if not parts:
             if schema is None:
-                raise FileNotFoundError(f"table {layer}/{name} has no committed batch under {self.root}")
+                raise FileNotFoundError(f"table {layer}/{name} holds nothing under {self.root}")
             return self.spark.createDataFrame([], schema)
-        # The table folder is the base path, so batches split into partition folders read together.
-        reader = self.spark.read.option("basePath", base)
-        if schema is None:
-            return reader.parquet(*paths)
-        return reader.schema(schema).parquet(*paths).select(*schema.fieldNames())
+        rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+        return rows if schema is None else rows.select(*schema.fieldNames())
+
+    def stream_path(self, layer: str, name: str) -> str:
+        """Pattern of the folders a stream reads to follow the newest snapshot and what is appended to it."""
+        return f"{self.table_path(layer, name)}/*={self._newest(layer, name):06d}"
+
+    def adopt(self, other: "LayerStore", layer: str, name: str) -> None:
+        """Make another store's newest snapshot of a table this store's next one, by renaming its folder."""
+        source = f"{other.table_path(layer, name)}/{SNAPSHOT_PREFIX}{other._newest(layer, name):06d}"
+        self._move(source, self._next_snapshot(layer, name))
+
+    def staging(self) -> "LayerStore":
+        """An empty store in a hidden folder of this one, for tables to :meth:`adopt` when all are complete."""
+        return LayerStore(self.spark, f"{self.root}/_staging-{uuid.uuid4().hex}")
+
+    def compact(self, layer: str, name: str, schema: StructType, partition_by: str | None = None) -> None:
+        """Fold the appended batches into a new snapshot; run it while nothing appends to the table."""
+        rows = self.read(layer, name, schema)
+        if partition_by is None:
+            self.write_snapshot(rows, layer, name)
+        else:
+            self.overwrite_partitioned(rows, layer, name, partition_by)
 
 
 class SnapshotPublisher:

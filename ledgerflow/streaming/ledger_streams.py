@@ -4,11 +4,10 @@ Landed files are the unit of arrival: the file source hands every file to
 exactly one micro-batch, and its progress lives in the query's checkpoint.
 
 * :func:`start_raw_load` appends each micro-batch's files to the raw table
-  with the batch raw load (copies once, last line per file dropped), one
-  idempotent batch folder per micro-batch, so a replayed batch never doubles
-  lines.
-* :func:`start_source_totals` streams the raw table's folders and keeps
-  running totals per funding source in Spark's state store.
+  as any incremental load does (copies once, last line per file dropped,
+  stored lines left alone), so a replayed batch never doubles lines.
+* :func:`start_source_totals` follows the raw table and keeps running totals
+  per funding source in Spark's state store.
 * :func:`start_volume_windows` counts export files and lines per day of
   production with an event-time watermark; windows behind the watermark are
   finalised and their state dropped.
@@ -16,16 +15,17 @@ exactly one micro-batch, and its progress lives in the query's checkpoint.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from ledgerflow.functions.amounts import INVALID, TOTAL_TYPE
-from ledgerflow.operators.lines import KEY, positioned_raw_lines
-from ledgerflow.plans.raw import RAW_LAYER
+from ledgerflow.plans.incremental import append_new_lines
+from ledgerflow.plans.raw import RAW_LAYER, stored_raw_schema
 from ledgerflow.plans.trusted import clean_ledger
 from ledgerflow.sources.layers import LayerStore, SnapshotPublisher
 from ledgerflow.sources.tables import LedgerSpec
@@ -43,29 +43,20 @@ def lines_schema(spec: LedgerSpec) -> StructType:
     )
 
 
-def raw_schema(spec: LedgerSpec) -> StructType:
-    return StructType(
-        [StructField("file_id", LongType()), StructField("line_no", LongType())]
-        + [StructField(c, StringType()) for c in spec.raw_columns]
-        + [StructField("dt_insert", TimestampType())]
-    )
-
-
 def start_raw_load(
     spark: SparkSession,
     landing_dir: str,
     store: LayerStore,
     spec: LedgerSpec,
     checkpoint: str,
-    table: str,
     files_per_batch: int = FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Stream landed line files into the raw table, one batch folder per micro-batch.
+    """Stream landed line files into the ledger's raw table, one appended batch per micro-batch.
 
-    dt_insert is the processing time of the micro-batch. A micro-batch whose
-    folder is already committed is skipped on replay, so a file is appended
-    once even across restarts.
+    dt_insert is the processing time of the micro-batch. A replayed micro-batch
+    finds its lines stored and adds none. A long-running stream leaves many
+    batches; fold them with :meth:`LayerStore.compact` while it is stopped.
     """
     stream = (
         spark.readStream.schema(lines_schema(spec))
@@ -74,11 +65,7 @@ def start_raw_load(
     )
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        key = f"{batch_id:012d}"
-        if store.has_batch(RAW_LAYER, table, key):
-            return
-        rows = positioned_raw_lines(batch).select(*KEY, *spec.raw_columns, F.current_timestamp().alias("dt_insert"))
-        store.put_batch(rows, RAW_LAYER, table, key)
+        append_new_lines(store, batch, spec, dt.datetime.now(dt.timezone.utc))
 
     writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -89,23 +76,25 @@ def start_source_totals(
     spark: SparkSession,
     store: LayerStore,
     spec: LedgerSpec,
-    raw_table: str,
     rate: Decimal,
     checkpoint: str,
     sink: str,
     files_per_batch: int = FILES_PER_TRIGGER,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Running totals per (id, name) over the raw table as its batches arrive.
+    """Running totals per (id, name) over the ledger's raw table and the batches appended to it.
 
     Each raw row is cleaned and converted as the trusted job does; lines with
     an invalid amount are left out. The aggregation state lives in the
-    checkpoint; every micro-batch rewrites the small totals table.
+    checkpoint; every micro-batch rewrites the small totals table. A full
+    refresh or compaction starts a new snapshot: start the totals anew after
+    it, with a new checkpoint.
     """
     raw = (
-        spark.readStream.schema(raw_schema(spec).add(StructField("batch", StringType())))
+        spark.readStream.schema(stored_raw_schema(spec))
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(store.table_path(RAW_LAYER, raw_table))
+        .option("recursiveFileLookup", True)
+        .parquet(store.stream_path(RAW_LAYER, spec.ledger))
     )
     cleaned = clean_ledger(raw, spec, rate).where(F.col("amount_status") != INVALID)
     totals = cleaned.groupBy("id_fonte_recurso", "nome_fonte_recurso").agg(
@@ -172,9 +161,3 @@ def start_volume_windows(
     writer = windows.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
-
-
-def read_stream_table(store: LayerStore, table: str) -> DataFrame:
-    """Every committed batch folder of a table appended by :func:`start_raw_load`."""
-    return store.read_batches(RAW_LAYER, table)
-

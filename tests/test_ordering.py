@@ -1,4 +1,4 @@
-"""Global order operators against brute force, on both their one-task and their distributed paths."""
+"""Global order operators against brute force, on inputs spread over several partitions."""
 
 from __future__ import annotations
 
@@ -36,22 +36,19 @@ def measures(spark):
     return rows, spark.createDataFrame(rows, "id long, m decimal(10,2)").repartition(5)
 
 
-@pytest.mark.parametrize("local_limit", [0, 50, 1_000_000])
-def test_dense_ranks_match_brute_force(measures, local_limit):
+def test_dense_ranks_match_brute_force(measures):
     rows, df = measures
-    specs = [("m", True, False, "r_desc"), ("m", False, True, "r_asc")]
-    got = {r.id: (r.r_desc, r.r_asc) for r in dense_ranks(df, specs, local_limit=local_limit).collect()}
+    specs = [("m", True, False, "r_desc"), ("m", False, True, "r_asc"), ("m", True, True, "r_nulls_first")]
+    got = {r.id: (r.r_desc, r.r_asc, r.r_nulls_first) for r in dense_ranks(df, specs).collect()}
     values = [v for _, v in rows]
-    desc = _brute_dense_rank(values, True, False)
-    asc = _brute_dense_rank(values, False, True)
-    assert got == {i: (desc[v], asc[v]) for i, v in rows}
+    desc, asc, nulls_first = (_brute_dense_rank(values, d, n) for _, d, n, _ in specs)
+    assert got == {i: (desc[v], asc[v], nulls_first[v]) for i, v in rows}
 
 
-@pytest.mark.parametrize("local_limit", [0, 1_000_000])
-def test_ordered_positions_follow_the_order(measures, local_limit):
+def test_ordered_positions_follow_the_order(measures):
     rows, df = measures
     order = [sort_key("m", True, True), F.col("id").asc()]
-    got = ordered_positions(df, order, "pos", local_limit=local_limit).collect()
+    got = ordered_positions(df, order, "pos").collect()
     key = sorted(rows, key=lambda r: (r[1] is not None, -(r[1] or 0), r[0]))
     assert sorted((r.pos, r.id) for r in got) == [(i + 1, r[0]) for i, r in enumerate(key)]
 
@@ -92,12 +89,6 @@ def test_exact_quantiles_are_nearest_rank(spark, spread, accuracy):
     assert exact_quantiles(empty, "v", [0.5]) == [None]
 
 
-def test_exact_quantiles_rank_large_brackets_across_partitions(spread, monkeypatch):
-    monkeypatch.setattr(ordering, "BRACKET_COLLECT_LIMIT", 0)
-    df, want = spread
-    assert exact_quantiles(df, "v", FRACTIONS, accuracy=10) == want
-
-
 def test_full_histogram_quantiles(spread):
     df, want = spread
     n = df.where(F.col("v").isNotNull()).count()

@@ -9,11 +9,11 @@ from decimal import Decimal
 
 import pytest
 
+from ledgerflow.plans.raw import read_raw
 from ledgerflow.sources.layers import LayerStore
 from ledgerflow.sources.tables import EXPENSES
 from ledgerflow.streaming.ledger_streams import (
     lines_schema,
-    read_stream_table,
     start_raw_load,
     start_source_totals,
     start_volume_windows,
@@ -58,24 +58,24 @@ def streamed(spark):
     store = LayerStore(spark, os.path.join(root, "layers"))
     checkpoint = os.path.join(root, "checkpoint-raw")
     _land(spark, landing, [1, 2])
-    _run(start_raw_load(spark, landing, store, EXPENSES, checkpoint, "stream", files_per_batch=1))
+    _run(start_raw_load(spark, landing, store, EXPENSES, checkpoint, files_per_batch=1))
     _land(spark, landing, [3])
     # A restart from the same checkpoint takes only the new file.
-    _run(start_raw_load(spark, landing, store, EXPENSES, checkpoint, "stream", files_per_batch=1))
+    _run(start_raw_load(spark, landing, store, EXPENSES, checkpoint, files_per_batch=1))
     return store, root
 
 
 def test_raw_stream_loads_each_line_once_without_footers(streamed):
     store, _ = streamed
-    got = sorted((r.file_id, r.line_no) for r in read_stream_table(store, "stream").collect())
+    got = sorted((r.file_id, r.line_no) for r in read_raw(store, EXPENSES).collect())
     assert got == [(1, 1), (1, 2), (2, 1), (2, 2), (2, 3), (3, 1), (3, 2)]
-    assert len(store.batches("raw", "stream")) == 3
+    assert len(store.batches("raw", "despesas")) == 3
 
 
 def test_running_totals_follow_the_trusted_rules(spark, streamed):
     store, root = streamed
     query = start_source_totals(
-        spark, store, EXPENSES, "stream", Decimal("2.000000"), os.path.join(root, "checkpoint-totals"), "totals"
+        spark, store, EXPENSES, Decimal("2.000000"), os.path.join(root, "checkpoint-totals"), "totals"
     )
     _run(query)
     got = {(r.id_fonte_recurso, r.nome_fonte_recurso): (r.total_liquidado, r.lines) for r in store.read("refined", "totals").collect()}
