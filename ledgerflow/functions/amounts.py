@@ -16,6 +16,9 @@ from pyspark.sql.types import DecimalType
 # Parsed dollar amounts. Scale 6 keeps every fraction digit the exports carry;
 # 25 digits leave room for the exact product with a rate (25 + 12 + 1 = 38).
 USD_TYPE = DecimalType(25, 6)
+# Text with more than 15 integer digits is no amount: any shorter one still fits
+# MONEY_TYPE after conversion at a rate below ten, so parsing alone decides validity.
+PARSED_TYPE = DecimalType(21, 6)
 # One converted ledger line, in reais.
 MONEY_TYPE = DecimalType(18, 2)
 # A sum of converted lines.
@@ -61,14 +64,14 @@ def status_of_normalised(norm: Column, text: Column) -> Column:
     """Parse status from the raw text and its normalised form (see :func:`normalise_amount_text`)."""
     return (
         F.when(text.isNull() | (norm == ""), F.lit(NULL))
-        .when(norm.rlike(PLAIN_DECIMAL) & norm.try_cast(USD_TYPE).isNotNull(), F.lit(VALID))
+        .when(norm.rlike(PLAIN_DECIMAL) & norm.try_cast(PARSED_TYPE).isNotNull(), F.lit(VALID))
         .otherwise(F.lit(INVALID))
     )
 
 
 def parse_normalised(norm: Column) -> Column:
     """Dollar amount from normalised text; null unless it is a plain decimal that fits."""
-    return F.when(norm.rlike(PLAIN_DECIMAL), norm.try_cast(USD_TYPE))
+    return F.when(norm.rlike(PLAIN_DECIMAL), norm.try_cast(PARSED_TYPE).cast(USD_TYPE))
 
 
 def amount_status(text: Column) -> Column:

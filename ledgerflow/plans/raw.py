@@ -80,7 +80,7 @@ def load_raw(store: LayerStore, lines: DataFrame, spec: LedgerSpec, load_ts: dt.
         stray = store.overwrite(stray_cells(lines, spec), AUDIT_LAYER, stray_table(spec))
         found = stray.count()
         if found:
-            log.warning("%d %s lines hold text in the dropped column; see %s", found, spec.ledger, store.root)
+            log.warning("%d %s lines hold text in the dropped column; see audit table %s", found, spec.ledger, stray_table(spec))
     store.write_snapshot(raw_rows(lines, spec, load_ts, keep_position=True), RAW_LAYER, spec.ledger)
     return read_raw(store, spec)
 

@@ -8,6 +8,7 @@ and Spark broadcasts whichever side is measured small.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 from ledgerflow.functions.amounts import TOTAL_TYPE
 from ledgerflow.plans.raw import AUDIT_LAYER, DEFAULT_LOAD_TS, RAW_LAYER, load_raw, stray_table
 from ledgerflow.plans.trusted import TRUSTED_LAYER, build_trusted, load_rate, pipeline_ctes, trusted_frame
+from ledgerflow.sources.csv_content import export_lines, parse_exports
 from ledgerflow.sources.layers import LayerStore
-from ledgerflow.sources.tables import EXPENSES, LEDGERS, REVENUES, read_lines
+from ledgerflow.sources.tables import CSV_FILES, EXPENSES, LEDGERS, REVENUES, read_lines, read_table
+
+log = logging.getLogger(__name__)
 
 REFINED_LAYER = "refined"
 CONSOLIDATED = "consolidated"
@@ -119,6 +123,22 @@ def full_refresh(spark: SparkSession, data_dir: str, load_ts: dt.datetime = DEFA
     return refresh(LayerStore.for_dataset(spark, data_dir), lines, rate, load_ts)
 
 
+def refresh_from_csv_files(spark: SparkSession, data_dir: str, load_ts: dt.datetime = DEFAULT_LOAD_TS) -> DataFrame:
+    """Rebuild all layers of a new store from the landed CSV files themselves; returns the refined rows.
+
+    Files that are no well-formed export of their ledger are left out whole
+    and listed with the reason in the audit table ``rejected_files``.
+    """
+    rate = load_rate(spark, data_dir)  # fails here, before anything is written
+    store = LayerStore.fresh(spark, "csv-refresh")
+    parsed = parse_exports(read_table(spark, data_dir, CSV_FILES)).checkpoint(eager=True)
+    rejected = parsed.where(F.col("reason").isNotNull()).select("file_id", "ledger", "reason")
+    found = store.overwrite(rejected, AUDIT_LAYER, "rejected_files").count()
+    if found:
+        log.warning("%d CSV files were rejected; see %s", found, store.root)
+    return refresh(store, {spec.ledger: export_lines(parsed, spec) for spec in LEDGERS}, rate, load_ts)
+
+
 # DuckDB SQL stating what the consolidation (and so a full refresh) returns.
 REFINED_CONSOLIDATED_SQL = (
     "WITH " + pipeline_ctes() + "\nSELECT id_fonte_recurso, nome_fonte_recurso, total_liquidado, total_arrecadado "

@@ -10,10 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.amounts import INVALID, TOTAL_TYPE, exact_mean
+from ledgerflow.functions.amounts import INVALID, MONEY_TYPE, TOTAL_TYPE, exact_mean
 from ledgerflow.operators.ordering import dense_ranks, ordered_positions, sort_key, top_k_with_ties
 from ledgerflow.plans.raw import DEFAULT_LOAD_TS
 from ledgerflow.plans.refined import consolidated_frame
@@ -201,9 +201,86 @@ def rounding_drift(cleaned_expenses: DataFrame, rate) -> DataFrame:
     )
 
 
+def ledger_amounts(trusted_expenses: DataFrame, trusted_revenues: DataFrame) -> DataFrame:
+    """Both ledgers' rows under one another: code, name, and the amount in its own ledger's column."""
+    none = F.lit(None).cast(MONEY_TYPE)
+    source = ["id_fonte_recurso", NAME]
+    expenses = trusted_expenses.select(*source, "liquidado", none.alias("arrecadado"), F.lit(EXPENSES.ledger).alias("ledger"))
+    revenues = trusted_revenues.select(*source, none.alias("liquidado"), "arrecadado", F.lit(REVENUES.ledger).alias("ledger"))
+    return expenses.unionByName(revenues)
+
+
+def consolidate_by_code(trusted_expenses: DataFrame, trusted_revenues: DataFrame) -> DataFrame:
+    """Expense and revenue totals of every funding-source code found in both ledgers, with the names it has."""
+    amounts = ledger_amounts(trusted_expenses, trusted_revenues).where(F.col("id_fonte_recurso").isNotNull())
+    return (
+        amounts.groupBy("id_fonte_recurso")
+        .agg(
+            F.sort_array(F.collect_set(NAME)).alias("names"),
+            F.sum("liquidado").cast(TOTAL_TYPE).alias(EXPENSE),
+            F.sum("arrecadado").cast(TOTAL_TYPE).alias(REVENUE),
+            (F.min("ledger") != F.max("ledger")).alias("in_both"),
+        )
+        .where("in_both")
+        .drop("in_both")
+    )
+
+
+def _share(part: Column, whole: Column) -> Column:
+    """``part / whole`` as an unrounded fraction; null when either is null or the whole is 0."""
+    return F.when(whole != 0, part.cast("double") / whole.cast("double"))
+
+
+def shares_of_totals(trusted_expenses: DataFrame, trusted_revenues: DataFrame) -> DataFrame:
+    """Each source name's totals and their shares of all expenses and all revenues."""
+    totals = (
+        ledger_amounts(trusted_expenses, trusted_revenues)
+        .groupBy(NAME)
+        .agg(F.sum("liquidado").cast(TOTAL_TYPE).alias(EXPENSE), F.sum("arrecadado").cast(TOTAL_TYPE).alias(REVENUE))
+        .checkpoint(eager=True)
+    )
+    whole = totals.agg(F.sum(EXPENSE).alias("e"), F.sum(REVENUE).alias("r")).first()
+    return totals.select(
+        NAME,
+        EXPENSE,
+        _share(F.col(EXPENSE), F.lit(whole["e"])).alias("expense_share"),
+        REVENUE,
+        _share(F.col(REVENUE), F.lit(whole["r"])).alias("revenue_share"),
+    )
+
+
+def breakdown_by_description(trusted: DataFrame, spec: LedgerSpec) -> DataFrame:
+    """Lines, total and share of each description within its funding-source name."""
+    parts = (
+        trusted.groupBy(NAME, F.col(spec.description).alias("description"))
+        .agg(F.count(F.lit(1)).alias("lines"), F.sum(spec.amount).cast(TOTAL_TYPE).alias("total"))
+        .checkpoint(eager=True)
+    )
+    sums = parts.groupBy(F.col(NAME).alias("__name")).agg(F.sum("total").alias("__whole"))
+    return parts.join(sums, parts[NAME].eqNullSafe(sums["__name"])).select(
+        F.lit(spec.ledger).alias("ledger"), NAME, "description", "lines", "total", _share(F.col("total"), F.col("__whole")).alias("share")
+    )
+
+
 # -- (spark, data_dir) entry points --------------------------------------------------
 
 
+def consolidated_by_code(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expense and revenue totals matched on the funding-source code instead of the name."""
+    return consolidate_by_code(*_trusted_pair(spark, data_dir))
+
+
+def source_share_of_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each funding source's share of all expenses and of all revenues."""
+    return shares_of_totals(*_trusted_pair(spark, data_dir))
+
+
+def source_breakdown_by_description(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each funding source's money is spent on and comes from."""
+    expenses, revenues = _trusted_pair(spark, data_dir)
+    return breakdown_by_description(expenses, EXPENSES).unionByName(breakdown_by_description(revenues, REVENUES))
+
+
 def _consolidated(spark, data_dir, load_ts=DEFAULT_LOAD_TS):
     return consolidated_frame(spark, data_dir, load_ts)
 
@@ -479,3 +556,33 @@ r AS (
 )
 SELECT entity_code, id_fonte_recurso, nome_fonte_recurso, total_liquidado, total_arrecadado
 FROM e JOIN r USING (entity_code, nome_fonte_recurso)"""
+
+_AMOUNTS_CTE = """amounts AS (
+    SELECT id_fonte_recurso, nome_fonte_recurso, liquidado, NULL AS arrecadado, 'despesas' AS ledger FROM trusted_despesas
+    UNION ALL
+    SELECT id_fonte_recurso, nome_fonte_recurso, NULL, arrecadado, 'receitas' FROM trusted_receitas
+)"""
+
+CONSOLIDATED_BY_CODE_SQL = f"""WITH {pipeline_ctes()}, {_AMOUNTS_CTE}
+SELECT id_fonte_recurso,
+       coalesce(list_sort(list(DISTINCT nome_fonte_recurso) FILTER (WHERE nome_fonte_recurso IS NOT NULL)), []) AS names,
+       sum(liquidado) AS total_liquidado, sum(arrecadado) AS total_arrecadado
+FROM amounts WHERE id_fonte_recurso IS NOT NULL
+GROUP BY id_fonte_recurso HAVING count(DISTINCT ledger) = 2"""
+
+SOURCE_SHARE_OF_TOTALS_SQL = f"""WITH {pipeline_ctes()}, {_AMOUNTS_CTE}
+SELECT nome_fonte_recurso, sum(liquidado) AS total_liquidado,
+       CAST(sum(liquidado) AS DOUBLE) / nullif(CAST((SELECT sum(liquidado) FROM amounts) AS DOUBLE), 0) AS expense_share,
+       sum(arrecadado) AS total_arrecadado,
+       CAST(sum(arrecadado) AS DOUBLE) / nullif(CAST((SELECT sum(arrecadado) FROM amounts) AS DOUBLE), 0) AS revenue_share
+FROM amounts GROUP BY nome_fonte_recurso"""
+
+SOURCE_BREAKDOWN_BY_DESCRIPTION_SQL = f"""WITH {pipeline_ctes()}, described AS (
+    SELECT 'despesas' AS ledger, nome_fonte_recurso, despesa AS description, liquidado AS amount FROM trusted_despesas
+    UNION ALL
+    SELECT 'receitas', nome_fonte_recurso, receita, arrecadado FROM trusted_receitas
+), parts AS (
+    SELECT ledger, nome_fonte_recurso, description, count(*) AS lines, sum(amount) AS total FROM described GROUP BY ALL
+)
+SELECT *, CAST(total AS DOUBLE) / nullif(CAST(sum(total) OVER (PARTITION BY ledger, nome_fonte_recurso) AS DOUBLE), 0) AS share
+FROM parts"""

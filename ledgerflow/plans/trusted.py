@@ -221,7 +221,7 @@ def amount_status_sql(column: str) -> str:
     norm = amount_norm_sql(column)
     return (
         f"CASE WHEN {column} IS NULL OR {norm} = '' THEN 'null' "
-        rf"WHEN regexp_full_match({norm}, '-?[0-9]+(\.[0-9]+)?') AND TRY_CAST({norm} AS DECIMAL(25,6)) IS NOT NULL "
+        rf"WHEN regexp_full_match({norm}, '-?[0-9]+(\.[0-9]+)?') AND TRY_CAST({norm} AS DECIMAL(21,6)) IS NOT NULL "
         "THEN 'valid' ELSE 'invalid' END"
     )
 
@@ -229,7 +229,7 @@ def amount_status_sql(column: str) -> str:
 def amount_usd_sql(column: str) -> str:
     """SQL of the parsed dollar amount, null unless valid."""
     norm = amount_norm_sql(column)
-    return rf"CASE WHEN regexp_full_match({norm}, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST({norm} AS DECIMAL(25,6)) END"
+    return rf"CASE WHEN regexp_full_match({norm}, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST({norm} AS DECIMAL(21,6)) END"
 
 
 def trusted_ctes(spec: LedgerSpec) -> str:
@@ -247,9 +247,9 @@ parsed_{s} AS (
 typed_{s} AS (
     SELECT *,
            CASE WHEN {a} IS NULL OR norm = '' THEN 'null'
-                WHEN regexp_full_match(norm, '-?[0-9]+(\.[0-9]+)?') AND TRY_CAST(norm AS DECIMAL(25,6)) IS NOT NULL THEN 'valid'
+                WHEN regexp_full_match(norm, '-?[0-9]+(\.[0-9]+)?') AND TRY_CAST(norm AS DECIMAL(21,6)) IS NOT NULL THEN 'valid'
                 ELSE 'invalid' END AS status,
-           CASE WHEN regexp_full_match(norm, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(norm AS DECIMAL(25,6)) END AS usd,
+           CASE WHEN regexp_full_match(norm, '-?[0-9]+(\.[0-9]+)?') THEN TRY_CAST(norm AS DECIMAL(21,6)) END AS usd,
            CASE WHEN strpos(fonte_recursos, ' - ') > 0 THEN left(fonte_recursos, strpos(fonte_recursos, ' - ') - 1)
                 ELSE fonte_recursos END AS id_fonte_recurso,
            CASE WHEN strpos(fonte_recursos, ' - ') > 0 THEN substr(fonte_recursos, strpos(fonte_recursos, ' - ') + 3) END

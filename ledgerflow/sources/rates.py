@@ -39,6 +39,8 @@ def classify_responses(responses: DataFrame, field: str = "bid") -> DataFrame:
     quotes = F.try_variant_get(body, "$", "array<variant>")
     last = F.try_element_at(quotes, F.lit(-1))
     raw_bid = F.try_variant_get(last, f"$.{field}", "string")
+    # The service quotes prices as JSON text; a JSON number is not its format.
+    is_text = F.schema_of_variant(F.try_variant_get(last, f"$.{field}", "variant")) == "STRING"
     bid = strip_white_space(raw_bid)
     value = F.when(bid.rlike(DECIMAL_TEXT), F.round(bid.try_cast(DecimalType(38, 18)), 6).try_cast(RATE_TYPE))
     reason = (
@@ -47,7 +49,7 @@ def classify_responses(responses: DataFrame, field: str = "bid") -> DataFrame:
         .when(quotes.isNull(), F.lit(NOT_ARRAY))
         .when(F.size(quotes) == 0, F.lit(EMPTY_ARRAY))
         .when(bid.isNull() | (bid == ""), F.lit(MISSING_BID))
-        .when(value.isNull(), F.lit(BAD_BID))
+        .when(value.isNull() | ~is_text, F.lit(BAD_BID))
     )
     return responses.withColumn("reason", reason).withColumn(
         "rate", F.when(F.col("reason").isNull(), value)

@@ -62,6 +62,7 @@ LEDGERS = (EXPENSES, REVENUES)
 
 EXPORT_FILES = "export_files"
 RATE_RESPONSES = "rate_responses"
+CSV_FILES = "csv_files"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

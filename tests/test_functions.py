@@ -141,6 +141,7 @@ ANSWERS = [
     (10, "USD-BRL", 200, _answer('"abc"'), "bad_bid", None),
     (11, "USD-BRL", 200, _answer('"5,19"'), "bad_bid", None),
     (12, "USD-BRL", 500, _answer('"5.0"'), "http_error", None),
+    (13, "USD-BRL", 200, _answer("5.1945"), "bad_bid", None),
 ]
 
 

@@ -38,7 +38,7 @@ def brazilian(value: Decimal, pad: str) -> str:
     return pad + text + pad
 
 
-amounts = st.decimals(min_value=Decimal("-1e15"), max_value=Decimal("1e15"), places=6, allow_nan=False)
+amounts = st.decimals(min_value=Decimal("-999999999999999"), max_value=Decimal("999999999999999"), places=6, allow_nan=False)
 pads = st.sampled_from(["", " ", "\t", "\xa0", "  ", "　"])
 
 
