@@ -78,13 +78,13 @@ def head_lines(lines: DataFrame, n: int) -> DataFrame:
 def tail_lines(lines: DataFrame, n: int) -> DataFrame:
     """Each file's n lines with the highest line_no.
 
-    The per-file limit runs on distinct keys, where Spark applies it partially
-    before the shuffle, so a large file sends at most n keys per task.
+    Copies of a line share a dense rank, so they need not be removed first, and
+    Spark applies the per-file limit before the shuffle: a large file sends at
+    most n keys, with their copies, per task.
     """
-    keys = lines.select(*KEY).distinct()
-    last = keys.withColumn(
-        "__rn", F.row_number().over(Window.partitionBy("file_id").orderBy(F.col("line_no").desc()))
-    ).where(F.col("__rn") <= n).drop("__rn")
+    last = lines.select(*KEY).withColumn(
+        "__rank", F.dense_rank().over(Window.partitionBy("file_id").orderBy(F.col("line_no").desc()))
+    ).where(F.col("__rank") <= n).drop("__rank")
     return distinct_lines(lines.join(last, KEY, "left_semi"))
 
 
