@@ -1,19 +1,23 @@
 """Mixing sources to target sizes by entropy balancing.
 
 Every document gets a rate, how often the mix takes it on average. Among all rates that
-give each source its target number of words and keep its mean document length, entropy
-balancing picks those closest to equal treatment. They have the form
+give each source its target number of words, entropy balancing picks those closest to
+treating all documents alike. They have the form
 
-    rate = limit / (1 + exp(-(a + b * (size / mean size - 1)))),
+    rate = limit / (1 + exp(-(usual + tilt * size / mean size))),
 
-an exponential tilt of the odds, with two numbers a and b per source. These solve a convex
-dual problem by Newton's method: each iteration sums gradient and curvature over a histogram
-of document sizes, which is all the rates depend on. Rates are then rounded to whole copies
-so that each source meets its target closely.
+where ``usual`` stands for the rate of a document in a mix without targets, and each source
+has a tilt, zero if its target is met without one. A source that must shrink so gives up its
+long documents first, which leaves more different documents in the mix; one that must grow
+repeats them first. The tilts solve a convex dual problem by Newton's method: each iteration
+sums gradient and curvature over a histogram of document sizes, which is all the rates depend
+on. Rates are then rounded to whole copies so that each source meets its target closely.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -50,55 +54,55 @@ def source_targets(cells: DataFrame, weights: tuple[int, ...], share: float, lim
     return leveled.select("source", "source_size", "docs", target.cast("double").alias("target"))
 
 
-def rate(limit: float) -> Column:
-    return limit / (1 + F.exp(-(F.col("a") + F.col("b") * (F.col("size") / F.col("mean_size") - 1))))
-
+def rate(share: float, limit: float) -> Column:
+    """Copies to take of a document on average; an infinite tilt takes all documents ``limit`` times."""
+    usual = math.log(share / (limit - share)) if share < limit else 0.0  # else every source is at its limit
+    return limit / (1 + F.exp(-(usual + F.col("tilt") * F.col("size") / F.col("mean_size"))))
 
-def _bounded(step: Column) -> Column:
-    return F.greatest(F.lit(-2.0), F.least(F.lit(2.0), step))
 
+def balance(cells: DataFrame, targets: DataFrame, share: float, limit: float, tolerance: float = 1e-5) -> DataFrame:
+    """The solution of the dual problem: ``of_source, mean_size, tilt`` per source with words.
 
-def balance(cells: DataFrame, targets: DataFrame, limit: float, tolerance: float = 1e-6) -> DataFrame:
-    """The solution of the dual problem: ``of_source, mean_size, a, b`` per source with words.
-
-    The part of a source to take is kept a ten-thousandth below the limit, where a would be infinite.
+    A Newton step that leaves the interval known to hold the solution is replaced by halving that
+    interval, so the iterations always end. Sums are exact decimals, so reruns agree.
     """
-    part = F.least(F.col("target") / F.col("source_size") / limit, F.lit(1 - 1e-4))
+    part = F.col("target") / F.col("source_size") / limit
+    full = F.col("part") > 1 - tolerance
+    none = F.lit(None).cast("double")
     current = staged(
-        targets.where("source_size > 0 and target > 0").select(
-            F.col("source").alias("of_source"), "docs", part.alias("part"),
-            (F.col("source_size") / F.col("docs")).alias("mean_size"), F.lit(0.0).alias("a"), F.lit(0.0).alias("b"),
-        ),
-        "mix-sources",
+        targets.where("source_size > 0 and target > 0")
+        .select(F.col("source").alias("of_source"), "source_size", (F.col("source_size") / F.col("docs")).alias("mean_size"), part.alias("part"))
+        .withColumns({"tilt": F.when(full, float("inf")).otherwise(0.0), "low": none, "high": none}),
+        "mix-tilts",
     )
-    z = F.col("size") / F.col("mean_size") - 1
-    p = rate(1.0)
-    curve = p * (1 - p)
+    taken = rate(share, limit) / limit
+    words = F.col("n") * F.col("size")
+    slope = taken * (1 - taken) * F.col("size") / F.col("mean_size")
+    step = F.col("gap") / F.greatest("slope", F.lit(1e-12))
+    longest = 2 + 2 * F.abs("tilt")
+    newton = F.col("tilt") + F.greatest(-longest, F.least(longest, step))
+    outside = F.coalesce(newton <= F.col("low"), F.lit(False)) | F.coalesce(newton >= F.col("high"), F.lit(False))
+    solved = current.where(full)
+    current = current.where(~full)
     while True:
-        # Gradient and Hessian of the dual; the mean of z over a source's documents is 0.
         sums = (
-            cells.join(current, F.col("source").eqNullSafe(F.col("of_source")))
-            .groupBy("of_source", "docs", "part", "mean_size", "a", "b")
-            .agg(
-                *[
-                    (F.sum(F.col("n") * x) / F.col("docs")).alias(name)
-                    for name, x in {"p": p, "pz": p * z, "h": curve, "hz": curve * z, "hzz": curve * z * z}.items()
-                ]
-            )
+            cells.where("size > 0").join(current, F.col("source").eqNullSafe(F.col("of_source")))
+            .groupBy(*current.columns)
+            .agg(*[F.sum((words * x).cast("decimal(38,10)")).cast("double").alias(name) for name, x in {"taken": taken, "slope": slope}.items()])
+            .withColumn("gap", F.col("part") - F.col("taken") / F.col("source_size"))
+            .withColumn("slope", F.col("slope") / F.col("source_size"))
+        )
+        bounded = sums.withColumns(
+            {
+                "low": F.when(F.col("gap") > 0, F.col("tilt")).otherwise(F.col("low")),
+                "high": F.when(F.col("gap") > 0, F.col("high")).otherwise(F.col("tilt")),
+            }
         )
-        gap, gap_z = F.col("part") - F.col("p"), -F.col("pz")
-        det = F.col("h") * F.col("hzz") - F.col("hz") * F.col("hz")
-        flat = det <= 1e-12 * F.col("h") * F.col("h")  # all documents are of one size
-        step_a = F.when(flat, gap / F.col("h")).otherwise((F.col("hzz") * gap - F.col("hz") * gap_z) / det)
-        step_b = F.when(flat, 0.0).otherwise((F.col("h") * gap_z - F.col("hz") * gap) / det)
-        current = sums.select(
-            "of_source", "docs", "part", "mean_size",
-            (F.col("a") + _bounded(step_a)).alias("a"), (F.col("b") + _bounded(step_b)).alias("b"),
-            F.greatest(F.abs(gap), F.abs(gap_z)).alias("gap"),
-        ).checkpoint(eager=True)
-        if (current.agg(F.max("gap")).first()[0] or 0.0) < tolerance:
-            return current.select("of_source", "mean_size", F.round("a", 9).alias("a"), F.round("b", 9).alias("b"))
-        current = current.drop("gap")
+        tilt = F.when(F.abs("gap") < tolerance, F.col("tilt")).when(outside, (F.col("low") + F.col("high")) / 2).otherwise(newton)
+        stepped = staged(bounded.withColumn("tilt", tilt), "mix-tilts")
+        current = stepped.select(*current.columns)
+        if (stepped.agg(F.max(F.abs("gap"))).first()[0] or 0.0) < tolerance:
+            return current.unionByName(solved).select("of_source", "mean_size", "tilt")
 
 
 def cell_copies(cells: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
@@ -154,12 +158,12 @@ def mix(
     sized = docs.select("source", "size", "doc_id", "text_key")
     cells = staged(sized.groupBy("source", "size").agg(F.count("*").alias("n")), "mix-sizes")
     targets = staged(source_targets(cells, weights, share, limit), "mix-targets")
-    solved = staged(balance(cells, targets, limit), "mix-rates")
+    solved = staged(balance(cells, targets, share, limit), "mix-rates")
     # Cells of very many documents are cut into slices, so that no task ranks more than a slice.
     slices = F.ceil(F.col("n") / CELL_DOCS)
     rated = cells.join(solved, F.col("source").eqNullSafe(F.col("of_source")), "left").select(
         F.col("source").alias("of_source"), F.col("size").alias("of_size"), slices.alias("slices"),
-        F.when(F.col("size") > 0, F.coalesce(rate(limit), F.lit(0.0))).otherwise(0.0).alias("rate"),
+        F.when(F.col("size") > 0, F.coalesce(rate(share, limit), F.lit(0.0))).otherwise(0.0).alias("rate"),
     )
     same_cell = F.col("source").eqNullSafe(F.col("of_source")) & (F.col("size") == F.col("of_size"))
     spread = F.xxhash64("doc_id", "text_key")

@@ -175,6 +175,24 @@ def test_mix_meets_targets_within_the_limit(corpus):
     assert Counter(rows) == Counter(source_mix.mix(sized).collect())
 
 
+def test_mix_rates_are_tilted_by_size_and_meet_the_targets(spark):
+    sizes = [(s, n, 3) for s in ("down", "up", None) for n in (1, 10, 100, 1000)] + [("full", 7, 2), ("down", 0, 5)]
+    cells = spark.createDataFrame(sizes, "source string, size long, n long")
+    wanted = {"down": 0.2, "up": 1.9, None: 1.5, "full": 2.0}
+    words = {s: sum(x * n for t, x, n in sizes if t == s) for s in wanted}
+    docs = {s: sum(n for t, _, n in sizes if t == s) for s in wanted}
+    targets = spark.createDataFrame(
+        [(s, words[s], docs[s], w * words[s]) for s, w in wanted.items()], "source string, source_size long, docs long, target double"
+    )
+    tilts = {r.of_source: (r.mean_size, r.tilt) for r in source_mix.balance(cells, targets, 1.5, 2).collect()}
+    for source, share in wanted.items():
+        mean, tilt = tilts[source]
+        odds = {x: np.log(3) + tilt * x / mean for t, x, _ in sizes if t == source and x}
+        taken = sum(2 / (1 + np.exp(-odds[x])) * x * n for t, x, n in sizes if t == source and x)
+        assert taken == pytest.approx(share * words[source], rel=1e-4)
+    assert tilts["down"][1] < 0 < tilts["up"][1] and abs(tilts[None][1]) < 1e-4
+
+
 def test_boilerplate_is_relative_to_the_site(spark):
     rows = [(i, f"Menu of a\nbody {i}\nshared" if i < 20 else f"body {i}\n shared", "a" if i < 20 else None) for i in range(60)]
     rows += [(60, "rare\nMenu of a", None), (61, None, "a"), (62, "", "a")]
