@@ -186,13 +186,13 @@ class LayerStore:
         self._move(staging, target)
         return target
 
-    def append_by_key(self, df: DataFrame, layer: str, name: str, key_column: str, partition_by: str) -> None:
+    def append_by_key(self, df: DataFrame, layer: str, name: str, key_column: str, partition_by: str | None = None) -> None:
         """Append one batch per value of ``key_column``, all written by a single job.
 
         Each batch replaces an earlier one of its key. ``key_column`` itself is not stored.
         """
         staging = f"{self.table_path(layer, name)}/_staging-{uuid.uuid4().hex}"
-        df.write.partitionBy(key_column, partition_by).parquet(staging)
+        df.write.partitionBy(key_column, *([partition_by] if partition_by else [])).parquet(staging)
         added = self._added_path(layer, name, self._newest(layer, name))
         versions = self._versions(added)
         for folder in self._children(staging, f"{key_column}="):
