@@ -202,6 +202,27 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert got[60] == ("rare\nMenu of a", 0) and got[61] == (None, 0) and got[62] == ("", 0) and len(got) == 63
 
 
+def test_rare_headers_go_and_ordinary_lines_stay(spark):
+    rng, rows = random.Random(9), []
+    for i in range(1000):
+        lines = [prose(rng, 8) for _ in range(7)]
+        if i % 25 == 0:
+            lines[3] = "And so."  # on 4% of the pages, amid the text
+        if i % 50 == 1:
+            lines[:0] = ["Home", "News", "Contact"]
+        if i % 25 == 2:
+            lines.append("All rights reserved.")
+        if i % 80 == 3:
+            lines.insert(0, "Printed from the archive")
+        rows.append((i, "\n".join(lines), "a"))
+    article = [prose(rng, 8) for _ in range(9)]
+    rows += [(1000 + i, "\n".join([*article[:4], f"changed {i}", *article[5:]]), "a") for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    dropped = {r.doc_id: r.dropped_lines for r in site_lines.drop_boilerplate(docs).collect()}
+    expected = {i: 3 * (i % 50 == 1) + (i % 25 == 2) + (i % 80 == 3) for i in range(1000)}
+    assert dropped == expected | {1000 + i: 0 for i in range(30)}
+
+
 def test_rule_counts_and_certified_cutoffs(spark, corpus):
     for r in quality_rules.count_measures(corpus.where("doc_id = 304")).collect():
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (4, 17, 0)
