@@ -2,16 +2,16 @@
 
 Every document gets a rate, how often the mix takes it on average. Among all rates that
 give each source its target number of words, entropy balancing picks those closest to
-treating all documents alike. They have the form
+treating all words alike: a document's entropy counts as often as it has words. The rates
+have the form
 
-    rate = limit / (1 + exp(-(usual + tilt * size / mean size))),
+    rate = limit / (1 + exp(-(usual + tilt))),
 
 where ``usual`` stands for the rate of a document in a mix without targets, and each source
-has a tilt, zero if its target is met without one. A source that must shrink so gives up its
-long documents first, which leaves more different documents in the mix; one that must grow
-repeats them first. The tilts solve a convex dual problem by Newton's method: each iteration
-sums gradient and curvature over a histogram of document sizes, which is all the rates depend
-on. Rates are then rounded to whole copies so that each source meets its target closely.
+has a tilt, zero if its target is met without one. So documents of every length are taken
+equally often within a source, and a source that must shrink keeps its long texts in
+proportion. The tilts solve a convex dual problem by Newton's method. Rates are then rounded
+to whole copies so that each source meets its target closely.
 """
 
 from __future__ import annotations
@@ -28,15 +28,13 @@ CELL_DOCS = 5_000
 
 
 def source_targets(cells: DataFrame, weights: tuple[int, ...], share: float, limit: float) -> DataFrame:
-    """``source, source_size, docs, target``: the words each source should give.
+    """``source, source_size, target``: the words each source should give.
 
     ``cells`` is a histogram ``source, size, n``. Sources in code point order, null last, weigh
     ``weights`` in turn and share ``share`` of all words. No target exceeds ``limit`` times its
     source's size; what is above goes to the others by weight.
     """
-    sources = cells.groupBy("source").agg(
-        F.sum(F.col("size") * F.col("n")).alias("source_size"), F.sum("n").alias("docs")
-    )
+    sources = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     # These windows run over one row per source.
     turn = (F.row_number().over(Window.orderBy(F.col("source").isNull(), "source")) - 1) % len(weights)
     weighed = sources.withColumn("weight", F.get(F.array(*[F.lit(float(w)) for w in weights]), turn))
@@ -51,58 +49,51 @@ def source_targets(cells: DataFrame, weights: tuple[int, ...], share: float, lim
     ).over(after)
     leveled = weighed.withColumn("level", level)
     target = F.least(F.col("most"), F.max("level").over(everything) * F.col("weight"))
-    return leveled.select("source", "source_size", "docs", target.cast("double").alias("target"))
+    return leveled.select("source", "source_size", target.cast("double").alias("target"))
 
 
 def rate(share: float, limit: float) -> Column:
     """Copies to take of a document on average; an infinite tilt takes all documents ``limit`` times."""
     usual = math.log(share / (limit - share)) if share < limit else 0.0  # else every source is at its limit
-    return limit / (1 + F.exp(-(usual + F.col("tilt") * F.col("size") / F.col("mean_size"))))
+    return limit / (1 + F.exp(-(usual + F.col("tilt"))))
 
 
-def balance(cells: DataFrame, targets: DataFrame, share: float, limit: float, tolerance: float = 1e-5) -> DataFrame:
-    """The solution of the dual problem: ``of_source, mean_size, tilt`` per source with words.
+def balance(targets: DataFrame, share: float, limit: float, tolerance: float = 1e-5) -> DataFrame:
+    """The solution of the dual problem: ``of_source, tilt`` per source with words.
 
     A Newton step that leaves the interval known to hold the solution is replaced by halving that
-    interval, so the iterations always end. Sums are exact decimals, so reruns agree.
+    interval, so the iterations always end.
     """
-    part = F.col("target") / F.col("source_size") / limit
     full = F.col("part") > 1 - tolerance
     none = F.lit(None).cast("double")
     current = staged(
         targets.where("source_size > 0 and target > 0")
-        .select(F.col("source").alias("of_source"), "source_size", (F.col("source_size") / F.col("docs")).alias("mean_size"), part.alias("part"))
+        .select(F.col("source").alias("of_source"), (F.col("target") / F.col("source_size") / limit).alias("part"))
         .withColumns({"tilt": F.when(full, float("inf")).otherwise(0.0), "low": none, "high": none}),
         "mix-tilts",
     )
     taken = rate(share, limit) / limit
-    words = F.col("n") * F.col("size")
-    slope = taken * (1 - taken) * F.col("size") / F.col("mean_size")
-    step = F.col("gap") / F.greatest("slope", F.lit(1e-12))
+    # Gradient and curvature of a source are these times its words, which cancel out in the step.
+    gap, slope = F.col("part") - taken, taken * (1 - taken)
     longest = 2 + 2 * F.abs("tilt")
-    newton = F.col("tilt") + F.greatest(-longest, F.least(longest, step))
+    newton = F.col("tilt") + F.greatest(-longest, F.least(longest, F.col("gap") / F.greatest("slope", F.lit(1e-12))))
     outside = F.coalesce(newton <= F.col("low"), F.lit(False)) | F.coalesce(newton >= F.col("high"), F.lit(False))
+    # A small part is met as closely, in proportion, as a large one.
+    met = F.abs("gap") < tolerance * F.col("part")
     solved = current.where(full)
     current = current.where(~full)
     while True:
-        sums = (
-            cells.where("size > 0").join(current, F.col("source").eqNullSafe(F.col("of_source")))
-            .groupBy(*current.columns)
-            .agg(*[F.sum((words * x).cast("decimal(38,10)")).cast("double").alias(name) for name, x in {"taken": taken, "slope": slope}.items()])
-            .withColumn("gap", F.col("part") - F.col("taken") / F.col("source_size"))
-            .withColumn("slope", F.col("slope") / F.col("source_size"))
-        )
-        bounded = sums.withColumns(
+        bounded = current.withColumns({"gap": gap, "slope": slope}).withColumns(
             {
                 "low": F.when(F.col("gap") > 0, F.col("tilt")).otherwise(F.col("low")),
                 "high": F.when(F.col("gap") > 0, F.col("high")).otherwise(F.col("tilt")),
             }
         )
-        tilt = F.when(F.abs("gap") < tolerance, F.col("tilt")).when(outside, (F.col("low") + F.col("high")) / 2).otherwise(newton)
-        stepped = staged(bounded.withColumn("tilt", tilt), "mix-tilts")
+        tilt = F.when(met, F.col("tilt")).when(outside, (F.col("low") + F.col("high")) / 2).otherwise(newton)
+        stepped = staged(bounded.withColumns({"met": met, "tilt": tilt}), "mix-tilts")
         current = stepped.select(*current.columns)
-        if (stepped.agg(F.max(F.abs("gap"))).first()[0] or 0.0) < tolerance:
-            return current.unionByName(solved).select("of_source", "mean_size", "tilt")
+        if stepped.where("not met").isEmpty():
+            return current.unionByName(solved).select("of_source", "tilt")
 
 
 def cell_copies(cells: DataFrame, targets: DataFrame, limit: int) -> DataFrame:
@@ -158,7 +149,7 @@ def mix(
     sized = docs.select("source", "size", "doc_id", "text_key")
     cells = staged(sized.groupBy("source", "size").agg(F.count("*").alias("n")), "mix-sizes")
     targets = staged(source_targets(cells, weights, share, limit), "mix-targets")
-    solved = staged(balance(cells, targets, share, limit), "mix-rates")
+    solved = staged(balance(targets, share, limit), "mix-rates")
     # Cells of very many documents are cut into slices, so that no task ranks more than a slice.
     slices = F.ceil(F.col("n") / CELL_DOCS)
     rated = cells.join(solved, F.col("source").eqNullSafe(F.col("of_source")), "left").select(

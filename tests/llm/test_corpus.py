@@ -175,22 +175,27 @@ def test_mix_meets_targets_within_the_limit(corpus):
     assert Counter(rows) == Counter(source_mix.mix(sized).collect())
 
 
-def test_mix_rates_are_tilted_by_size_and_meet_the_targets(spark):
-    sizes = [(s, n, 3) for s in ("down", "up", None) for n in (1, 10, 100, 1000)] + [("full", 7, 2), ("down", 0, 5)]
-    cells = spark.createDataFrame(sizes, "source string, size long, n long")
+def test_mix_rates_are_tilted_by_source_and_meet_the_targets(spark):
+    words = {"down": 3333, "up": 3333, None: 3333, "full": 14}
     wanted = {"down": 0.2, "up": 1.9, None: 1.5, "full": 2.0}
-    words = {s: sum(x * n for t, x, n in sizes if t == s) for s in wanted}
-    docs = {s: sum(n for t, _, n in sizes if t == s) for s in wanted}
     targets = spark.createDataFrame(
-        [(s, words[s], docs[s], w * words[s]) for s, w in wanted.items()], "source string, source_size long, docs long, target double"
+        [(s, words[s], w * words[s]) for s, w in wanted.items()], "source string, source_size long, target double"
     )
-    tilts = {r.of_source: (r.mean_size, r.tilt) for r in source_mix.balance(cells, targets, 1.5, 2).collect()}
+    tilts = {r.of_source: r.tilt for r in source_mix.balance(targets, 1.5, 2).collect()}
     for source, share in wanted.items():
-        mean, tilt = tilts[source]
-        odds = {x: np.log(3) + tilt * x / mean for t, x, _ in sizes if t == source and x}
-        taken = sum(2 / (1 + np.exp(-odds[x])) * x * n for t, x, n in sizes if t == source and x)
+        taken = 2 / (1 + np.exp(-(np.log(3) + tilts[source]))) * words[source]
         assert taken == pytest.approx(share * words[source], rel=1e-4)
-    assert tilts["down"][1] < 0 < tilts["up"][1] and abs(tilts[None][1]) < 1e-4
+    assert tilts["down"] < 0 < tilts["up"] and abs(tilts[None]) < 1e-4
+
+
+def test_mix_takes_long_documents_as_often_as_short_ones(spark):
+    rows = [(i, f"s{i % 3}", 2000 + i if i % 30 < 3 else 50 + i % 100, i) for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, text_key long")
+    mixed = source_mix.mix(docs).toPandas()
+    for _, own in mixed.groupby("source"):
+        due = own["target"].iloc[0] / own["source_size"].iloc[0]
+        for part in (own[own["size"] >= 2000], own[own["size"] < 2000]):
+            assert part["copies"].mean() == pytest.approx(due, abs=0.05)
 
 
 def test_boilerplate_is_relative_to_the_site(spark):
