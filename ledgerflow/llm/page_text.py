@@ -30,12 +30,15 @@ from ledgerflow.llm.text_arrays import slices
 
 SAMPLE_PAGES = 400
 PATH_BUCKETS, WORD_BUCKETS, HIDDEN = 512, 64, 16
+#: The rest of a tag up to its end. A quote opens a value only after "=", elsewhere it is a stray character.
+_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+"""
 _TOKEN = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|title)\b.*?(?:</\1\s*>|\Z)"""
-    r"""|<[!?/a-z](?:[^>"']++|"[^"]*+"|'[^']*+')*+>?|[^<]++|<""",
+    r"<!--.*?(?:-->|\Z)"
+    rf"|<(script|style|noscript|template|svg|iframe|object|title)(?=[\s/>]){_REST}(?:(?<=/)>|>.*?(?:</\1\s*>|\Z))"
+    rf"|<[!?/a-z]{_REST}>?|[^<]++|<",
     re.S | re.I,
 )
-_NAME = re.compile(r"<(/?)([a-z][a-z0-9]*)", re.I)
+_NAME = re.compile(r"<(/?)([a-z][^\s/>]*)", re.I)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 #: Elements that don't break the text they stand in.
 INLINE = set(

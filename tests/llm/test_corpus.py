@@ -304,6 +304,20 @@ def test_page_text_on_unseen_pages():
     assert model.texts([None, "", "<br>"]) == ["", "", ""]
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<svg class='i'/>", "<svg viewBox='0 0 1 1' />", "<svg-icon></svg-icon>", "<title-bar>", "<object-view a=1></object-view>",
+        """<img alt="12" screen">""", "<img alt='it's here'>", "<img alt=5' width=3>", "<img src=/a?b=\"c>", "<a-b></a-b>",
+        "<svg><path d='M0'/><text>hidden</text></svg>", "<script>if (a<b) '</p>'</script>", "<img alt='a > b'>", '<img alt = "<p>hidden</p>">',
+    ],
+)
+def test_markup_takes_no_text_along(markup):
+    html = f"<p>one {markup} two</p><p class=\"x\">three</p><svg></svg><p title='y'>four</p>"
+    assert " ".join(b[1] for b in page_text.blocks(html)) == "one two three four"
+    assert all(b[2] == 0 for b in page_text.blocks(html))
+
+
 # -- empty tables ----------------------------------------------------------------------------------
 
 
