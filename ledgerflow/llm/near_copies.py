@@ -11,7 +11,8 @@ found with the recall asked for. Every candidate is then checked on its full n-g
 
 Equal sets are collapsed before anything is compared. A pair is counted in one node only,
 the least of those it meets in, so links are counted without listing pairs. Large nodes
-are compared in tiles, so no task holds a whole group of copies.
+are compared in tiles of a bounded number of texts, and a tile slice by slice, so the
+memory of a task doesn't grow with a group of copies.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ from ledgerflow.operators.graph import connected_components
 
 SKETCH = 64
 NODE_TEXTS = 256
-BLOCK_TEXTS = 512
-MOST_BLOCKS = 32
+#: Texts per block of a large node. Up to SMALL_BLOCKS blocks are small; then blocks grow to the
+#: larger size, which spares copies of the texts, and from there on their number grows.
+BLOCK_TEXTS, MOST_BLOCK_TEXTS = 512, 2048
+SMALL_BLOCKS = 32
+SLICE_PAIRS = 200_000
 _SEEDS = np.random.default_rng(11).integers(1, 2**63, SKETCH, dtype=np.uint64) | np.uint64(1)
 _PLACES = np.random.default_rng(12).integers(1, 2**63, 64, dtype=np.uint64) | np.uint64(1)
 
@@ -140,7 +144,8 @@ def bucket_texts(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
 
 def tiles(texts: DataFrame) -> DataFrame:
     """Deal each node's texts into tiles that together bring every two of its texts together once."""
-    blocks = F.least(F.lit(MOST_BLOCKS), F.ceil(F.col("size") / BLOCK_TEXTS)).cast("int")
+    small = F.least(F.lit(SMALL_BLOCKS), F.ceil(F.col("size") / BLOCK_TEXTS))
+    blocks = F.greatest(small, F.ceil(F.col("size") / MOST_BLOCK_TEXTS)).cast("int")
     blocks = F.when(F.col("size") <= NODE_TEXTS, F.lit(1)).otherwise(blocks)
     return (
         texts.withColumn("blocks", blocks)
@@ -148,7 +153,7 @@ def tiles(texts: DataFrame) -> DataFrame:
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .select(
             "node", "set_id", "block",
-            (F.least("block", "other") * MOST_BLOCKS + F.greatest("block", "other")).alias("tile"),
+            (F.least("block", "other") * F.lit(2**32) + F.greatest("block", "other")).alias("tile"),
         )
     )
 
@@ -171,9 +176,9 @@ def whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def candidate_pairs(rows: pd.DataFrame, least_equal: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows of one tile with similar sketches that meet in no lesser node."""
+    """Pairs of rows of one tile with similar sketches that meet in no lesser node, in slices."""
     node, tile, block = (rows[c].to_numpy() for c in ("node", "tile", "block"))
-    same_block = tile // MOST_BLOCKS == tile % MOST_BLOCKS
+    same_block = tile >> 32 == tile % 2**32
     sketches = np.stack(rows["sketch"].to_numpy())
     most = max(map(len, rows["nodes"]))
     nodes = np.stack([np.pad(x, (0, most - len(x)), constant_values=x[0]) for x in rows["nodes"]])
@@ -183,7 +188,7 @@ def candidate_pairs(rows: pd.DataFrame, least_equal: int) -> Iterator[tuple[np.n
     edges = np.r_[0, np.cumsum(partners)]
     a = 0
     while a < len(rows):
-        b = max(a + 1, int(np.searchsorted(edges, edges[a] + 200_000, "right")) - 1)
+        b = max(a + 1, int(np.searchsorted(edges, edges[a] + SLICE_PAIRS, "right")) - 1)
         n = partners[a:b]
         i = np.repeat(np.arange(a, b), n)
         j = i + 1 + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
@@ -199,21 +204,33 @@ def candidate_pairs(rows: pd.DataFrame, least_equal: int) -> Iterator[tuple[np.n
         a = b
 
 
-def shared_grams(grams: list[np.ndarray]) -> np.ndarray:
-    """How many n-grams each two of the sets share."""
+def shared_grams(grams: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many n-grams each of the sets at ``left`` shares with each of those at ``right``."""
     values, column = np.unique(np.concatenate(grams), return_inverse=True)
     row = np.repeat(np.arange(len(grams)), [len(g) for g in grams])
     order = np.argsort(column, kind="stable")
     row, column = row[order], column[order]
-    shared = np.zeros((len(grams), len(grams)))
-    for at in range(0, len(values), 8192):
-        a, b = np.searchsorted(column, [at, at + 8192])
-        part = np.zeros((len(grams), min(8192, len(values) - at)), dtype=np.float32)
+    shared = np.zeros((len(left), len(right)))
+    width = max(256, min(8192, 2**23 // len(grams)))
+    for at in range(0, len(values), width):
+        a, b = np.searchsorted(column, [at, at + width])
+        part = np.zeros((len(grams), min(width, len(values) - at)), dtype=np.float32)
         part[row[a:b], column[a:b] - at] = 1
-        shared += part @ part.T
+        shared += part[left] @ part[right].T
     return shared
 
 
+def join_roots(root: np.ndarray, x: np.ndarray, y: np.ndarray) -> None:
+    """Give the components of each linked pair one root, the least; ``root`` holds that of every row."""
+    while (root[x] != root[y]).any():
+        a, b = root[x], root[y]
+        least = np.minimum(a, b)
+        np.minimum.at(root, a, least)
+        np.minimum.at(root, b, least)
+        while (root[root] != root).any():
+            root[:] = root[root]
+
+
 def links(rows: pd.DataFrame, threshold: float, least_equal: int) -> pd.DataFrame:
     """For each text of each tile its number of links there and a text of its local component."""
     weight, count = rows["copies"].to_numpy(), np.zeros(len(rows), dtype=np.int64)
@@ -221,21 +238,18 @@ def links(rows: pd.DataFrame, threshold: float, least_equal: int) -> pd.DataFram
     grams = [np.unique(np.frombuffer(g, dtype="<u4")) for g in rows["grams"]]
     sizes = np.array([len(g) for g in grams])
     tile = np.cumsum(np.r_[0, (np.diff(rows["node"]) != 0) | (np.diff(rows["tile"]) != 0)])
-    pairs = [np.concatenate(x) for x in zip(*candidate_pairs(rows, least_equal))]
-    i, j = pairs
-    edges = np.searchsorted(tile[i], np.unique(tile[i]))
-    for a, b in zip(edges, np.r_[edges[1:], len(i)]):
-        x, y = i[a:b], j[a:b]
-        own = np.unique(np.r_[x, y])
-        shared = shared_grams([grams[k] for k in own])[np.searchsorted(own, x), np.searchsorted(own, y)]
-        similar = shared >= threshold * (sizes[x] + sizes[y] - shared) - 1e-9
-        x, y = x[similar], y[similar]
-        np.add.at(count, x, weight[y])
-        np.add.at(count, y, weight[x])
-        while len(x) and (root[x] != root[y]).any():  # the least row number spreads along the links
-            least = np.minimum(root[x], root[y])
-            np.minimum.at(root, x, least)
-            np.minimum.at(root, y, least)
+    for i, j in candidate_pairs(rows, least_equal):
+        edges = np.searchsorted(tile[i], np.unique(tile[i]))
+        for a, b in zip(edges, np.r_[edges[1:], len(i)]):
+            x, y = i[a:b], j[a:b]
+            own, left, right = np.unique(np.r_[x, y]), np.unique(x), np.unique(y)
+            shared = shared_grams([grams[k] for k in own], np.searchsorted(own, left), np.searchsorted(own, right))
+            shared = shared[np.searchsorted(left, x), np.searchsorted(right, y)]
+            similar = shared >= threshold * (sizes[x] + sizes[y] - shared) - 1e-9
+            x, y = x[similar], y[similar]
+            np.add.at(count, x, weight[y])
+            np.add.at(count, y, weight[x])
+            join_roots(root, x, y)
     out = pd.DataFrame({"set_id": rows["set_id"], "links": count, "linked": rows["set_id"].to_numpy()[root]})
     return out[count > 0]
 
@@ -275,11 +289,13 @@ def near_copy_classes(docs: DataFrame, threshold: float = 0.8, words: int = 5, r
     dealt = tiles(texts)
 
     def meets(rows: pd.DataFrame) -> pd.DataFrame:
-        used = np.unique(np.concatenate([np.r_[i, j] for i, j in candidate_pairs(rows, least_equal)]))
+        used = np.zeros(len(rows), dtype=bool)
+        for i, j in candidate_pairs(rows, least_equal):
+            used[i] = used[j] = True
         return rows.loc[used, ["node", "tile", "block", "set_id"]]
 
     paired = staged(
-        in_tiles(dealt.join(known, "set_id"), meets, "node long, tile int, block int, set_id binary"), "join-candidates"
+        in_tiles(dealt.join(known, "set_id"), meets, "node long, tile long, block int, set_id binary"), "join-candidates"
     )
     # Merged at every size, so that the plan and its shuffled bytes grow in proportion.
     grams = (

@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pandas as pd
 import pytest
 from tokenizers import Tokenizer
 
@@ -92,6 +93,33 @@ def test_large_group_of_copies_is_compared_in_tiles(spark):
     assert {(r.class_id, r.links) for r in near_copies.near_copy_classes(docs).collect()} == {(0, 699)}
 
 
+def test_tiles_stay_small_in_a_group_of_any_size(spark):
+    for size in (300, 20_000, 300_000, 5_000_000):
+        text = spark.createDataFrame([(7, size, b"a")], "node long, size long, set_id binary")
+        tiles = [r.tile for r in near_copies.tiles(text).collect()]
+        # A tile joins two blocks, and a text is in one tile with each block.
+        assert len(set(tiles)) == len(tiles) and 2 * size / len(tiles) <= 4096
+
+
+def test_slices_of_a_tile_give_the_same_links(monkeypatch):
+    rng = np.random.default_rng(10)
+    base = rng.integers(0, 2**32, (6, 100), dtype=np.uint32)
+    rows = []
+    for i in range(90):
+        grams = base[i % 6].copy()
+        grams[rng.integers(0, 100, i % 15)] = rng.integers(0, 2**32, i % 15, dtype=np.uint32)
+        rows.append((i // 45, 0, 0, bytes([i]), 1 + i % 2, grams.tobytes(), np.zeros(64, np.int32), np.array([i // 45])))
+    frame = pd.DataFrame(rows, columns=["node", "tile", "block", "set_id", "copies", "grams", "sketch", "nodes"])
+    sets = [set(np.frombuffer(g, "<u4")) for g in frame["grams"]]
+    linked = [[b for b in range(90) if a != b and a // 45 == b // 45 and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])] for a in range(90)]
+    for pairs in (200_000, 50, 1):
+        monkeypatch.setattr(near_copies, "SLICE_PAIRS", pairs)
+        found = near_copies.links(frame, 0.8, 0)
+        assert dict(zip(found["set_id"], found["links"])) == {bytes([a]): sum(1 + b % 2 for b in x) for a, x in enumerate(linked) if x}
+        least = {r.set_id[0]: r.linked[0] for r in found.itertuples()}
+        assert all(least[a] == least[b] for a, x in enumerate(linked) for b in x)
+
+
 # -- tokens ----------------------------------------------------------------------------------
 
 
