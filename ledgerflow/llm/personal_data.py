@@ -23,17 +23,20 @@ from ledgerflow.llm.staging import staged, table
 
 KINDS = ("email", "ip", "card", "phone")
 #: An email's local part may start where the email before it ended; other matches start at the first character
-#: that fits. Possessive repeats keep the search linear in the length of a text.
+#: that fits. Possessive repeats keep the search linear in the length of a text, and looking for a digit before
+#: looking back keeps it short where there are few.
 EMAIL = r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
-IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
-CARD = r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,}+"
+IP = r"(?=[0-9])(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
+CARD = r"(?=[0-9])(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){11,}+"
 PHONE = r"\+[0-9][ ().0-9-]+[0-9]"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
-#: Whatever may be an identifier: numbers with marks between digits, IPv6 addresses, emails with marks spelt out.
+#: Whatever may be an identifier: numbers with marks between digits, and in texts that hold the marks of
+#: MARKED also IPv6 addresses and emails with marks spelt out.
+NUMBER = r"(?=[+(0-9])(?<![A-Za-z0-9])(?<![0-9][ ().-]{1,3})[+(]{0,2}[0-9](?:[ ().-]{0,3}+[0-9]){3,}+"
+MARKED = r"@|[(\[]at[)\]]|:[0-9A-Fa-f]{0,4}:"
 POSSIBLE = (
     r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++(?:@| ?[(\[]at[)\]] ?)[A-Za-z0-9-]++(?:(?:\.| ?[(\[]dot[)\]] ?)[A-Za-z0-9-]++)*+"
-    r"|(?<![A-Za-z0-9:])(?:[0-9A-Fa-f]{0,4}:){3,7}[0-9A-Fa-f]{1,4}(?![A-Za-z0-9:])"
-    r"|(?<![A-Za-z0-9])(?<![0-9][ ().-]{1,3})[+(]{0,2}[0-9](?:[ ().-]{0,3}+[0-9]){3,}+"
+    rf"|(?<![A-Za-z0-9:])(?:[0-9A-Fa-f]{{0,4}}:){{3,7}}[0-9A-Fa-f]{{1,4}}(?![A-Za-z0-9:])|{NUMBER}"
 )
 CUE = r"(?:(?<!\p{L})(\p{L}++)\P{L}++)?(?<!\p{L})(\p{L}++)\P{L}*+\z"
 CHUNK = 1_000
@@ -73,25 +76,26 @@ VALID = {
 }
 
 
-def with_matches(rows: DataFrame, patterns: dict[str, str]) -> DataFrame:
-    """For each named pattern an array ``<name>``: the matches' ``value`` and ``end`` in ``text``.
+def with_matches(rows: DataFrame, name: str, pattern: str, where: Column) -> DataFrame:
+    """``rows`` with an array ``name`` of the matches in ``text``: ``value``, ``end`` and the text ``before`` each.
 
-    Matches are leftmost and don't overlap; ends count code points.
+    Matches are leftmost and don't overlap; ends count code points. Only texts ``where`` a match can be are searched.
     """
-    found, reach = {}, {}
-    for name, pattern in patterns.items():
-        found[f"{name}_values"] = F.regexp_extract_all("text", F.lit(pattern), F.lit(0))
-        found[f"{name}_gaps"] = F.transform(F.split("text", pattern, -1), F.length)  # what lies between the matches
-        reach[f"{name}_reach"] = F.zip_with(f"{name}_gaps", f"{name}_values", lambda gap, v: gap + F.coalesce(F.length(v), F.lit(0)))
-    rows = rows.withColumns(found).withColumns(reach)
-    return rows.withColumns(
-        {n: F.zip_with(f"{n}_values", running_totals(F.col(f"{n}_reach")), lambda v, e: F.struct(v.alias("value"), e.alias("end"))) for n in patterns}
-    ).drop(*found, *reach)
+    none = F.array().cast("array<string>")
+    gaps = F.slice(F.split("text", pattern, -1), F.lit(1), F.size("values"))
+    return (
+        rows.withColumn("values", F.when(where, F.regexp_extract_all("text", F.lit(pattern), F.lit(0))).otherwise(none))
+        .withColumn("gaps", F.when(F.size("values") > 0, gaps).otherwise(none))
+        .withColumn("reach", F.zip_with("gaps", "values", lambda gap, v: F.length(gap) + F.length(v)))
+        .withColumn("ends", running_totals(F.col("reach")))
+        .withColumn(name, F.arrays_zip(F.col("values").alias("value"), F.col("ends").alias("end"), F.col("gaps").alias("before")))
+        .drop("values", "gaps", "reach", "ends")
+    )
 
 
 def certain_spans(kind: str) -> Column:
     """``start, kind, end`` of the valid matches of a kind; kinds as their numbers in ``KINDS``."""
-    valid = F.filter(kind, lambda m: m.value.isNotNull() & VALID[kind](m.value))
+    valid = F.filter(kind, lambda m: VALID[kind](m.value))
     return F.transform(
         valid, lambda m: F.struct((m.end - F.length(m.value)).alias("start"), F.lit(KINDS.index(kind)).alias("kind"), m.end.alias("end"))
     )
@@ -128,12 +132,14 @@ def cues(before: Column) -> Column:
 def identifiers(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` its ``row`` number, the ``certain`` spans, and the ``possible`` identifiers with cues."""
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    rows = with_matches(rows, {"email": EMAIL, "ip": IP, "card": CARD, "phone": PHONE, "possible": POSSIBLE})
-    rows = rows.withColumn("before", F.transform(F.split("text", POSSIBLE, -1), cues))
-    possible = F.filter(
-        F.zip_with("possible", "before", lambda m, c: F.struct(m.value.alias("value"), m.end.alias("end"), c.alias("cues"))),
-        lambda m: m.value.isNotNull() & (F.size(m.cues) > 0),
-    )
+    marked = F.col("text").rlike(MARKED)
+    for name, pattern, where in (
+        ("email", EMAIL, F.col("text").contains("@")), ("ip", IP, F.lit(True)), ("card", CARD, F.lit(True)),
+        ("phone", PHONE, F.col("text").contains("+")), ("marked", POSSIBLE, marked), ("numbers", NUMBER, ~marked),
+    ):
+        rows = with_matches(rows, name, pattern, where)
+    possible = F.transform(F.concat("marked", "numbers"), lambda m: F.struct(m.value.alias("value"), m.end.alias("end"), cues(m.before).alias("cues")))
+    possible = F.filter(possible, lambda m: F.size(m.cues) > 0)
     return rows.select(
         F.monotonically_increasing_id().alias("row"), "doc_id",
         *[F.size(certain_spans(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
