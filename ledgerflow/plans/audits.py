@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.amounts import INVALID, VALID, amount_status, parse_amount
+from ledgerflow.functions.amounts import INVALID, USD_TYPE, VALID, amount_status, convert, parse_amount, strip_white_space
 from ledgerflow.functions.labels import REPLACEMENT_CHARACTER, has_replacement_character, split_label
 from ledgerflow.operators.lines import (
     KEY,
@@ -22,8 +22,8 @@ from ledgerflow.operators.lines import (
     last_lines,
     raw_lines_where,
 )
-from ledgerflow.plans.raw import DEFAULT_LOAD_TS, raw_ctes
-from ledgerflow.plans.trusted import amount_status_sql, amount_usd_sql, clean_lines, load_rate, pipeline_ctes
+from ledgerflow.plans.raw import WHITE_SPACE_CLASS, raw_ctes
+from ledgerflow.plans.trusted import amount_status_sql, amount_usd_sql, load_rate, pipeline_ctes
 from ledgerflow.sources.tables import EXPENSES, EXPORT_FILES, LEDGERS, REVENUES, LedgerSpec, read_lines, read_table
 
 SIX = "decimal(28,6)"
@@ -291,36 +291,50 @@ def file_summary(spark: SparkSession, data_dir: str, files: DataFrame) -> DataFr
 
 
 def row_reconciliation(spark: SparkSession, data_dir: str, rate) -> DataFrame:
-    """Row counts per ledger from landing through raw to trusted."""
+    """Row counts per ledger from landing through raw to trusted.
+
+    Copies of a line are identical, so each line becomes one row of flags, and one aggregation counts them all.
+    """
 
     def counts(lines: DataFrame, spec: LedgerSpec) -> DataFrame:
-        ledger = F.lit(spec.ledger).alias("ledger")
-        landed = lines.agg(
-            ledger, F.count(F.lit(1)).alias("landed_rows"), F.count_distinct("file_id").alias("footers")
-        )
-        # Copies are identical: each line is reduced to its key and subtotal flag before collapsing.
-        flags = distinct_lines(lines.select(*KEY, is_total_row(F.col(spec.description)).alias("__total")))
-        distinct = flags.agg(ledger, F.count(F.lit(1)).alias("lines"))
-        raw_counts = flags.join(last_lines(lines), KEY, "left_anti").agg(
-            ledger, F.count(F.lit(1)).alias("raw_rows"), F.count_if("__total").alias("total_rows")
-        )
-        status = F.col("amount_status")
-        trusted_counts = clean_lines(lines, spec, rate, DEFAULT_LOAD_TS).agg(
-            ledger,
-            F.count_if(status == INVALID).alias("quarantined"),
-            F.count_if(status != INVALID).alias("trusted_rows"),
-        )
-        # Each side is one row keyed by the ledger.
-        return (
-            landed.join(distinct, "ledger")
-            .join(raw_counts, "ledger")
-            .join(trusted_counts, "ledger")
-            .select("ledger", "landed_rows", "lines", "footers", "raw_rows", "total_rows", "quarantined", "trusted_rows")
+        text = F.col(spec.amount)
+        unreadable = (amount_status(text) == INVALID) | (parse_amount(text).isNotNull() & convert(parse_amount(text), rate).isNull())
+        flags = lines.select(*KEY, is_total_row(F.col(spec.description)).alias("total"), unreadable.alias("bad"))
+        each = flags.groupBy(*KEY).agg(F.count("*").alias("copies"), F.first("total").alias("total"), F.first("bad").alias("bad"))
+        marked = each.join(last_lines(lines).withColumn("last", F.lit(True)), KEY, "left")
+        raw, detail = F.col("last").isNull(), F.col("last").isNull() & ~F.col("total")
+        out = marked.agg(
+            F.sum("copies").alias("landed_rows"), F.count("*").alias("lines"), F.count("last").alias("footers"),
+            F.count_if(raw).alias("raw_rows"), F.count_if(raw & F.col("total")).alias("total_rows"),
+            F.count_if(detail & F.col("bad")).alias("quarantined"), F.count_if(detail & ~F.col("bad")).alias("trusted_rows"),
         )
+        return out.select(F.lit(spec.ledger).alias("ledger"), F.coalesce("landed_rows", F.lit(0)).alias("landed_rows"), *out.columns[1:])
 
     return _by_ledger(spark, data_dir, counts)
 
 
+# An amount's digits, ungrouped or in groups of three, and its fraction; first with Brazilian, then with US marks.
+BRAZILIAN_AMOUNT = r"-?([0-9]+|[0-9]{1,3}(\.[0-9]{3})+)(,[0-9]+)?"
+US_AMOUNT = r"-?([0-9]+|[0-9]{1,3}(,[0-9]{3})+)(\.[0-9]+)?"
+
+
+def misread(lines: DataFrame, spec: LedgerSpec) -> DataFrame:
+    """Detail lines whose amount is valid but not in Brazilian format.
+
+    Every ``.`` of an amount is deleted when it is read, so ``12.5`` becomes 125 and ``1,234.56`` becomes
+    1.23456. ``read_as`` is that number, ``us_amount`` the one that the text means in US format, if it is.
+    """
+    text = F.col(spec.amount)
+    bare = strip_white_space(text)
+    wrong = (amount_status(text) == VALID) & ~bare.rlike(f"^(?:{BRAZILIAN_AMOUNT})$")
+    us = F.when(bare.rlike(f"^(?:{US_AMOUNT})$"), F.replace(bare, F.lit(","), F.lit("")).try_cast(USD_TYPE))
+    found = raw_lines_where(lines, ~is_total_row(F.col(spec.description)) & wrong)
+    return found.select(
+        F.lit(spec.ledger).alias("ledger"), *KEY, text.alias("amount_text"),
+        parse_amount(text).cast(SIX).alias("read_as"), us.cast(SIX).alias("us_amount"),
+    )
+
+
 def single_ledger_entities(files: DataFrame) -> DataFrame:
     """Reporting units with files of exactly one ledger."""
     return (
@@ -377,6 +391,11 @@ def amount_parse_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return _by_ledger(spark, data_dir, parse_failures)
 
 
+def misread_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts that the trusted jobs accept although they aren't in Brazilian format, with what they were meant to be."""
+    return _by_ledger(spark, data_dir, misread)
+
+
 def repeated_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines ingested more than once."""
     return _by_ledger(spark, data_dir, repeated_lines)
@@ -557,3 +576,16 @@ LAYER_ROW_COUNTS_SQL = f"WITH {pipeline_ctes()}\n" + _union(
        (SELECT count(*) FROM typed_{s.ledger} WHERE status = 'invalid') AS quarantined,
        (SELECT count(*) FROM trusted_{s.ledger}) AS trusted_rows"""
 )
+
+MISREAD_AMOUNTS_SQL = f"WITH {_BOTH_RAW},\n" + ",\n".join(
+    f"""details_{s.ledger} AS (
+    SELECT '{s.ledger}' AS ledger, file_id, line_no, {s.amount} AS amount_text, {amount_usd_sql(s.amount)} AS read_as,
+           regexp_replace({s.amount}, '^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$', '', 'g') AS bare
+    FROM raw_{s.ledger}
+    WHERE {s.description} IS NOT NULL AND strpos({s.description}, 'TOTAL') = 0 AND ({amount_status_sql(s.amount)}) = 'valid')"""
+    for s in LEDGERS
+) + "\n" + _union(
+    lambda s: rf"""SELECT ledger, file_id, line_no, amount_text, CAST(read_as AS DECIMAL(28,6)) AS read_as,
+       CASE WHEN regexp_full_match(bare, '{US_AMOUNT}') THEN TRY_CAST(replace(bare, ',', '') AS DECIMAL(28,6)) END AS us_amount
+FROM details_{s.ledger} WHERE NOT regexp_full_match(bare, '{BRAZILIAN_AMOUNT}')"""
+)

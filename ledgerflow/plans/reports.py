@@ -14,11 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import INVALID, MONEY_TYPE, TOTAL_TYPE, exact_mean
-from ledgerflow.operators.ordering import dense_ranks, ordered_positions, sort_key, top_k_with_ties
+from ledgerflow.operators.lines import KEY, distinct_lines, last_lines
+from ledgerflow.operators.ordering import dense_ranks, leading_rows, ordered_positions, sort_key, top_k_with_ties
 from ledgerflow.plans.raw import DEFAULT_LOAD_TS
 from ledgerflow.plans.refined import consolidated_frame
-from ledgerflow.plans.trusted import cleaned_frame, load_rate, pipeline_ctes, trusted_frame
-from ledgerflow.sources.tables import EXPENSES, EXPORT_FILES, REVENUES, LedgerSpec, read_table
+from ledgerflow.plans.trusted import clean_landed, cleaned_frame, load_rate, pipeline_ctes, trusted_frame, trusted_rows
+from ledgerflow.sources.tables import EXPENSES, EXPORT_FILES, REVENUES, LedgerSpec, read_lines, read_table
 
 NAME = "nome_fonte_recurso"
 MARGIN = "margem_bruta"
@@ -368,9 +369,20 @@ def unmatched_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     return unmatched(*_trusted_pair(spark, data_dir))
 
 
+def leading_expense_lines(lines: DataFrame, rate, k: int) -> DataFrame:
+    """The trusted expense lines that can hold one of the k largest amounts.
+
+    Copies of lines are removed last, among the few rows left, so descriptions of other lines are never shuffled.
+    """
+    landed = clean_landed(lines, EXPENSES, rate, DEFAULT_LOAD_TS).where(F.col("liquidado").isNotNull())
+    largest = leading_rows(landed.join(last_lines(lines), KEY, "left_anti"), "liquidado", k, descending=True, nulls_first=False)
+    return trusted_rows(distinct_lines(largest), EXPENSES)
+
+
 def top_expense_lines(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The largest single expense lines in reais, ties kept."""
-    return largest_lines(trusted_frame(spark, data_dir, EXPENSES), k)
+    lines = read_lines(spark, data_dir, EXPENSES)
+    return largest_lines(leading_expense_lines(lines, load_rate(spark, data_dir), k), k)
 
 
 def source_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:

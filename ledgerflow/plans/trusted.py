@@ -89,9 +89,12 @@ def clean_lines(lines: DataFrame, spec: LedgerSpec, rate: Decimal, load_ts: dt.d
     anti-join with one key per file, which Spark broadcasts when small and
     otherwise joins on the partitioning the collapse already produced.
     """
-    stamped = lines.select(*KEY, *spec.raw_columns, timestamp_literal(load_ts).alias("dt_insert"))
-    collapsed = distinct_lines(clean_ledger(stamped, spec, rate))
-    return collapsed.join(last_lines(lines), KEY, "left_anti")
+    return distinct_lines(clean_landed(lines, spec, rate, load_ts)).join(last_lines(lines), KEY, "left_anti")
+
+
+def clean_landed(lines: DataFrame, spec: LedgerSpec, rate: Decimal, load_ts: dt.datetime) -> DataFrame:
+    """:func:`clean_ledger` of all landed rows: copies of lines and each file's last line are still there."""
+    return clean_ledger(lines.select(*KEY, *spec.raw_columns, timestamp_literal(load_ts).alias("dt_insert")), spec, rate)
 
 
 def trusted_rows(cleaned: DataFrame, spec: LedgerSpec, keep_position: bool = False) -> DataFrame:

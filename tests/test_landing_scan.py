@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import tempfile
 
 import pytest
@@ -13,8 +14,9 @@ from ledgerflow.sources.landing import (
     LATIN_1,
     UTF_8,
     HeaderMismatchError,
+    OpenQuoteError,
     UnregisteredFileError,
-    read_csv_cells,
+    read_csv_lines,
     scan_exports,
 )
 from ledgerflow.sources.tables import EXPENSES
@@ -86,7 +88,7 @@ def test_scan_does_not_depend_on_split_size(spark, landing):
     previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "256")
     try:
-        splits = read_csv_cells(spark, f"{root}/landing/despesas/*/*.csv", EXPENSES, LATIN_1).rdd.getNumPartitions()
+        splits = read_csv_lines(spark, f"{root}/landing/despesas/*/*.csv", LATIN_1).rdd.getNumPartitions()
         assert splits > 10
         got = sorted(tuple(r) for r in _scan(spark, landing).collect())
         footers = positioned_raw_lines(_scan(spark, landing)).select("file_id", "line_no").collect()
@@ -148,7 +150,48 @@ def test_odd_paths_line_breaks_and_unregistered_files(spark):
         out.write("\n".join([HEADER] + [_line(r) for r in rows]))
     manifest = spark.createDataFrame([(7, "despesas", path)], "file_id long, ledger string, object_path string")
     folder = os.path.join(root, "landing/despesas/*/*.csv")
-    got = scan_exports(spark, folder, root, manifest, EXPENSES, multi_line=True).orderBy("line_no").collect()
+    got = scan_exports(spark, folder, root, manifest, EXPENSES).orderBy("line_no").collect()
     assert [(r.file_id, r.line_no, r.despesa) for r in got] == [(7, 1, "two\nlines"), (7, 2, None)]
     with pytest.raises(UnregisteredFileError, match="1 scanned files"):
-        scan_exports(spark, folder, root, manifest.limit(0), EXPENSES, multi_line=True)
+        scan_exports(spark, folder, root, manifest.limit(0), EXPENSES)
+
+
+# Made-up cells that hold line breaks, doubled quotes, commas, blank lines and lines that look like rows.
+CELLS = ["plain", "two\nlines", "a\r\nb", 'say ""no""', "1,5\n\n2,5", '\n"', ',\n","', "", None, 'x\n001 - A,b,"1,00",\ny', "é\nü"]
+
+
+def test_quoted_line_breaks_are_read_in_many_splits(spark):
+    rng = random.Random(7)
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    expected, manifest = [], []
+    for fid, (end, every, stray) in enumerate([("\n", 1.0, 0), ("\r\n", 0.05, 0), ("\n", 0.3, 1), ("\r\n", 0.0, 0)]):
+        path = f"landing/despesas/UG{fid}/e.csv"
+        os.makedirs(os.path.dirname(os.path.join(root, path)))
+        rows = [(f"{i:03d} - A", rng.choice(CELLS) if rng.random() < every else "b", "1,00", None) for i in range(120)]
+        # A quote amid an unquoted cell is an ordinary character.
+        lines = [_line(r) for r in rows]
+        if stray:
+            rows[5::40] = [("001 - A", 'a 12" pipe', "1,00", None)] * len(rows[5::40])
+            lines[5::40] = ['001 - A,a 12" pipe,"1,00",'] * len(lines[5::40])
+        text = end.join([HEADER, *lines[:60], "", *lines[60:]]) + end * rng.randrange(3)
+        with open(os.path.join(root, path), "wb") as out:
+            out.write(text.encode("latin-1"))
+        manifest.append((fid, "despesas", path))
+        expected += [(fid, i + 1, *[c or None for c in row]) for i, row in enumerate(rows)]
+    files = spark.createDataFrame(manifest, "file_id long, ledger string, object_path string")
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("128m", "500", "90"):  # the smallest splits lie within single cells
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            got = scan_exports(spark, f"{root}/landing/despesas/*/*.csv", root, files, EXPENSES).collect()
+            assert sorted(map(tuple, got), key=str) == sorted(expected, key=str), size
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+
+
+def test_file_cut_off_inside_a_cell_fails(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    _write(root, "landing/despesas/UG1/a.csv", [HEADER, "001 - X,y,1,", '001 - X,"cut off'])
+    manifest = spark.createDataFrame([(1, "despesas", "landing/despesas/UG1/a.csv")], "file_id long, ledger string, object_path string")
+    with pytest.raises(OpenQuoteError):
+        scan_exports(spark, f"{root}/landing/despesas/*/*.csv", root, manifest, EXPENSES)

@@ -84,7 +84,16 @@ def test_csv_rows_join_their_split_not_their_file(spark, tmp_path):
     text = plan_text(scan_exports(spark, str(path), str(tmp_path), manifest, EXPENSES))
     keys = [k.split(", ") for k in re.findall(r"Left keys \[\d+\]: \[([^\]]*)\]", text)]
     names = [[re.sub(r"#\d+L?$", "", k) for k in ks] for ks in keys]
-    # Rows meet the per-split offsets on (file, split); only the small tables join on paths.
-    assert ["file_path", "block_start"] in names
-    assert ["object_path"] in names
-    assert not [ks for ks in names if "file_id" in ks]
+    # The small tables joined on paths are checkpointed, so rows only meet the per-split offsets on (file, split).
+    assert names and all(ks == ["file_path", "block_start"] for ks in names)
+
+
+def test_top_lines_compute_their_input_once(spark, small):
+    # The candidates are checkpointed, so neither ranking them nor joining the ranks reads the ledger again.
+    assert "Scan parquet" not in plan_text(reports.top_expense_lines(spark, small))
+
+
+def test_row_counts_read_each_ledger_twice(spark, small):
+    # Once for the lines' flags and once, two columns only, for each file's last line.
+    text = plan_text(audits.layer_row_counts(spark, small))
+    assert len(re.findall(r"\) Scan parquet", text)) == 4
