@@ -82,11 +82,16 @@ class GradeModel:
         return 1 / (1 + np.exp(np.clip(self.thresholds - scores[:, None], -500, 500)))
 
 
-def fit_grades(texts: list[str], grades: np.ndarray, steps: int = 150, rate: float = 0.05) -> GradeModel:
-    """Maximum likelihood by full-batch gradient steps with per-weight step sizes (Adam)."""
-    count = int(grades.max(initial=0)) if len(grades) else 0
-    if not count:  # one grade at most: nothing to tell apart
-        return GradeModel(np.zeros(1 << BITS), np.full(1, -10.0))
+def fit_grades(texts: list[str], grades: np.ndarray, scale: int, steps: int = 150, rate: float = 0.05) -> GradeModel:
+    """Maximum likelihood by full-batch gradient steps with per-weight step sizes (Adam).
+
+    Grades run from 0 to ``scale`` - 1. Grades above the highest rated one are out of reach. If all texts have
+    one grade, every text gets it; without any rated text, every text gets the best.
+    """
+    count = int(grades.max(initial=0)) if len(grades) else scale - 1
+    unseen = np.full(scale - 1 - count, 10.0)
+    if len(np.unique(grades)) < 2:  # nothing to tell apart
+        return GradeModel(np.zeros(1 << BITS), np.concatenate([np.full(count, -10.0), unseen]))
     rows, buckets, shares = [], [], []
     for first, part in slices(texts):
         for text, bucket in features(part):
@@ -121,19 +126,21 @@ def fit_grades(texts: list[str], grades: np.ndarray, steps: int = 150, rate: flo
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         values = values + rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     gaps = np.exp(values[(1 << BITS) + 1 :])
-    return GradeModel(values[: 1 << BITS], values[1 << BITS] + np.concatenate([[0.0], np.cumsum(gaps)]))
+    thresholds = values[1 << BITS] + np.concatenate([[0.0], np.cumsum(gaps)])
+    return GradeModel(values[: 1 << BITS], np.concatenate([thresholds, thresholds[-1] + unseen]))
 
 
 def train(docs: DataFrame, ratings: DataFrame, grades: int, per_grade: int = SAMPLE_PER_GRADE) -> GradeModel:
     """A model fitted on at most ``per_grade`` documents of each grade; ``ratings`` has ``doc_id, grade``."""
     sample = labelled_sample(docs, ratings, F.col("grade"), per_grade, grades)
-    return fit_on_sample(sample, lambda x: fit_grades(x["text"].tolist(), x["stratum"].to_numpy(dtype=np.int64)))
+    return fit_on_sample(sample, lambda x: fit_grades(x["text"].tolist(), x["stratum"].to_numpy(dtype=np.int64), grades))
 
 
 def graded(docs: DataFrame, model: GradeModel) -> DataFrame:
     """``docs`` with ``expected_grade`` and ``reach``, the probabilities of reaching grade 1, 2 and so on.
 
-    A null text counts as empty and is scored by the thresholds alone.
+    A null text counts as empty and is scored by the thresholds alone. Every row gives a row, repeated ones
+    too; columns of these two names are replaced and other ones stay.
     """
 
     @pandas_udf("array<double>")

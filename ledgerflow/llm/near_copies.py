@@ -93,7 +93,7 @@ def summarise(docs: DataFrame, n: int) -> DataFrame:
 # -- chosen paths ------------------------------------------------------------------------
 
 
-def runs_needed(threshold: float, recall: float, depth: int = 2) -> int:
+def runs_needed(threshold: float, recall: float, depth: int) -> int:
     """Runs after which a pair at the threshold has met with the given probability.
 
     A node has 1 / threshold children per text on average: one, and sometimes a second.
@@ -119,10 +119,27 @@ def children(members: DataFrame, sketches: DataFrame, threshold: float) -> DataF
 
 
 def bucket_texts(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """Texts of the nodes to compare by brute force: ``node, size, set_id``."""
+    """Texts of the nodes to compare by brute force: ``node, size, set_id``.
+
+    The deeper a node, the more likely two similar texts part on the way to it. So texts that are still in
+    large nodes after the splits that the runs so far allow for get further runs, as many as their depth asks for.
+    """
     sketches = sets.select("set_id", "sketch")
-    runs = F.explode(F.array(*[F.lit(r).cast("long") for r in range(runs_needed(threshold, recall))]))
-    found, frontier = None, children(None, sketches.withColumn("node", runs), threshold)
+    found, done, depth = None, 0, 2
+    while True:
+        runs = runs_needed(threshold, recall, depth)
+        buckets, reached, deep = split_nodes(sketches, range(done, runs), threshold, depth)
+        found = buckets if found is None else found.unionByName(buckets)
+        if deep is None:
+            return found
+        sketches, done, depth = sketches.join(deep, "set_id", "left_semi"), runs, reached
+
+
+def split_nodes(sketches: DataFrame, runs: range, threshold: float, depth: int) -> tuple[DataFrame, int, DataFrame | None]:
+    """The buckets of some runs, the splits they took, and the texts that took more than ``depth``, if any."""
+    runs_of = F.explode(F.array(*[F.lit(r).cast("long") for r in runs]))
+    found, splits, deep = None, 1, None
+    frontier = children(None, sketches.withColumn("node", runs_of), threshold)
     while True:
         sizes = frontier.groupBy("node").agg(F.count("*").alias("size"), F.min("parent").alias("parent"))
         split = staged(frontier.drop("parent").join(sizes.where("size > 1"), "node"), "join-nodes")
@@ -137,9 +154,12 @@ def bucket_texts(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
             found = found.unionByName(split.where(done).select("node", "size", "set_id"))
             open_nodes = split.where(~done)
         if open_nodes.isEmpty():
-            return found
+            return found, splits, deep
+        if splits == depth:
+            deep = open_nodes.select("set_id").distinct()
         earlier = parents
         frontier = children(open_nodes.select("node", "set_id"), sketches, threshold)
+        splits += 1
 
 
 def tiles(texts: DataFrame) -> DataFrame:

@@ -122,10 +122,12 @@ def certified_cutoffs(shares: DataFrame, labels: DataFrame, max_loss: float, err
     # A deviation of at least one in a hundred keeps measures that good texts never show from being all or nothing.
     scale = {m: (round(stats[f"{m}_mean"] or 0.0, 6), max(round(stats[f"{m}_dev"] or 0.0, 6), 0.01)) for m in MEASURES}
     steps = F.explode(F.array(*[F.lit(float(c)) for c in LADDER]))
-    rejected = F.col("severity") > F.col("cutoff")
+    # The strictest cutoffs that a text is above reject it; the highest of them tells them all.
+    above = F.coalesce(F.array_max(F.filter(F.lit([float(c) for c in LADDER]), lambda c: F.col("severity") > c)), F.lit(0.0))
+    rejected = F.col("above") >= F.col("cutoff")
 
     ladder = (
-        rated.groupBy("lang", "tuning", "good", F.least(severity(scale), F.lit(1000.0)).cast("decimal(8,2)").cast("double").alias("severity"))
+        rated.withColumn("severity", severity(scale)).groupBy("lang", "tuning", "good", above.alias("above"))
         .count().withColumn("cutoff", steps)
         .groupBy("lang", "cutoff")
         .agg(

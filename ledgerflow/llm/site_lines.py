@@ -71,7 +71,8 @@ def drop_boilerplate(
 ) -> DataFrame:
     """``docs`` with boilerplate lines removed from ``text``, and ``dropped_lines``, how many went.
 
-    All other columns and all rows stay; ``n_chars``, if there, follows the new text. A text may end
+    All other columns and all rows stay; ``n_chars``, if there, follows the new text, and an earlier
+    ``dropped_lines`` is replaced. A text may end
     up empty. Null texts stay null, rows without a site form one site, and a site with fewer than
     ``least_pages`` different pages has no boilerplate.
     """
@@ -93,14 +94,16 @@ def drop_boilerplate(
         .groupBy(F.col("site").alias("_site"), F.col("page").alias("_page")).agg(F.collect_set("key").alias("_drop"))
     )
     marked = docs.join(hits, (F.xxhash64("text") == F.col("_page")) & F.col(site).eqNullSafe(F.col("_site")), "left")
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_drop", line_key(x)), F.lit(False)))
-    text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    new = marked.withColumn("_text", text).withColumn(
-        "dropped_lines", F.when(F.col("_drop").isNull(), F.lit(0)).otherwise(F.size(lines) - F.size(F.split("_text", "\n")))
-    )
+    kept = F.filter(F.split("text", "\n"), lambda x: ~F.coalesce(F.array_contains("_drop", line_key(x)), F.lit(False)))
+    new = marked.withColumn("_kept", F.when(F.col("_drop").isNotNull(), kept))
+    text = F.when(F.col("_drop").isNull(), F.col("text")).otherwise(F.array_join("_kept", "\n"))
+    dropped = F.when(F.col("_drop").isNull(), F.lit(0)).otherwise(F.size(F.split("text", "\n")) - F.size("_kept"))
+    new = new.withColumn("_text", text).withColumn("_dropped", dropped)
     columns = {"text": F.col("_text"), "n_chars": F.length("_text").cast("long")}
-    return new.select(*[columns[c].alias(c) if c in columns else F.col(c) for c in docs.columns], "dropped_lines")
+    return new.select(
+        *[columns[c].alias(c) if c in columns else F.col(c) for c in docs.columns if c != "dropped_lines"],
+        F.col("_dropped").alias("dropped_lines"),
+    )
 
 
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 from ledgerflow.llm.staging import staged, table
 from ledgerflow.llm.words import word_count
 
+#: Columns that a mix adds.
+MADE = ("source_size", "target", "copies")
 CELL_DOCS = 5_000
 
 
@@ -144,7 +146,8 @@ def mix(
     Adds ``source_size``, ``target`` and ``copies``, from 0 to ``limit``. Reruns agree. Documents
     of one source and size are told apart by a hash of id and text; identical rows are taken
     as often as each other but for one copy. A null source is a source; documents without words are
-    not taken; null ids and further columns are kept; no rows give no rows.
+    not taken; null ids and further columns are kept, but for earlier ones of the added names; no rows
+    give no rows.
     """
     sized = docs.select("source", "size", "doc_id", "text_key")
     cells = staged(sized.groupBy("source", "size").agg(F.count("*").alias("n")), "mix-sizes")
@@ -172,10 +175,10 @@ def mix(
     whole = F.floor(F.col("cell_copies") / F.col("cell_docs"))
     copies = whole + (place <= F.col("cell_copies") - whole * F.col("cell_docs")).cast("long")
     return (
-        sliced(docs)
+        sliced(docs.drop(*MADE))
         .join(quotas, same_cell & (F.col("slice") == F.col("of_slice")))
         .join(per_source, F.col("source").eqNullSafe(F.col("_source")))
-        .select(*docs.columns, "source_size", "target", copies.alias("copies"))
+        .select(*[F.col(c) for c in docs.columns if c not in MADE], "source_size", "target", copies.alias("copies"))
     )
 
 

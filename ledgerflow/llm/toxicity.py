@@ -1,7 +1,7 @@
 """Toxicity of texts from subword embeddings.
 
-A passage of some words is the average of the embeddings of its words and of their
-character n-grams, and a linear softmax on the average tells toxic from civil. Embeddings
+A passage of some words is the average of the embeddings of its words' character
+n-grams, and a linear softmax on the average tells toxic from civil. Embeddings
 and softmax are trained together. As words share n-grams, a misspelt or inflected insult
 that was never seen still lies near the known ones. A text is as toxic as its worst passage,
 so a few words count in a long text too.
@@ -166,7 +166,11 @@ def train(docs: DataFrame, labels: DataFrame, per_label: int = SAMPLE_PER_LABEL)
 
 
 def toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with a ``score`` from 0 to 1, computed from ``text`` alone; null and empty texts score 0."""
+    """``docs`` with a ``score`` from 0 to 1, computed from ``text`` alone.
+
+    Null and empty texts score 0. Every row gives a row, repeated ones too; a column ``score`` is replaced
+    and other ones stay.
+    """
 
     @pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import re
 import zlib
 from collections import Counter
 from itertools import combinations
@@ -22,6 +23,7 @@ from ledgerflow.llm import (
     quality_rules,
     site_lines,
     source_mix,
+    token_bytes,
     token_store,
     toxicity,
 )
@@ -93,6 +95,23 @@ def test_large_group_of_copies_is_compared_in_tiles(spark):
     assert {(r.class_id, r.links) for r in near_copies.near_copy_classes(docs).collect()} == {(0, 699)}
 
 
+def test_recall_in_deep_nodes(spark, monkeypatch):
+    # Texts made of a few very frequent passages part from the others late; small buckets make the paths long.
+    monkeypatch.setattr(near_copies, "NODE_TEXTS", 4)
+    rng, texts = random.Random(14), []
+    passages = [" ".join(f"p{i}w{k}" for k in range(20)) for i in range(40)]
+    for i in range(300):
+        own = " ".join(rng.sample(passages, 16))
+        texts += [own, own.replace(" ", f" changed{i} ", 1), own + f" end{i}" * 12]
+    sets = [grams(t) for t in texts]
+    linked = {(a, b) for a, b in combinations(range(len(texts)), 2) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])}
+    depths, split = [], near_copies.split_nodes
+    monkeypatch.setattr(near_copies, "split_nodes", lambda *a: depths.append(split(*a)) or depths[-1])
+    found = near_copies.near_copy_classes(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert max(d[1] for d in depths) >= 4
+    assert sum(r.links for r in found) >= 0.999 * 2 * len(linked)
+
+
 def test_tiles_stay_small_in_a_group_of_any_size(spark):
     for size in (300, 20_000, 300_000, 5_000_000):
         text = spark.createDataFrame([(7, size, b"a")], "node long, size long, set_id binary")
@@ -120,6 +139,19 @@ def test_slices_of_a_tile_give_the_same_links(monkeypatch):
         assert all(least[a] == least[b] for a, x in enumerate(linked) for b in x)
 
 
+def test_encoder_equals_the_tokenizer():
+    rng = random.Random(15)
+    signs = "aab ceXÀéßÿŒ𝄞日 \n\t.,!?#$&|-'’0123 \u0301ªİ@\r\x1c"
+    texts = ODD_TEXTS + ["".join(rng.choices(signs, k=rng.randrange(30))) for _ in range(4000)]
+    texts += [prose(rng, 30) + rng.choice(signs) for _ in range(50)] + ["don't", " é\u0301a", "A.\nB!", "<|endoftext|>x"]
+    for file in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        path = os.path.join(os.environ["TOKENIZER_DIR"], file)
+        encoder, tokenizer = token_bytes.token_bytes(path), Tokenizer.from_file(path)
+        for text in texts:
+            ids = tokenizer.encode(text or "", add_special_tokens=False).ids
+            assert encoder.encode(text) == np.array(ids, dtype="<u4").tobytes(), repr(text)
+
+
 # -- tokens ----------------------------------------------------------------------------------
 
 
@@ -232,6 +264,9 @@ def test_boilerplate_is_relative_to_the_site(spark):
     docs = spark.createDataFrame([(*r, 7) for r in rows], "doc_id long, text string, source string, key int")
     got = {r.doc_id: (r.text, r.dropped_lines) for r in site_lines.drop_boilerplate(docs, ratio=0.5).collect()}
     assert got[3] == ("body 3", 2) and got[30] == ("body 30", 1)
+    menu = docs.unionByName(spark.createDataFrame([(63, "Menu of a", "a", 7)], docs.schema))
+    emptied = site_lines.drop_boilerplate(menu, ratio=0.5).where("doc_id = 63").first()
+    assert (emptied.text, emptied.dropped_lines) == ("", 1)
     assert got[60] == ("rare\nMenu of a", 0) and got[61] == (None, 0) and got[62] == ("", 0) and len(got) == 63
 
 
@@ -271,6 +306,35 @@ def test_rule_counts_and_certified_cutoffs(spark, corpus):
     assert all(r.kept for r in quality_rules.judge(docs, labels.limit(0)).collect())
 
 
+def test_certified_cutoffs_hold_for_texts_just_above_them(spark):
+    # A tenth of the good texts lie a hair above the strictest cutoff, so rejecting them breaks the promise of 2%.
+    rng, rows = random.Random(12), []
+    for i in range(4000):
+        symbols = "|" * (1 + i % 3) if i % 10 else "|" * rng.randrange(9, 13)
+        rows.append((i, prose(rng, 60) + " " + ("|" * 200 if i % 8 == 7 else symbols), "en"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([(i, int(i % 8 != 7)) for i in range(4000)], "doc_id long, quality int")
+    judged = quality_rules.judge(docs, labels).collect()
+    good = [r for r in judged if r.doc_id % 8 != 7]
+    assert sum(not r.kept for r in good) <= 0.02 * len(good) and not any(r.kept for r in judged if r.doc_id % 8 == 7)
+
+
+def test_counts_equal_plain_python(spark, corpus):
+    def counts(text):
+        text = text or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        windows = [tuple(words[i : i + 3]) for i in range(len(words) - 2)]
+        again = {i + k for i, w in enumerate(windows) if windows.count(w) > 1 for k in range(3)}
+        lines = [x for x in text.split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
+        return len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(again)
+
+    rng = random.Random(13)
+    odd = ODD_TEXTS + [" ".join(rng.choices("a b |# c\nd é".split(" "), k=rng.randrange(60))) for _ in range(60)]
+    docs = spark.createDataFrame([(i, t, None) for i, t in enumerate(odd)], "doc_id long, text string, lang string")
+    for r in quality_rules.count_measures(docs).collect():
+        assert (r.n_words, r.word_chars, r.n_symbols, r.n_dup_lines, r.n_repeat_words) == counts(odd[r.doc_id])
+
+
 def test_binomial_tail(spark):
     from math import comb
 
@@ -287,7 +351,7 @@ def test_grades_are_ordered_on_unseen_texts():
     rng = random.Random(5)
     make = [lambda: "!! ".join(prose(rng, 40).upper().split()), lambda: prose(rng, 40) + " shabby" * 3, lambda: prose(rng, 40)]
     texts = [(make[g](), g) for g in range(3) for _ in range(80)]
-    model = grade_model.fit_grades([t for t, _ in texts], np.array([g for _, g in texts]))
+    model = grade_model.fit_grades([t for t, _ in texts], np.array([g for _, g in texts]), 3)
     unseen = [[make[g]() for _ in range(30)] for g in range(3)]
     reach = [model.reaches(model.scores(t)) for t in unseen]
     assert (reach[0][:, 0] < 0.5).mean() > 0.9 and (reach[2][:, 0] > 0.5).mean() > 0.9
@@ -296,6 +360,17 @@ def test_grades_are_ordered_on_unseen_texts():
     assert len(model.scores([None, "", "x"])) == 3
 
 
+def test_grades_that_no_label_has():
+    texts, rng = [prose(random.Random(i), 40) for i in range(40)], np.random.default_rng(1)
+    for grades, reached in (
+        (np.zeros(40, int), [0, 0]), (np.ones(40, int), [1, 0]), (np.full(40, 2), [1, 1]), (np.zeros(0, int), [1, 1]),
+    ):
+        model = grade_model.fit_grades(texts[: len(grades)], grades, 3)
+        assert np.allclose(model.reaches(model.scores(texts)), reached, atol=0.01)
+    model = grade_model.fit_grades(texts, rng.integers(0, 2, 40), 3)
+    assert model.reaches(model.scores(texts)).shape == (40, 2) and (model.reaches(model.scores(texts))[:, 1] < 0.01).all()
+
+
 def test_toxicity_finds_unseen_spellings():
     rng = random.Random(6)
 
