@@ -6,7 +6,8 @@ is links. A bidirectional LSTM reads the blocks of the whole page in order and t
 whether it belongs to the article, so a block is judged by what stands around it too.
 
 The network is trained here, on pages that name their parts: a block inside ``article`` or
-``main`` is text unless a menu, form, advert or comment section encloses it. To learn other
+``main`` is text unless a menu, form, advert or comment section encloses it. On pages that name
+no part, whole sentences outside such sections stand in for it. To learn other
 layouts as well, the same blocks are set into pages with other common element names, with
 side bars, notices and reader comments, and some path names are hidden.
 """
@@ -28,7 +29,7 @@ from pyspark.sql.functions import pandas_udf
 from ledgerflow.llm.staging import fit_on_sample, table
 from ledgerflow.llm.text_arrays import slices
 
-SAMPLE_PAGES = 400
+SAMPLE_PAGES, FEWEST_EXAMPLES = 400, 800
 PATH_BUCKETS, WORD_BUCKETS, HIDDEN = 512, 64, 16
 #: The rest of a tag up to its end. A quote opens a value only after "=", elsewhere it is a stray character.
 _REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>"'][^\s>]*+)?+)*+"""
@@ -42,10 +43,10 @@ _NAME = re.compile(r"<(/?)([a-z][^\s/>]*)", re.I)
 _MARKS = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 #: Elements that don't break the text they stand in.
 INLINE = set(
-    "a abbr b bdi bdo big cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub sup "
-    "time tt u var wbr".split()
+    "a abbr area b bdi bdo big cite code data del dfn em embed font i img input ins kbd label link mark meta meter "
+    "output param picture progress q s samp small source span strike strong sub sup time track tt u var wbr".split()
 )
-EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
+EMPTY = set("base col hr".split())
 #: Opening one of these ends an open one of the same kind in the same list, table or section.
 REPEATED = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 KEEPS_OPEN = set("ul ol dl table div section article main aside nav header footer form body blockquote".split())
@@ -59,13 +60,19 @@ def blocks(html: str | None) -> list[Block]:
     stack: list[tuple[str, tuple[str, ...]]] = []
     path: tuple[str, ...] = ()
     pieces, linked, in_link = [], 0, 0
+    around = None  # path and text around an open button, which is a block of its own; the text goes on after it
 
-    def close() -> None:
-        nonlocal pieces, linked
+    def add(names: tuple[str, ...], pieces: list[str], linked: int) -> None:
         text = " ".join("".join(pieces).split())
         if text:
-            out.append((path, text, min(1.0, linked / len(text))))
-        pieces, linked = [], 0
+            out.append((names, text, min(1.0, linked / len(text))))
+
+    def close() -> None:
+        nonlocal pieces, linked, around
+        if around:
+            add(*around)
+        add(path, pieces, linked)
+        pieces, linked, around = [], 0, None
 
     for token in _TOKEN.finditer(html or ""):
         raw = token[0]
@@ -86,7 +93,17 @@ def blocks(html: str | None) -> list[Block]:
         if tag == "br":
             pieces.append(" ")
             continue
-        close()
+        if tag == "button" and ends and around:
+            add(path, pieces, linked)
+            (path, pieces, linked), around = around, None
+            stack.pop()
+            continue
+        before = (path, pieces, linked)
+        if tag == "button" and not ends and not around:
+            pieces, linked = [], 0
+        else:
+            close()
+            before = None
         if tag in EMPTY:
             continue
         in_link = 0
@@ -106,6 +123,7 @@ def blocks(html: str | None) -> list[Block]:
             marks = re.findall(r"[a-z]+", " ".join("".join(m) for m in _MARKS.findall(raw)).lower()) if " " in raw else []
             stack.append((tag, (tag, *marks)))
         path = tuple(n for _, names in stack for n in names)
+        around = before
     close()
     return out
 
@@ -239,7 +257,7 @@ OTHER_PATHS = {
     "notice": ["div cookie notice", "div banner consent", "div notice", "div alert", "section cookie banner p", "div popup p"],
     "advert": ["div ad", "div ads", "aside advert", "div sponsored", "div promo p", "ins advertisement", "section ad p"],
     "side": ["aside", "aside sidebar p", "div sidebar", "div widget ul li", "aside related ul li", "section related h", "div share"],
-    "form": ["form", "form label", "form newsletter p", "form search button", "div subscribe form p", "form select option"],
+    "form": ["form", "form div", "form newsletter p", "form search button", "div subscribe form p", "form select option"],
     "comments": ["section comments p", "div comments div comment p", "ol comment list li p", "div id comments p", "ul comments li", "div comment", "section comments h"],
     "foot": ["footer", "footer p", "div footer", "footer ul li", "div copyright", "footer div"],
 }
@@ -249,10 +267,23 @@ def named_label(path: tuple[str, ...]) -> bool:
     return bool(TEXT_PARTS & set(path)) and not OTHER_PARTS & set(path)
 
 
-def other_layouts(pages: list[list[Block]], rng: np.random.Generator, copies: int) -> Iterator[tuple[list[Block], list[bool]]]:
-    """The blocks of the pages set into other layouts, with their labels."""
-    texts = [b for page in pages for b in page if named_label(b[0])]
-    rest = [b for page in pages for b in page if not named_label(b[0])] or texts
+def weak_labels(page: list[Block]) -> list[bool]:
+    """Which blocks are text: those in named parts or, if the page names none, whole sentences outside other parts."""
+    named = [named_label(path) for path, _, _ in page]
+    if any(named):
+        return named
+    return [
+        not OTHER_PARTS & set(path) and linked < 0.5 and text[-1] in ".!?…" and text.count(" ") >= 7
+        for path, text, linked in page
+    ]
+
+
+def other_layouts(
+    examples: list[tuple[list[Block], list[bool]]], rng: np.random.Generator, copies: int
+) -> Iterator[tuple[list[Block], list[bool]]]:
+    """The blocks of labelled pages set into other layouts, with their labels."""
+    texts = [b for page, labels in examples for b, label in zip(page, labels) if label]
+    rest = [b for page, labels in examples for b, label in zip(page, labels) if not label] or texts
 
     def part(kind: str, most: int) -> list[Block]:
         path = tuple(rng.choice(OTHER_PATHS[kind]).split())
@@ -261,10 +292,8 @@ def other_layouts(pages: list[list[Block]], rng: np.random.Generator, copies: in
         picked = [source[rng.integers(len(source))] for _ in range(rng.integers(1, most + 1))]
         return [(("html", "body", *path), b[1], b[2]) for b in picked]
 
-    for page in [p for p in pages for _ in range(copies)]:
-        own = [b for b in page if named_label(b[0])]
-        if not own:
-            continue
+    for page, labels in [e for e in examples for _ in range(copies)]:
+        own = [b for b, label in zip(page, labels) if label]
         made: list[tuple[Block, bool]] = []
         before = [k for k in ("notice", "top", "menu", "advert", "side") if rng.random() < 0.5]
         after = [k for k in ("advert", "side", "comments", "form", "notice", "foot") if rng.random() < 0.5]
@@ -272,7 +301,7 @@ def other_layouts(pages: list[list[Block]], rng: np.random.Generator, copies: in
             made += [(b, False) for b in part(kind, 6)]
         path = tuple(rng.choice(TEXT_PATHS).split())
         for b in own:
-            last = b[0][-1:] if b[0][-1] in ("p", "h1", "h2", "h3", "li", "blockquote") else ("p",)
+            last = b[0][-1:] if b[0] and b[0][-1] in ("p", "h1", "h2", "h3", "li", "blockquote") else ("p",)
             made.append(((("html", "body", *path, *last), b[1], b[2]), True))
             if rng.random() < 0.05:
                 kind = rng.choice(["advert", "side", "form"])
@@ -290,8 +319,9 @@ def fit_labeller(html: list[str], epochs: int = 6, rate: float = 0.01) -> BlockL
     """Train on the named parts of the pages and on other layouts of the same blocks."""
     rng = np.random.default_rng(3)
     parsed = [p for p in map(blocks, html) if p]
-    examples = [(p, [named_label(b[0]) for b in p]) for p in parsed if any(named_label(b[0]) for b in p)]
-    examples += list(other_layouts([p for p, _ in examples], rng, copies=3))
+    examples = [(p, labels) for p in parsed if any(labels := weak_labels(p))]
+    if examples:  # few pages are set into more layouts each
+        examples += list(other_layouts(examples, rng, copies=max(3, FEWEST_EXAMPLES // len(examples))))
     width = PATH_BUCKETS + WORD_BUCKETS + 6
     w = {f"w{s}": rng.normal(0, 0.1, (width, 4 * HIDDEN)) for s in "fb"}
     w |= {f"u{s}": rng.normal(0, 0.2, (HIDDEN, 4 * HIDDEN)) for s in "fb"}
