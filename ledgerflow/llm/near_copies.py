@@ -5,7 +5,7 @@ minimum hashes: two texts agree in each sketch value with a probability equal to
 Jaccard similarity. A run of the join starts with all texts in one node and splits it
 again and again: a few positions of the sketch, drawn for the node, send each text to the
 child node of its value there. Nodes with few texts are compared by brute force, and so
-are nodes that hardly split because their texts are copies of each other. Similar texts
+are nodes whose texts are so alike that splitting them would cost more. Similar texts
 may part on the way, so independent runs are repeated until a pair at the threshold is
 found with the recall asked for. Every candidate is then checked on its full n-gram sets.
 
@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.staging import staged, table
@@ -31,6 +31,8 @@ from ledgerflow.operators.graph import connected_components
 
 SKETCH = 64
 NODE_TEXTS = 256
+#: What a text costs per split, in comparisons of two sketches, and the texts of a node its likeness is measured on.
+ROW_COST, LIKENESS_TEXTS = 50, 32
 #: Texts per block of a large node. Up to SMALL_BLOCKS blocks are small; then blocks grow to the
 #: larger size, which spares copies of the texts, and from there on their number grows.
 BLOCK_TEXTS, MOST_BLOCK_TEXTS = 512, 2048
@@ -93,18 +95,22 @@ def summarise(docs: DataFrame, n: int) -> DataFrame:
 # -- chosen paths ------------------------------------------------------------------------
 
 
-def runs_needed(threshold: float, recall: float, depth: int) -> int:
-    """Runs after which a pair at the threshold has met with the given probability.
+def stays_together(threshold: float) -> float:
+    """The probability that a pair at the threshold shares a child of its node.
 
     A node has 1 / threshold children per text on average: one, and sometimes a second.
     """
     second = 1 / threshold - 1
-    step = (1 - second) * threshold + second * (1 - (1 - threshold) ** 2)
-    return math.ceil(math.log(1 - recall) / math.log(1 - step**depth))
+    return (1 - second) * threshold + second * (1 - (1 - threshold) ** 2)
+
+
+def runs_needed(threshold: float, recall: float, depth: int) -> int:
+    """Runs after which a pair at the threshold has met with the given probability."""
+    return math.ceil(math.log(1 - recall) / math.log(1 - stays_together(threshold) ** depth))
 
 
 def children(members: DataFrame, sketches: DataFrame, threshold: float) -> DataFrame:
-    """The child nodes of every text of every node: ``node, parent, set_id``."""
+    """The child nodes of every text of every node: ``node, set_id``."""
     second = F.pmod(F.xxhash64("node", F.lit("second")), F.lit(1000)) < int(1000 * (1 / threshold - 1))
     place = F.pmod(F.xxhash64("node", F.lit("place")), F.lit(SKETCH)).cast("int")
     step = F.pmod(F.xxhash64("node", F.lit("step")), F.lit(SKETCH - 1)).cast("int") + 1
@@ -113,7 +119,7 @@ def children(members: DataFrame, sketches: DataFrame, threshold: float) -> DataF
     return (
         joined.select("set_id", "sketch", F.col("node").alias("parent"), F.explode(places).alias("place"))
         .select(
-            F.xxhash64("parent", "place", F.get("sketch", F.col("place"))).alias("node"), "parent", "set_id"
+            F.xxhash64("parent", "place", F.get("sketch", F.col("place"))).alias("node"), "set_id"
         )
     )
 
@@ -128,37 +134,66 @@ def bucket_texts(sets: DataFrame, threshold: float, recall: float) -> DataFrame:
     found, done, depth = None, 0, 2
     while True:
         runs = runs_needed(threshold, recall, depth)
-        buckets, reached, deep = split_nodes(sketches, range(done, runs), threshold, depth)
+        buckets, reached, deep = split_nodes(sketches, range(done, runs), threshold, recall, depth)
         found = buckets if found is None else found.unionByName(buckets)
         if deep is None:
             return found
         sketches, done, depth = sketches.join(deep, "set_id", "left_semi"), runs, reached
 
 
-def split_nodes(sketches: DataFrame, runs: range, threshold: float, depth: int) -> tuple[DataFrame, int, DataFrame | None]:
+def likeness(texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The mean similarity ``alike`` of two texts of each ``node``, measured on some 32 of its ``size`` texts."""
+    some = texts.where(F.pmod(F.xxhash64("set_id", "node"), F.col("size")) < LIKENESS_TEXTS)
+    values = some.join(sketches, "set_id").select("node", F.posexplode("sketch").alias("place", "value"))
+    n = F.col("n")
+    return (
+        values.groupBy("node", "place", "value").agg(F.count("*").alias("n"))
+        .groupBy("node", "place").agg(F.sum(n * (n - 1)).alias("equal"), F.sum("n").alias("n"))
+        .groupBy("node").agg(F.avg(F.try_divide("equal", n * (n - 1))).alias("alike"))
+    )
+
+
+def splitting_pays(threshold: float, recall: float) -> Column:
+    """Whether to split a node of ``size`` texts on rather than compare them all.
+
+    A split leaves a text with ``alike`` of the others. The more splits it takes to reach small nodes, the more
+    runs it takes to find all pairs.
+    """
+    splits = F.log(F.col("size") / NODE_TEXTS) / -F.log(F.greatest(F.lit(0.01), F.least(F.lit(0.999), "alike")))
+    meet = F.pow(F.lit(stays_together(threshold)), F.greatest(F.lit(1.0), splits))
+    runs = F.try_divide(F.lit(math.log(1 - recall)), F.log(1 - meet))
+    # So many splits that their runs can't be counted any more give null.
+    return F.coalesce(runs * splits * ROW_COST < F.col("size") / 2, F.col("alike").isNull())
+
+
+def split_nodes(
+    sketches: DataFrame, runs: range, threshold: float, recall: float, depth: int
+) -> tuple[DataFrame, int, DataFrame | None]:
     """The buckets of some runs, the splits they took, and the texts that took more than ``depth``, if any."""
     runs_of = F.explode(F.array(*[F.lit(r).cast("long") for r in runs]))
     found, splits, deep = None, 1, None
     frontier = children(None, sketches.withColumn("node", runs_of), threshold)
     while True:
-        sizes = frontier.groupBy("node").agg(F.count("*").alias("size"), F.min("parent").alias("parent"))
-        split = staged(frontier.drop("parent").join(sizes.where("size > 1"), "node"), "join-nodes")
-        # A child that keeps over half of its parent's texts holds copies: splitting on won't part them.
-        parents = split.select(F.col("node").alias("parent"), F.col("size").alias("parent_size")).distinct()
-        if found is None:
-            open_nodes = split.where(F.col("size") > NODE_TEXTS)
-            found = split.where(F.col("size") <= NODE_TEXTS).select("node", "size", "set_id")
-        else:
-            split = split.join(earlier, "parent")
-            done = (F.col("size") <= NODE_TEXTS) | (F.col("size") > F.col("parent_size") / 2)
-            found = found.unionByName(split.where(done).select("node", "size", "set_id"))
-            open_nodes = split.where(~done)
-        if open_nodes.isEmpty():
+        # Sizes are stored, so that the texts of a large node can be joined with its size in several tasks.
+        sizes = staged(frontier.groupBy("node").agg(F.count("*").alias("size")).where("size > 1"), "join-sizes")
+        split = staged(frontier.join(sizes, "node"), "join-nodes")
+        small, large = split.where(F.col("size") <= NODE_TEXTS), split.where(F.col("size") > NODE_TEXTS)
+        found = small if found is None else found.unionByName(small)
+        if sizes.where(F.col("size") > NODE_TEXTS).isEmpty():
+            return found, splits, deep
+        judged = staged(
+            sizes.where(F.col("size") > NODE_TEXTS).join(likeness(large, sketches), "node", "left")
+            .select("node", splitting_pays(threshold, recall).alias("pays")),
+            "join-likeness",
+        )
+        large = large.join(judged, "node")
+        found = found.unionByName(large.where("not pays").drop("pays"))
+        if judged.where("pays").isEmpty():
             return found, splits, deep
+        open_nodes = large.where("pays").select("node", "set_id")
         if splits == depth:
             deep = open_nodes.select("set_id").distinct()
-        earlier = parents
-        frontier = children(open_nodes.select("node", "set_id"), sketches, threshold)
+        frontier = children(open_nodes, sketches, threshold)
         splits += 1
 
 
