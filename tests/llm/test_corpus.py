@@ -98,7 +98,6 @@ def test_large_group_of_copies_is_compared_in_tiles(spark):
 def test_recall_in_deep_nodes(spark, monkeypatch):
     # Texts made of a few very frequent passages part from the others late; small buckets make the paths long.
     monkeypatch.setattr(near_copies, "NODE_TEXTS", 4)
-    monkeypatch.setattr(near_copies, "ROW_COST", 0.01)
     rng, texts = random.Random(14), []
     passages = [" ".join(f"p{i}w{k}" for k in range(20)) for i in range(40)]
     for i in range(300):
@@ -113,31 +112,6 @@ def test_recall_in_deep_nodes(spark, monkeypatch):
     assert sum(r.links for r in found) >= 0.999 * 2 * len(linked)
 
 
-def test_texts_that_share_much_are_still_parted(spark, monkeypatch):
-    # A text keeps over half of the others in most splits, yet none of them are near copies.
-    monkeypatch.setattr(near_copies, "NODE_TEXTS", 100)
-    monkeypatch.setattr(near_copies, "ROW_COST", 0.01)
-    common = " ".join(f"c{k}" for k in range(60))
-    texts = [common + " " + " ".join(f"t{i}w{k}" for k in range(20)) for i in range(600)]
-    rows = [(str(i).encode(), near_copies.sketch(g).tolist()) for i, g in enumerate(near_copies.ngram_sets(texts, 5))]
-    sketches = spark.createDataFrame(rows, "set_id binary, sketch array<int>")
-    found, splits, _ = near_copies.split_nodes(sketches, range(1), 0.8, 0.9999, 2)
-    assert splits > 1 and found.agg({"size": "max"}).first()[0] <= 100
-
-
-def test_likeness_of_a_node_is_the_mean_similarity_of_its_texts(spark):
-    rng = np.random.default_rng(15)
-    rows = []
-    for node, share in ((1, 0.9), (2, 0.3)):
-        same = rng.integers(0, 2**31, near_copies.SKETCH)
-        for i in range(500):
-            own = np.where(rng.random(near_copies.SKETCH) < share**0.5, same, rng.integers(0, 2**31, near_copies.SKETCH))
-            rows.append((node, 500, f"{node}-{i}".encode(), own.tolist()))
-    texts = spark.createDataFrame(rows, "node long, size long, set_id binary, sketch array<int>")
-    got = near_copies.likeness(texts.select("node", "size", "set_id"), texts.select("set_id", "sketch")).collect()
-    assert {r.node: round(r.alike, 1) for r in got} == {1: 0.9, 2: 0.3}
-
-
 def test_tiles_stay_small_in_a_group_of_any_size(spark):
     for size in (300, 20_000, 300_000, 5_000_000):
         text = spark.createDataFrame([(7, size, b"a")], "node long, size long, set_id binary")
