@@ -104,10 +104,10 @@ def certain_spans(kind: str) -> Column:
 def possible_kinds(value: Column) -> Column:
     """``kind, seed`` of whatever a match of ``POSSIBLE`` may be: the certain kind, or all that it looks like."""
     certain = [
-        (value.rlike("^[^@ ]+@[A-Za-z0-9-]+([.][A-Za-z0-9-]+)+$"), "email"),
+        (value.rlike("^[^@ ]++@[A-Za-z0-9-]++(?:[.][A-Za-z0-9-]++)++$"), "email"),
         (value.rlike(f"^{IP}$") & VALID["ip"](value), "ip"),
         (value.rlike(f"^{PHONE}$") & VALID["phone"](value), "phone"),
-        (value.rlike("^[0-9]([ -]?[0-9])+$") & VALID["card"](value), "card"),
+        (value.rlike("^[0-9](?:[ -]?[0-9])++$") & VALID["card"](value), "card"),
     ]
     looks = {
         "email": value.rlike("[@\\[(]") & value.rlike("[A-Za-z]"),

@@ -94,6 +94,12 @@ def test_copies_are_no_evidence(spark, letters):
     assert all(spans(r.spans) == spans(r.certain) and len(r.spans) == 1 for r in rows)
 
 
+@pytest.mark.parametrize("long", ["1" * 50_000, "1-" * 30_000 + "1", "a@b" + ".c" * 50_000])
+def test_endless_identifiers_after_a_cue(spark, long):
+    row = personal_data.find_personal_data(spark.createDataFrame([(1, f"call me on {long}")], "doc_id long, text string")).first()
+    assert spans(row.spans) == spans(row.certain) == brute_force(f"call me on {long}")
+
+
 def test_empty_table(spark):
     assert personal_data.find_personal_data(spark.createDataFrame([], "doc_id long, text string")).isEmpty()
 
