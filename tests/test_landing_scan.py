@@ -100,6 +100,18 @@ def test_scan_does_not_depend_on_split_size(spark, landing):
     assert len(footers) == sum(n - 1 for n in last.values())
 
 
+def test_rows_are_not_shuffled_to_find_their_file(spark, landing, capsys):
+    root, manifest = landing
+    with_default = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        scan_exports(spark, f"{root}/landing/despesas/*/*.csv", root, manifest, EXPENSES).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", with_default)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_wrong_charset_shows_replacement_characters(spark, landing):
     got = _scan(spark, landing, encoding=UTF_8)
     damaged = got.where(F.col("despesa").contains("�")).count()
