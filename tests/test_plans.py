@@ -9,6 +9,7 @@ import re
 
 import pytest
 
+from ledgerflow.operators.lines import positioned_raw_lines, split_repeated
 from ledgerflow.plans import audits, refined, reports, trusted
 from ledgerflow.plans.incremental import files_in_window
 from ledgerflow.sources.landing import scan_exports
@@ -97,3 +98,13 @@ def test_row_counts_read_each_ledger_twice(spark, small):
     # Once for the lines' flags and once, two columns only, for each file's last line.
     text = plan_text(audits.layer_row_counts(spark, small))
     assert len(re.findall(r"\) Scan parquet", text)) == 4
+
+
+def test_only_lines_of_files_with_copies_are_collapsed(spark):
+    rows = [(1, 1, "a"), (1, 65, "b"), (1, 129, "c"), (2, 1, "d"), (2, 1, "d"), (2, 2, "e"), (2, None, "f"), (None, 1, "g"), (None, 1, "g")]
+    lines = spark.createDataFrame(rows, "file_id long, line_no long, text string")
+    once, repeated = split_repeated(lines)
+    assert "hashpartitioning" not in plan_text(once)
+    assert sorted(r.text for r in once.collect()) == ["a", "b"]
+    assert sorted(r.text for r in repeated.collect()) == ["d", "d", "f", "g", "g"]
+    assert sorted(r.text for r in positioned_raw_lines(lines).collect()) == ["a", "b", "d", "f", "g"]
