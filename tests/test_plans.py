@@ -13,6 +13,7 @@ from ledgerflow.operators.lines import positioned_raw_lines, split_repeated
 from ledgerflow.plans import audits, refined, reports, trusted
 from ledgerflow.plans.incremental import files_in_window
 from ledgerflow.sources.landing import scan_exports
+from ledgerflow.sources.layers import LayerStore
 from ledgerflow.sources.tables import EXPENSES, EXPORT_FILES, REVENUES, read_table
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -108,3 +109,15 @@ def test_only_lines_of_files_with_copies_are_collapsed(spark):
     assert sorted(r.text for r in once.collect()) == ["a", "b"]
     assert sorted(r.text for r in repeated.collect()) == ["d", "d", "f", "g", "g"]
     assert sorted(r.text for r in positioned_raw_lines(lines).collect()) == ["a", "b", "d", "f", "g"]
+
+
+def test_partitioned_snapshots_are_written_without_a_sort(spark, tmp_path, monkeypatch):
+    setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
+    rows = spark.range(10).selectExpr("id", "id % 2 AS part")
+    writer = type(rows.write)
+    write = writer.parquet
+    monkeypatch.setattr(writer, "parquet", lambda self, path: (seen.append(spark.conf.get(setting)), write(self, path))[1])
+    before = spark.conf.get(setting)
+    path = LayerStore(spark, str(tmp_path)).overwrite_partitioned(rows, "trusted", "numbers", "part")
+    assert int(seen[0]) >= 2 and spark.conf.get(setting) == before
+    assert {(r.id, r.part) for r in spark.read.parquet(path).collect()} == {(i, i % 2) for i in range(10)}
