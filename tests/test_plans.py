@@ -10,7 +10,7 @@ import re
 import pytest
 
 from ledgerflow.operators.lines import positioned_raw_lines, split_repeated
-from ledgerflow.plans import audits, refined, reports, trusted
+from ledgerflow.plans import audits, cube, refined, reports, trusted
 from ledgerflow.plans.incremental import files_in_window
 from ledgerflow.sources.landing import scan_exports
 from ledgerflow.sources.layers import LayerStore
@@ -101,6 +101,12 @@ def test_row_counts_read_each_ledger_twice(spark, small):
     assert len(re.findall(r"\) Scan parquet", text)) == 4
 
 
+def test_cube_does_not_repeat_its_rows_for_every_level_before_a_shuffle(spark, small):
+    lines = trusted.trusted_frame(spark, small, EXPENSES, keep_position=True)
+    text = plan_text(cube.ledger_cube(lines, read_table(spark, small, EXPORT_FILES), EXPENSES))
+    assert "Expand" not in text
+
+
 def test_only_lines_of_files_with_copies_are_collapsed(spark):
     rows = [(1, 1, "a"), (1, 65, "b"), (1, 129, "c"), (2, 1, "d"), (2, 1, "d"), (2, 2, "e"), (2, None, "f"), (None, 1, "g"), (None, 1, "g")]
     lines = spark.createDataFrame(rows, "file_id long, line_no long, text string")
