@@ -105,3 +105,6 @@ def test_volume_windows_drop_files_behind_the_watermark(spark):
         )
     got = {(r.window_start.date(), r.files, r.lines) for r in store.read("refined", "windows").collect()}
     assert got == {(dt.date(2023, 3, 1), 2, 7), (dt.date(2023, 3, 20), 1, 2)}
+    # The state is small, so few partitions hold it, whatever the session's number is.
+    partitions = [n for n in os.listdir(os.path.join(root, "checkpoint", "state", "0")) if n.isdigit()]
+    assert len(partitions) == 2
