@@ -9,7 +9,7 @@ import re
 
 import pytest
 
-from ledgerflow.operators.lines import positioned_raw_lines, split_repeated
+from ledgerflow.operators.lines import distinct_line_counts, positioned_raw_lines, split_repeated
 from ledgerflow.plans import audits, cube, refined, reports, trusted
 from ledgerflow.plans.incremental import files_in_window
 from ledgerflow.sources.landing import scan_exports
@@ -117,6 +117,13 @@ def test_only_lines_of_files_with_copies_are_collapsed(spark):
     assert sorted(r.text for r in positioned_raw_lines(lines).collect()) == ["a", "b", "d", "f", "g"]
 
 
+def test_lines_are_counted_without_a_shuffle_of_their_keys(spark):
+    rows = [(1, 1), (1, 1), (1, 64), (1, 65), (2, 7), (2, None), (2, None), (None, 3), (None, 3)]
+    counts = distinct_line_counts(spark.createDataFrame(rows, "file_id long, line_no long"))
+    assert {r.file_id: r.lines for r in counts.collect()} == {1: 3, 2: 2, None: 1}
+    assert not re.search(r"hashpartitioning\(file_id#\d+L, line_no", plan_text(counts))
+
+
 def test_partitioned_snapshots_are_written_without_a_sort(spark, tmp_path, monkeypatch):
     setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
     rows = spark.range(10).selectExpr("id", "id % 2 AS part")
