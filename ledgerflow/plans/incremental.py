@@ -82,11 +82,18 @@ def not_stored(rows: DataFrame, stored: DataFrame, source: DataFrame) -> DataFra
 
     Only the span of file ids in ``source``, the input of ``rows``, is looked
     up: the bounds reach the Parquet scan of the stored table, which skips the
-    row groups of other files.
+    row groups of other files. Loads mostly bring new files, whose rows pass
+    without a shuffle; only rows of files that are stored in part or whole are
+    compared line by line.
     """
-    first, last = source.agg(F.min("file_id"), F.max("file_id")).first()
+    files = source.select("file_id").distinct().checkpoint(eager=True)
+    first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
     keys = stored.where(F.col("file_id").between(F.lit(first), F.lit(last))).select(*KEY)
-    return rows.join(keys, KEY, "left_anti")
+    known = keys.select("file_id").distinct().join(files, "file_id", "left_semi").checkpoint(eager=True)
+    if known.isEmpty():
+        return rows
+    new = rows.join(F.broadcast(known), "file_id", "left_anti")
+    return new.unionByName(rows.join(F.broadcast(known), "file_id", "left_semi").join(keys, KEY, "left_anti"))
 
 
 def append_new_lines(store: LayerStore, lines: DataFrame, spec: LedgerSpec, load_ts: dt.datetime) -> None:

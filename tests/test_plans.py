@@ -11,7 +11,7 @@ import pytest
 
 from ledgerflow.operators.lines import distinct_line_counts, positioned_raw_lines, split_repeated
 from ledgerflow.plans import audits, cube, refined, reports, trusted
-from ledgerflow.plans.incremental import files_in_window
+from ledgerflow.plans.incremental import files_in_window, not_stored
 from ledgerflow.sources.landing import scan_exports
 from ledgerflow.sources.layers import LayerStore
 from ledgerflow.sources.tables import EXPENSES, EXPORT_FILES, REVENUES, read_table
@@ -124,6 +124,17 @@ def test_lines_are_counted_without_a_shuffle_of_their_keys(spark):
     assert not re.search(r"hashpartitioning\(file_id#\d+L, line_no", plan_text(counts))
 
 
+def test_only_lines_of_stored_files_are_compared_with_the_stored_ones(spark):
+    schema = "file_id long, line_no long, text string"
+    stored = spark.createDataFrame([(1, 1, "a"), (3, 1, "b")], schema)
+    new = spark.createDataFrame([(2, 1, "c"), (2, 2, "d"), (None, 1, "e")], schema)
+    added = not_stored(new, stored, new)
+    assert "hashpartitioning" not in plan_text(added)
+    assert sorted(r.text for r in added.collect()) == ["c", "d", "e"]
+    mixed = new.unionByName(spark.createDataFrame([(1, 1, "a"), (1, 2, "f")], schema))
+    assert sorted(r.text for r in not_stored(mixed, stored, mixed).collect()) == ["c", "d", "e", "f"]
+
+
 def test_partitioned_snapshots_are_written_without_a_sort(spark, tmp_path, monkeypatch):
     setting, seen = "spark.sql.maxConcurrentOutputFileWriters", []
     rows = spark.range(10).selectExpr("id", "id % 2 AS part")
