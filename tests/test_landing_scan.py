@@ -10,12 +10,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators.lines import positioned_raw_lines
+from ledgerflow.sources import landing as landing_source
 from ledgerflow.sources.landing import (
     LATIN_1,
     UTF_8,
     HeaderMismatchError,
     OpenQuoteError,
     UnregisteredFileError,
+    line_quoting,
     read_csv_lines,
     scan_exports,
 )
@@ -172,6 +174,18 @@ def test_odd_paths_line_breaks_and_unregistered_files(spark):
 CELLS = ["plain", "two\nlines", "a\r\nb", 'say ""no""', "1,5\n\n2,5", '\n"', ',\n","', "", None, 'x\n001 - A,b,"1,00",\ny', "é\nü"]
 
 
+def test_lines_with_a_closing_last_quote_are_not_searched(spark, monkeypatch):
+    closed = ['001 - A,b,"1,00",', 'b"', 'a,"b" ,c']
+    others = {"a": (False, True), 'a,"b': (True, False), '"': (True, False), '""': (False, True), 'a,"b""': (True, False), 'a,"",': (False, True)}
+    lines = spark.createDataFrame([(line,) for line in [*closed, *others]], "line string")
+    found = {r.line: (r.opens, r.stays) for r in line_quoting(lines).collect()}
+    assert found == {line: (False, False) for line in closed} | others
+    # A search that always succeeds shows which lines it is used for.
+    monkeypatch.setattr(landing_source, "OPEN_CELL", "")
+    searched = {r.line for r in line_quoting(lines).where("opens").collect()}
+    assert searched == {line for line in others if '"' in line}
+
+
 def test_quoted_line_breaks_are_read_in_many_splits(spark):
     rng = random.Random(7)
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
