@@ -23,7 +23,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.lines import KEY
+from ledgerflow.operators.lines import KEY, counted_files
 from ledgerflow.plans.raw import (
     AUDIT_LAYER,
     DEFAULT_LOAD_TS,
@@ -101,8 +101,10 @@ def append_new_lines(store: LayerStore, lines: DataFrame, spec: LedgerSpec, load
 
     ``lines`` holds whole files: the last line of each is never loaded.
     """
-    rows = raw_rows(lines, spec, load_ts, keep_position=True)
-    store.append(not_stored(rows, read_raw(store, spec), lines), RAW_LAYER, spec.ledger)
+    # The files are listed once, for the footers and copies as for the look-up of stored lines.
+    files = counted_files(lines)
+    rows = raw_rows(lines, spec, load_ts, keep_position=True, files=files)
+    store.append(not_stored(rows, read_raw(store, spec), files), RAW_LAYER, spec.ledger)
 
 
 def _mark_table(spec: LedgerSpec) -> str:

@@ -14,10 +14,12 @@ from ledgerflow.sources.layers import LayerStore
 from ledgerflow.sources.tables import EXPENSES
 from ledgerflow.streaming.ledger_streams import (
     lines_schema,
+    running_totals,
     start_raw_load,
     start_source_totals,
     start_volume_windows,
 )
+from tests.test_plans import plan_text
 
 UTC = dt.timezone.utc
 
@@ -83,6 +85,17 @@ def test_running_totals_follow_the_trusted_rules(spark, streamed):
     assert got == {("001", "TESOURO"): (Decimal("2042.00"), 4), ("002", "FUNDO"): (Decimal("400.00"), 1)}
 
 
+def test_running_totals_parse_each_amount_once(spark):
+    schema = "fonte_recursos string, despesa string, liquidado string, dt_insert timestamp"
+    rows = [("001 - TESOURO", "Luz", "5,50", None), ("001 - TESOURO", "Luz", "?", None), ("002 - FUNDO", "Obras", "abc", None),
+            ("003 - CAIXA", "Obras", " ", None)]
+    totals = running_totals(spark.createDataFrame(rows, schema), EXPENSES, Decimal("2.000000"))
+    # A source with unreadable amounts only has no trusted line, one with missing amounts has.
+    assert {tuple(r) for r in totals.collect()} == {("001", "TESOURO", Decimal("11.00"), 1), ("003", "CAIXA", None, 1)}
+    filters = [line for line in plan_text(totals).splitlines() if line.startswith("Condition")]
+    assert filters and not [line for line in filters if "translate" in line or "decimal" in line]
+
+
 def test_volume_windows_drop_files_behind_the_watermark(spark):
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     manifest_dir = os.path.join(root, "manifest")
