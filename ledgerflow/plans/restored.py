@@ -55,15 +55,28 @@ def restored_words(words: DataFrame) -> DataFrame:
     )
 
 
+def accented_words(texts: DataFrame) -> DataFrame:
+    """The distinct words with a letter outside ASCII among the texts in ``text``.
+
+    Most texts are different, as they hold numbers, but their words are few: so words are collected from the texts as
+    they are read, and the texts themselves are not shuffled.
+    """
+    # Letters outside ASCII take more than one byte, which is quicker to see than to search for.
+    accented = texts.where(F.octet_length("text") > F.length("text"))
+    words = accented.select(F.explode(F.split("text", " ", -1)).alias("word"))
+    return words.where(F.octet_length("word") > F.length("word")).distinct()
+
+
 def restored_texts(texts: DataFrame) -> DataFrame:
-    """``damaged_text, restored_text, open_words`` for each damaged one of the distinct texts in ``text``.
+    """``damaged_text, restored_text, open_words`` for each different damaged text in ``text``.
 
     Words are the parts between spaces; spaces and intact words stay as they are. ``open_words`` counts the words that
     are still damaged, repeats included.
     """
-    parts = F.split("text", " ", -1)
-    words = texts.select(F.explode(parts).alias("word")).distinct()
-    placed = texts.where(is_damaged(F.col("text"))).select("text", F.posexplode(parts).alias("place", "word"))
+    # Stored, as damaged and intact words are read apart.
+    words = accented_words(texts).checkpoint(eager=True)
+    damaged = texts.where(is_damaged(F.col("text"))).select("text").distinct()
+    placed = damaged.select("text", F.posexplode(F.split("text", " ", -1)).alias("place", "word"))
     word = F.coalesce("restored", "word")
     return (
         placed.join(restored_words(words), F.col("word") == F.col("damaged"), "left")
@@ -106,8 +119,7 @@ def refresh_with_restored_text(spark: SparkSession, data_dir: str, load_ts: dt.d
     store = LayerStore.fresh(spark, "restored-text")
     raw = {spec.ledger: load_raw(store, lines[spec.ledger], spec, load_ts) for spec in LEDGERS}
     cells = reduce(DataFrame.unionByName, [text_cells(raw[spec.ledger], spec) for spec in LEDGERS])
-    texts = cells.where("text is not null").select("text").distinct()
-    restored = store.overwrite(restored_texts(texts), AUDIT_LAYER, "restored_texts")
+    restored = store.overwrite(restored_texts(cells.select("text")), AUDIT_LAYER, "restored_texts")
     trusted = {
         spec.ledger: build_trusted(
             store, with_restored_text(raw[spec.ledger], restored, ["fonte_recursos", spec.description]), spec, rate
