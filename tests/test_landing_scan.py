@@ -13,6 +13,7 @@ from ledgerflow.operators.lines import positioned_raw_lines
 from ledgerflow.sources import landing as landing_source
 from ledgerflow.sources.landing import (
     LATIN_1,
+    LISTING_TASKS,
     UTF_8,
     HeaderMismatchError,
     OpenQuoteError,
@@ -221,3 +222,17 @@ def test_file_cut_off_inside_a_cell_fails(spark):
     manifest = spark.createDataFrame([(1, "despesas", "landing/despesas/UG1/a.csv")], "file_id long, ledger string, object_path string")
     with pytest.raises(OpenQuoteError):
         scan_exports(spark, f"{root}/landing/despesas/*/*.csv", root, manifest, EXPENSES)
+
+
+def test_many_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for i in range(150):
+        (tmp_path / f"unit-{i}").mkdir()
+        (tmp_path / f"unit-{i}" / "export.csv").write_text("a,b\n")
+    before = spark.conf.get(LISTING_TASKS)
+    spark.sparkContext.setJobGroup("listing", "folders of exports")
+    lines = read_csv_lines(spark, f"{tmp_path}/*", "ISO-8859-1")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert stages and max(s.numTasks for s in stages) <= 4 * spark.sparkContext.defaultParallelism < 150
+    assert spark.conf.get(LISTING_TASKS) == before
+    assert lines.count() == 150
